@@ -11,16 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.operators import counters, reports, suggest
+from draftlens import workspace
+from draftlens.operators import counters, facts, flatten, graph, quality, reports, sketches, suggest, winrates
 from draftlens.schemas import COUNTER_MATCH
 from draftlens.sources import catalogs, corpus
 from draftlens.sources.tables import (
     CHAMPION_CATALOG,
+    INGEST_LEDGER,
     ITEM_CATALOG,
     MATCH_LINES,
     read_table,
 )
-from draftlens.operators import flatten
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +213,107 @@ def item_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champions new or reclassified in a catalog version."""
     return catalogs.catalog_class_changes(read_table(spark, data_dir, CHAMPION_CATALOG))
+
+
+# -- distinct matches and true win rates ------------------------------------------
+
+
+def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.distinct_matches(_lines(spark, data_dir))
+
+
+def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact row per distinct match, written as a Parquet table and read back."""
+    path = workspace.run_dir(spark, "match_facts")
+    facts.match_facts(_distinct(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def champion_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate per champion from participants' own results."""
+    return winrates.champion_win_rates(_distinct(spark, data_dir))
+
+
+def item_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate of participants holding each item."""
+    return winrates.item_win_rates(_distinct(spark, data_dir))
+
+
+def champion_pair_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games and wins of champion pairs on one team."""
+    return winrates.champion_pair_win_rates(_distinct(spark, data_dir))
+
+
+def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head results per position."""
+    return winrates.champion_matchups(_distinct(spark, data_dir))
+
+
+def champion_trend_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick and ban rates per patch."""
+    return winrates.champion_trend_by_patch(_distinct(spark, data_dir))
+
+
+def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and champion: games, wins, kills, deaths, assists."""
+    return winrates.player_champion_stats(_distinct(spark, data_dir))
+
+
+def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picks per raw role value and their share per champion."""
+    return winrates.role_mix(flatten_participants(spark, data_dir))
+
+
+def approx_distinct_players_per_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct players per champion."""
+    return sketches.approx_distinct_players_per_champion(_distinct(spark, data_dir))
+
+
+def approx_game_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated duration percentiles per queue."""
+    return sketches.approx_game_duration_quantiles(facts.match_facts(_distinct(spark, data_dir)))
+
+
+def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items filling at least 1% of non-empty item slots."""
+    return sketches.approx_top_items(item_slot_rows(spark, data_dir))
+
+
+def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected communities of players who shared a match."""
+    return graph.player_communities(facts.match_participants(_distinct(spark, data_dir)))
+
+
+# -- data quality ---------------------------------------------------------------
+
+
+def duplicate_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games stored on more than one corpus line."""
+    return quality.duplicate_match_lines(_lines(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Lines of dated exports arriving more than ``days`` after play."""
+    return quality.late_arrivals(_lines(spark, data_dir), days)
+
+
+def uncatalogued_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picked or banned champion ids missing from the latest catalog."""
+    ids = catalogs.champion_catalog_entries(catalogs.latest(read_table(spark, data_dir, CHAMPION_CATALOG)))
+    return quality.uncatalogued_champions(_counter_matches(spark, data_dir), ids)
+
+
+def unknown_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held item ids missing from the latest item catalog."""
+    ids = catalogs.item_names(read_table(spark, data_dir, ITEM_CATALOG))
+    return quality.unknown_items(_counter_matches(spark, data_dir), ids)
+
+
+def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest ledger against the corpus: repeats, growth, missing files."""
+    return quality.ledger_audit(read_table(spark, data_dir, INGEST_LEDGER), _lines(spark, data_dir))
+
+
+def match_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total matches ingested, as the ledger records it."""
+    return quality.match_total(read_table(spark, data_dir, INGEST_LEDGER))

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from draftlens import jobs
-from draftlens.operators import counters_sql, reports_sql, suggest_sql
-from draftlens.sources import corpus_sql
+from draftlens.operators import counters_sql, facts_sql, quality_sql, reports_sql, suggest_sql
+from draftlens.sources import catalogs_sql, corpus_sql
 from tests.compare import diff, duck
 
 CASES = {
@@ -29,6 +29,23 @@ CASES = {
     "suggested_champions": suggest_sql.SUGGESTED_CHAMPIONS_SQL,
     "suggested_items": suggest_sql.SUGGESTED_ITEMS_SQL,
     "report_limit": reports_sql.REPORT_LIMIT_SQL,
+    "champion_catalog_entries": catalogs_sql.CHAMPION_CATALOG_ENTRIES_SQL,
+    "item_catalog_entries": catalogs_sql.ITEM_CATALOG_ENTRIES_SQL,
+    "catalog_class_changes": catalogs_sql.CATALOG_CLASS_CHANGES_SQL,
+    "match_facts": facts_sql.MATCH_FACTS_SQL,
+    "champion_win_rates": facts_sql.CHAMPION_WIN_RATES_SQL,
+    "item_win_rates": facts_sql.ITEM_WIN_RATES_SQL,
+    "champion_pair_win_rates": facts_sql.CHAMPION_PAIR_WIN_RATES_SQL,
+    "champion_matchups": facts_sql.CHAMPION_MATCHUPS_SQL,
+    "champion_trend_by_patch": facts_sql.CHAMPION_TREND_BY_PATCH_SQL,
+    "player_champion_stats": facts_sql.PLAYER_CHAMPION_STATS_SQL,
+    "role_mix": quality_sql.ROLE_MIX_SQL,
+    "duplicate_match_lines": quality_sql.DUPLICATE_MATCH_LINES_SQL,
+    "late_arrivals": quality_sql.LATE_ARRIVALS_SQL,
+    "uncatalogued_champions": quality_sql.UNCATALOGUED_CHAMPIONS_SQL,
+    "unknown_items": quality_sql.UNKNOWN_ITEMS_SQL,
+    "ledger_audit": quality_sql.LEDGER_AUDIT_SQL,
+    "match_total": quality_sql.MATCH_TOTAL_SQL,
 }
 
 
@@ -38,6 +55,8 @@ def test_matches_sql_sf001(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["scan_matches", "match_count_per_file", "champion_stats", "item_counts",
-                                  "item_champion_synergy", "item_class_synergy", "suggested_items"])
+                                  "item_champion_synergy", "item_class_synergy", "suggested_items",
+                                  "match_facts", "champion_pair_win_rates", "uncatalogued_champions",
+                                  "ledger_audit", "catalog_class_changes"])
 def test_matches_sql_odd(spark, odd, name):
     assert diff(getattr(jobs, name)(spark, odd), duck(odd), CASES[name]) == ""
