@@ -10,16 +10,21 @@ streams) write under the session's shared work folder, see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from draftlens import workspace
 from draftlens.operators import counters, facts, flatten, graph, quality, reports, sketches, suggest, winrates
 from draftlens.schemas import COUNTER_MATCH
-from draftlens.sources import catalogs, corpus
+from draftlens.plans import crawl, warehouse
+from draftlens.sources import catalogs, corpus, keys, responses, text_io
 from draftlens.sources.tables import (
+    API_RESPONSES,
     CHAMPION_CATALOG,
     INGEST_LEDGER,
     ITEM_CATALOG,
+    KEY_LINES,
     MATCH_LINES,
+    MATCH_RESPONSES,
     read_table,
 )
 
@@ -317,3 +322,207 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total matches ingested, as the ledger records it."""
     return quality.match_total(read_table(spark, data_dir, INGEST_LEDGER))
+
+
+# -- responses, key lists and the crawl ----------------------------------------------
+
+DEFAULT_API_BASE = "api.example.com"
+API_BASE_SETTING = "draftlens.api.base"
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.all_responses(read_table(spark, data_dir, API_RESPONSES), read_table(spark, data_dir, MATCH_RESPONSES))
+
+
+def split_error_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rows per stage and error status code."""
+    return responses.split_error_responses(_responses(spark, data_dir))
+
+
+def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that never succeeded, with their latest error."""
+    return responses.retry_backlog(_responses(spark, data_dir))
+
+
+def key_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key lists and ledgers as clean keys."""
+    return keys.key_list_scan(read_table(spark, data_dir, KEY_LINES))
+
+
+def pending_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys still to fetch per crawl stage."""
+    return keys.pending_keys(key_list_scan(spark, data_dir))
+
+
+def fetch_order(spark: SparkSession, data_dir: str, seed: str = crawl.DEFAULT_SEED) -> DataFrame:
+    """Pending match ids in a seeded random order."""
+    pending = pending_keys(spark, data_dir).where(F.col("stage") == "match")
+    return crawl.fetch_order(pending, seed)
+
+
+def request_urls(
+    spark: SparkSession,
+    data_dir: str,
+    base: str | None = None,
+    platform: str = "BR1",
+    region: str = "americas",
+) -> DataFrame:
+    """Request addresses of all pending keys.
+
+    ``base`` is the API host with any path prefix; when not given it is read
+    from the session setting ``draftlens.api.base``, else a placeholder host.
+    """
+    base = base or spark.conf.get(API_BASE_SETTING, None) or DEFAULT_API_BASE
+    return crawl.request_urls(pending_keys(spark, data_dir), base, platform, region)
+
+
+def _crawl_inputs(spark: SparkSession, data_dir: str):
+    return read_table(spark, data_dir, API_RESPONSES), read_table(spark, data_dir, MATCH_RESPONSES)
+
+
+def collect_ladder_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names on the fetched ladders, written as a new key list."""
+    api, _ = _crawl_inputs(spark, data_dir)
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    names = crawl.collect_ladder_names(api)
+    ws.append_keys(names.select("summonerName").where(F.col("summonerName").isNotNull()), "names", "names")
+    return names
+
+
+def resolve_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player ids of ladder names; resolved names join the name ledger, puuids a new key list."""
+    api, _ = _crawl_inputs(spark, data_dir)
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    resolved = crawl.resolve_player_ids(api, crawl.collect_ladder_names(api))
+    ws.append_keys(resolved.select("summonerName"), "names", "read_names")
+    ws.append_keys(resolved.select("puuid"), "puuid", "puuid")
+    return resolved
+
+
+def expand_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match ids of resolved players; puuids join the puuid ledger, ids a new key list."""
+    api, _ = _crawl_inputs(spark, data_dir)
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    players = crawl.resolve_player_ids(api, crawl.collect_ladder_names(api))
+    expanded = crawl.expand_match_ids(api, players)
+    ws.append_keys(expanded.select("puuid").distinct(), "puuid", "read_puuid")
+    ws.append_keys(expanded.select("match_id"), "match", "match")
+    return expanded
+
+
+def accept_match_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first successful payload per match id, stored once; ids join the match ledger."""
+    _, matches = _crawl_inputs(spark, data_dir)
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    accepted = crawl.accepted_envelopes(matches)
+    ws.store_envelopes(accepted)
+    ws.append_keys(accepted.select("match_id"), "match", "read_match")
+    return accepted.select("match_id", "attempt", "fetched_at", "game_id")
+
+
+def compact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Info lines of accepted, not yet combined envelopes, appended to the corpus."""
+    _, matches = _crawl_inputs(spark, data_dir)
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    combined = keys.combined_paths(key_list_scan(spark, data_dir))
+    fresh = crawl.compact_matches(crawl.accepted_envelopes(matches), combined)
+    ws.append_corpus(fresh)
+    ws.append_keys(fresh.select(crawl.envelope_path(F.col("match_id"))), "data_combiner", "read_file")
+    return fresh
+
+
+def crawl_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole crawl, ladder to corpus, and the fate of every listed match id."""
+    api, matches = _crawl_inputs(spark, data_dir)
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    names = crawl.collect_ladder_names(api)
+    ws.append_keys(names.select("summonerName").where(F.col("summonerName").isNotNull()), "names", "names")
+    resolved = crawl.resolve_player_ids(api, names)
+    ws.append_keys(resolved.select("summonerName"), "names", "read_names")
+    ws.append_keys(resolved.select("puuid"), "puuid", "puuid")
+    expanded = crawl.expand_match_ids(api, resolved)
+    ws.append_keys(expanded.select("puuid").distinct(), "puuid", "read_puuid")
+    ws.append_keys(expanded.select("match_id"), "match", "match")
+    accepted = crawl.accepted_envelopes(matches)
+    ws.store_envelopes(accepted)
+    ws.append_keys(accepted.select("match_id"), "match", "read_match")
+    combined = keys.combined_paths(key_list_scan(spark, data_dir)).unionByName(ws.keys("data_combiner", "read_file"))
+    fresh = crawl.compact_matches(ws.envelopes(), combined)
+    ws.append_corpus(fresh)
+    ws.append_keys(fresh.select(crawl.envelope_path(F.col("match_id"))), "data_combiner", "read_file")
+    game_ids = corpus.matches(_lines(spark, data_dir), corpus.SCAN_SCHEMA, include_sample=True).select(
+        F.col("m.gameId").alias("game_id")
+    )
+    return crawl.corpus_status(expanded, accepted, matches, game_ids)
+
+
+# -- warehouse and exports ------------------------------------------------------------
+
+
+def _new_warehouse(spark: SparkSession) -> warehouse.Warehouse:
+    root = workspace.run_dir(spark, "warehouse")
+    return warehouse.Warehouse(spark, root, "draftlens_" + root.rsplit("-", 1)[-1])
+
+
+def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a warehouse from the catalogs and an empty first batch; returns the item names written."""
+    wh = _new_warehouse(spark)
+    wh.create(_classes(spark, data_dir), _item_names(spark, data_dir))
+    return wh.read("items_names")
+
+
+def ingest_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the corpus files the ledger does not name; returns their ledger rows.
+
+    The warehouse first gets back the state its ledger describes (deltas of
+    the files already ingested), so afterwards its tables cover every file.
+    """
+    wh = _new_warehouse(spark)
+    classes = _classes(spark, data_dir)
+    wh.create(classes, _item_names(spark, data_dir))
+    lines = _lines(spark, data_dir)
+    wh.restore(lines, read_table(spark, data_dir, INGEST_LEDGER))
+    return wh.ingest(lines, classes, workspace.run_dir(spark, "ingest"))
+
+
+def _merged_warehouse(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
+    """A warehouse fed every corpus file as a batch, in two runs split by file-name hash."""
+    wh = _new_warehouse(spark)
+    classes = _classes(spark, data_dir)
+    wh.create(classes, _item_names(spark, data_dir))
+    lines = _lines(spark, data_dir).where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
+    first_half = F.substring(F.md5(F.col("file_name")), 1, 1) < F.lit("8")
+    wh.merge(lines.where(first_half), classes)
+    wh.merge(lines.where(~first_half), classes)
+    return wh
+
+
+def merge_champion_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion counters after merging every file as its own batch."""
+    return _merged_warehouse(spark, data_dir).read("champions")
+
+
+def merge_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item counts after merging every file as its own batch."""
+    return _merged_warehouse(spark, data_dir).read("items")
+
+
+def warehouse_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion counters exported as 0x01-delimited text; returns the lines written."""
+    path = workspace.run_dir(spark, "text_export")
+    text_io.write_delimited(champion_stats(spark, data_dir), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def export_matches_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid corpus lines written as JSON Lines and read back, checked line for line."""
+    path = workspace.run_dir(spark, "jsonl_export")
+    source = corpus.accepted_lines(_lines(spark, data_dir)).select("file_name", "line_no", "line")
+    text_io.write_json_lines(source, path)
+    return text_io.verified_round_trip(source, text_io.read_json_lines(spark, path))
+
+
+def bootstrap_sample(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
+    """The first ``size`` valid match lines by file name and line number."""
+    lines = corpus.accepted_lines(_lines(spark, data_dir))
+    return lines.orderBy("file_name", "line_no").limit(size).select("file_name", "line_no", "game_id")

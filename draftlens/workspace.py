@@ -40,3 +40,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of one job."""
     return f"{shared_dir(spark)}/{_SUBFOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None):
+    """The data at ``path``, or None when nothing was written there yet."""
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -6,6 +6,7 @@ import pytest
 
 from draftlens import jobs
 from draftlens.operators import counters_sql, facts_sql, quality_sql, reports_sql, suggest_sql
+from draftlens.plans import crawl_sql, warehouse_sql
 from draftlens.sources import catalogs_sql, corpus_sql
 from tests.compare import diff, duck
 
@@ -46,6 +47,25 @@ CASES = {
     "unknown_items": quality_sql.UNKNOWN_ITEMS_SQL,
     "ledger_audit": quality_sql.LEDGER_AUDIT_SQL,
     "match_total": quality_sql.MATCH_TOTAL_SQL,
+    "split_error_responses": crawl_sql.SPLIT_ERROR_RESPONSES_SQL,
+    "retry_backlog": crawl_sql.RETRY_BACKLOG_SQL,
+    "key_list_scan": crawl_sql.KEY_LIST_SCAN_SQL,
+    "pending_keys": crawl_sql.PENDING_KEYS_SQL,
+    "fetch_order": crawl_sql.FETCH_ORDER_SQL,
+    "request_urls": crawl_sql.REQUEST_URLS_SQL,
+    "collect_ladder_names": crawl_sql.COLLECT_LADDER_NAMES_SQL,
+    "resolve_player_ids": crawl_sql.RESOLVE_PLAYER_IDS_SQL,
+    "expand_match_ids": crawl_sql.EXPAND_MATCH_IDS_SQL,
+    "accept_match_payloads": crawl_sql.ACCEPT_MATCH_PAYLOADS_SQL,
+    "compact_matches": crawl_sql.COMPACT_MATCHES_SQL,
+    "crawl_to_corpus": crawl_sql.CRAWL_TO_CORPUS_SQL,
+    "bootstrap_sample": crawl_sql.BOOTSTRAP_SAMPLE_SQL,
+    "bootstrap_warehouse": warehouse_sql.BOOTSTRAP_WAREHOUSE_SQL,
+    "ingest_match_files": warehouse_sql.INGEST_MATCH_FILES_SQL,
+    "merge_champion_counters": warehouse_sql.MERGE_CHAMPION_COUNTERS_SQL,
+    "merge_item_counts": warehouse_sql.MERGE_ITEM_COUNTS_SQL,
+    "warehouse_text_export": warehouse_sql.WAREHOUSE_TEXT_EXPORT_SQL,
+    "export_matches_jsonl": warehouse_sql.EXPORT_MATCHES_JSONL_SQL,
 }
 
 
@@ -57,6 +77,7 @@ def test_matches_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", ["scan_matches", "match_count_per_file", "champion_stats", "item_counts",
                                   "item_champion_synergy", "item_class_synergy", "suggested_items",
                                   "match_facts", "champion_pair_win_rates", "uncatalogued_champions",
-                                  "ledger_audit", "catalog_class_changes"])
+                                  "ledger_audit", "catalog_class_changes", "retry_backlog",
+                                  "pending_keys", "crawl_to_corpus", "ingest_match_files"])
 def test_matches_sql_odd(spark, odd, name):
     assert diff(getattr(jobs, name)(spark, odd), duck(odd), CASES[name]) == ""
