@@ -17,6 +17,7 @@ from draftlens.operators import counters, facts, flatten, graph, quality, report
 from draftlens.schemas import COUNTER_MATCH
 from draftlens.plans import crawl, warehouse
 from draftlens.sources import catalogs, corpus, keys, responses, text_io
+from draftlens.streaming import streams
 from draftlens.sources.tables import (
     API_RESPONSES,
     CHAMPION_CATALOG,
@@ -526,3 +527,46 @@ def bootstrap_sample(spark: SparkSession, data_dir: str, size: int = 200) -> Dat
     """The first ``size`` valid match lines by file name and line number."""
     lines = corpus.accepted_lines(_lines(spark, data_dir))
     return lines.orderBy("file_name", "line_no").limit(size).select("file_name", "line_no", "game_id")
+
+
+# -- streams ------------------------------------------------------------------------
+
+
+def stream_dedup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct games kept by a stream over the corpus lines (sample excluded)."""
+    root = workspace.run_dir(spark, "stream_dedup")
+    lines = streams.table_stream(spark, data_dir, MATCH_LINES, streams.LINES_SCHEMA)
+    lines = lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
+    streams.dedup_matches_stream(lines, f"{root}/games", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/games")
+
+
+def daily_champion_picks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion picks per day of play, kept by a stream over the corpus lines."""
+    root = workspace.run_dir(spark, "stream_daily_picks")
+    lines = streams.table_stream(spark, data_dir, MATCH_LINES, streams.LINES_SCHEMA)
+    corpus_lines = lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
+    q = streams.quarantine_stream(lines, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
+    streams.daily_picks_stream(corpus_lines, f"{root}/picks", f"{root}/checkpoint").awaitTermination()
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/picks")
+
+
+def stream_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retry backlog, kept by a stream over both response tables."""
+    root = workspace.run_dir(spark, "stream_backlog")
+    api = streams.table_stream(spark, data_dir, API_RESPONSES, streams.API_SCHEMA)
+    matches = streams.table_stream(spark, data_dir, MATCH_RESPONSES, streams.MATCH_RESPONSES_SCHEMA)
+    both = responses.all_responses(api, matches)
+    streams.retry_backlog_stream(both, f"{root}/backlog", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/backlog")
+
+
+def stream_ingest_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion counters kept current by a stream over the corpus lines."""
+    wh = _new_warehouse(spark)
+    classes = _classes(spark, data_dir)
+    wh.create(classes, _item_names(spark, data_dir))
+    lines = streams.table_stream(spark, data_dir, MATCH_LINES, streams.LINES_SCHEMA)
+    streams.ingest_stream(lines, wh, classes, f"{wh.root}/checkpoint").awaitTermination()
+    return wh.read("champions")

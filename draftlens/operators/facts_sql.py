@@ -115,3 +115,19 @@ SELECT puuid, championId, count(*) AS games, count(*) FILTER (WHERE win) AS wins
        CAST(coalesce(sum(assists), 0) AS BIGINT) AS assists
 FROM dparts WHERE puuid IS NOT NULL AND championId IS NOT NULL GROUP BY puuid, championId
 """
+
+STREAM_DEDUP_MATCHES_SQL = f"""
+WITH {DISTINCT_CTES}
+SELECT game_id, make_timestamp_ms({json_int('j', '$.gameCreation')}) AS game_creation,
+       CAST({json_int('j', '$.queueId')} AS INTEGER) AS queue_id
+FROM dm
+"""
+
+DAILY_CHAMPION_PICKS_STREAM_SQL = f"""
+WITH {DISTINCT_CTES},
+days AS (SELECT game_id, CAST(make_timestamp_ms({json_int('j', '$.gameCreation')}) AS DATE) AS day FROM dm)
+SELECT d.day, p.championId, count(*) AS picks
+FROM dparts p JOIN days d ON p.game_id = d.game_id
+WHERE d.day IS NOT NULL AND p.championId IS NOT NULL
+GROUP BY d.day, p.championId
+"""

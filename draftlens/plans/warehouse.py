@@ -141,21 +141,27 @@ class Warehouse:
 
     # -- batches -----------------------------------------------------------
 
-    def write_deltas(self, matches: DataFrame) -> None:
-        """Overwrite the delta partitions of every file present in ``matches``."""
+    def write_deltas(self, matches: DataFrame, batch: F.Column | None = None) -> None:
+        """Overwrite the delta partitions of every batch present in ``matches``.
+
+        A batch is a corpus file unless ``batch`` names another key, such as a
+        stream's micro-batch id.
+        """
+        key = batch_id(F.col("file_name")) if batch is None else batch
         for name, delta in zip(DELTAS, file_deltas(matches)):
             (
-                delta.withColumn("batch_id", batch_id(F.col("file_name")))
+                delta.withColumn("batch_id", key)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
                 .parquet(self.delta_path(name))
             )
 
-    def write_quarantine(self, rejected: DataFrame) -> None:
-        """Overwrite the quarantine partitions of the files present in ``rejected``."""
+    def write_quarantine(self, rejected: DataFrame, batch: F.Column | None = None) -> None:
+        """Overwrite the quarantine partitions of the batches present in ``rejected``."""
+        key = batch_id(F.col("file_name")) if batch is None else batch
         (
-            rejected.withColumn("batch_id", batch_id(F.col("file_name")))
+            rejected.withColumn("batch_id", key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
