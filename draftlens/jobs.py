@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens import workspace
-from draftlens.operators import counters, facts, flatten, graph, quality, reports, sketches, suggest, winrates
+from draftlens.operators import (
+    counters,
+    facts,
+    flatten,
+    graph,
+    models,
+    quality,
+    ratings,
+    reports,
+    sketches,
+    suggest,
+    winrates,
+)
 from draftlens.schemas import COUNTER_MATCH
 from draftlens.plans import crawl, warehouse
 from draftlens.sources import catalogs, corpus, keys, responses, text_io
@@ -570,3 +582,21 @@ def stream_ingest_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = streams.table_stream(spark, data_dir, MATCH_LINES, streams.LINES_SCHEMA)
     streams.ingest_stream(lines, wh, classes, f"{wh.root}/checkpoint").awaitTermination()
     return wh.read("champions")
+
+
+# -- ratings and learned models -----------------------------------------------------
+
+
+def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo ratings of every player, replaying distinct matches period by period."""
+    return ratings.player_ratings(facts.match_participants(_distinct(spark, data_dir)))
+
+
+def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team win probabilities from picks and bans, trained on held-in matches."""
+    return models.draft_win_model(_distinct(spark, data_dir))
+
+
+def item_recommender_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top items per champion learned from champion-item slot counts."""
+    return models.item_recommender_model(item_counts(spark, data_dir), _item_names(spark, data_dir))
