@@ -17,13 +17,18 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"(?U)^\s*$")
 
 
+_EDGE_SPACE = " \t\r\n\f\u000b\u00a0"
+
+
 def looks_like_object(text: Column) -> Column:
-    """True when the text starts with ``{`` and ends with ``}``, white space aside.
+    """True when the text starts with ``{`` and ends with ``}``, surrounding white space aside.
 
     Spark's JSON reader accepts an object followed by junk and may unwrap a
-    top-level array; this check rejects both.
+    top-level array; this check rejects both. It trims and compares single
+    characters rather than running a regular expression over the whole line.
     """
-    return text.rlike(r"(?U)^\s*\{") & text.rlike(r"(?U)\}\s*$")
+    core = F.btrim(text, F.lit(_EDGE_SPACE))
+    return core.startswith("{") & core.endswith("}")
 
 
 def json_kind(value: Column) -> Column:

@@ -111,9 +111,8 @@ def champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    m = _counter_matches(spark, data_dir)
-    champs = counters.champion_stats(m, _classes(spark, data_dir))
-    return champs, counters.item_counts(m), _item_names(spark, data_dir)
+    champs, items = counters.counter_tables(_counter_matches(spark, data_dir), _classes(spark, data_dir))
+    return champs, items, _item_names(spark, data_dir)
 
 
 # -- reports --------------------------------------------------------------------

@@ -14,34 +14,136 @@ Two columns keep their historical meaning:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.operators.flatten import flatten_bans, flatten_participants, item_slot_rows
+from draftlens import workspace
+from draftlens.schemas import ITEM_SLOTS
+
+
+_EVENT = "struct<kind:string,id:bigint,name:string,itemId:bigint,flag:boolean>"
+
+
+def _event(kind: str, cid, name, item, flag) -> F.Column:
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        cid.cast("bigint").alias("id"),
+        name.cast("string").alias("name"),
+        item.cast("bigint").alias("itemId"),
+        flag.cast("boolean").alias("flag"),
+    )
+
+
+def counter_rows(matches: DataFrame, picks: bool = True, bans: bool = True, items: bool = True) -> DataFrame:
+    """All counters of the corpus in one pass: ``kind, id, name, itemId, flagged, rows``.
+
+    Each distinct match line yields one event per participant (``pick``, flag
+    = role is exactly ``'DUO'``), per real ban (``ban``, flag = the banning
+    team won) and per item slot (``item``). One generator and one grouped
+    count turn them into every counter, so the corpus is parsed, deduplicated
+    and shuffled once however many counters a job needs. The aggregate is
+    partial per task, which absorbs hot keys such as the empty item slot.
+    """
+    null_long, null_str, null_bool = F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(None).cast("boolean")
+    people = F.coalesce(F.col("m.participants"), F.array())
+    parts = []
+    if picks:
+        parts.append(
+            F.transform(
+                people, lambda p: _event("pick", p["championId"], p["championName"], null_long, p["role"] == F.lit("DUO"))
+            )
+        )
+    if bans:
+        parts.append(
+            F.flatten(
+                F.transform(
+                    F.coalesce(F.col("m.teams"), F.array()),
+                    lambda t: F.transform(
+                        F.filter(F.coalesce(t["bans"], F.array()), lambda b: b["championId"] > 0),
+                        lambda b: _event("ban", b["championId"], null_str, null_long, t["win"]),
+                    ),
+                )
+            )
+        )
+    if items:
+        parts.append(
+            F.flatten(
+                F.transform(
+                    people,
+                    lambda p: F.transform(
+                        F.array(*[p[c] for c in ITEM_SLOTS]),
+                        lambda i: _event("item", p["championId"], null_str, i, null_bool),
+                    ),
+                )
+            )
+        )
+    events = matches.select(F.explode(F.concat(*parts) if len(parts) > 1 else parts[0]).alias("e"))
+    return events.groupBy("e.kind", "e.id", "e.name", "e.itemId").agg(
+        F.count_if(F.col("e.flag")).alias("flagged"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def picks_from_rows(rows: DataFrame) -> DataFrame:
+    """``id, name, duo, pick`` from counter rows."""
+    return rows.where(F.col("kind") == "pick").select("id", "name", F.col("flagged").alias("duo"), F.col("rows").alias("pick"))
+
+
+def bans_from_rows(rows: DataFrame) -> DataFrame:
+    """``id, win, ban`` from counter rows."""
+    return rows.where(F.col("kind") == "ban").select("id", F.col("flagged").alias("win"), F.col("rows").alias("ban"))
+
+
+def items_from_rows(rows: DataFrame) -> DataFrame:
+    """``championId, itemId, pick`` from counter rows."""
+    return rows.where(F.col("kind") == "item").select(
+        F.col("id").alias("championId"), "itemId", F.col("rows").alias("pick")
+    )
+
+
+def counters_from_rows(rows: DataFrame) -> DataFrame:
+    """Pick rows carrying their id's ban counters, plus banned-only ids; NULL id and missing counters 0.
+
+    The same result as a full outer join of pick and ban counters on id, done
+    as a window over the aggregated rows of each id (its names plus one ban
+    row), so the counter rows are read once.
+    """
+    pb = rows.where(F.col("kind") != "item")
+    w = Window.partitionBy("id")
+    x = pb.select(
+        "kind",
+        "id",
+        "name",
+        "flagged",
+        "rows",
+        F.max(F.when(F.col("kind") == "ban", F.col("flagged"))).over(w).alias("_win"),
+        F.max(F.when(F.col("kind") == "ban", F.col("rows"))).over(w).alias("_ban"),
+        F.count_if(F.col("kind") == "pick").over(w).alias("_names"),
+    )
+    keep = (F.col("kind") == "pick") | (F.col("_names") == 0)
+    is_pick = F.col("kind") == "pick"
+    return x.where(keep).select(
+        F.coalesce(F.col("id"), F.lit(0)).cast("bigint").alias("id"),
+        F.when(is_pick, F.col("name")).alias("name"),
+        F.when(is_pick, F.col("flagged")).otherwise(F.lit(0)).cast("bigint").alias("duo"),
+        F.when(is_pick, F.col("rows")).otherwise(F.lit(0)).cast("bigint").alias("pick"),
+        F.coalesce(F.col("_win"), F.lit(0)).cast("bigint").alias("win"),
+        F.coalesce(F.col("_ban"), F.lit(0)).cast("bigint").alias("ban"),
+    )
 
 
 def pick_counts(matches: DataFrame) -> DataFrame:
     """``id, name, duo, pick`` per exact ``(championId, championName)``; NULLs group together."""
-    ps = flatten_participants(matches)
-    return ps.groupBy(F.col("championId").alias("id"), F.col("championName").alias("name")).agg(
-        F.count_if(F.col("role") == F.lit("DUO")).alias("duo"),
-        F.count(F.lit(1)).alias("pick"),
-    )
+    return picks_from_rows(counter_rows(matches, bans=False, items=False))
 
 
 def ban_counts(matches: DataFrame) -> DataFrame:
     """``id, win, ban`` per champion id over real bans (``championId > 0``)."""
-    bans = flatten_bans(matches).where(F.col("championId") > 0)
-    return bans.groupBy(F.col("championId").alias("id")).agg(
-        F.count_if(F.col("win")).alias("win"),
-        F.count(F.lit(1)).alias("ban"),
-    )
+    return bans_from_rows(counter_rows(matches, picks=False, items=False))
 
 
 def item_counts(matches: DataFrame) -> DataFrame:
     """``championId, itemId, pick``: item slots per champion and item, empty slots included."""
-    slots = item_slot_rows(matches)
-    return slots.groupBy("championId", "itemId").agg(F.count(F.lit(1)).alias("pick"))
+    return items_from_rows(counter_rows(matches, picks=False, bans=False))
 
 
 def champion_counters(picks: DataFrame, bans: DataFrame) -> DataFrame:
@@ -69,4 +171,16 @@ def with_classes(counters: DataFrame, classes: DataFrame) -> DataFrame:
 
 def champion_stats(matches: DataFrame, classes: DataFrame) -> DataFrame:
     """The champion counter table: ``id, name, duo, pick, win, ban, class1, class2``."""
-    return with_classes(champion_counters(pick_counts(matches), ban_counts(matches)), classes)
+    return with_classes(counters_from_rows(counter_rows(matches, items=False)), classes)
+
+
+def counter_tables(matches: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The champion table and the item-count table from one pass over the corpus.
+
+    The counter rows are checkpointed to the shared folder and both tables
+    are derived from the stored rows, as the reports read stored counters:
+    the corpus is read once, and the reports plan over a few thousand rows.
+    """
+    workspace.shared_dir(matches.sparkSession)
+    rows = counter_rows(matches).checkpoint()
+    return with_classes(counters_from_rows(rows), classes), items_from_rows(rows)

@@ -85,3 +85,8 @@ WHERE synergy < 100 AND id IS NOT NULL AND name IS NOT NULL AND class IS NOT NUL
 REPORT_LIMIT_SQL = f"""{BASE}
 SELECT id, name, pick FROM champions ORDER BY id ASC NULLS FIRST, name ASC NULLS FIRST LIMIT 10
 """
+
+# With its defaults (no name, no ids) the lookup matches no row.
+CHAMPION_LOOKUP_SQL = f"""{BASE}
+SELECT id, name, duo, pick, win, ban, class1, class2 FROM champions WHERE false
+"""

@@ -181,7 +181,7 @@ class Warehouse:
         """Merge every file of ``lines`` as a batch; replaying a batch replaces its deltas."""
         parsed = corpus.parse_lines(lines, COUNTER_MATCH)
         self.write_deltas(
-            parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "m").dropDuplicates(corpus.LINE_KEY)
+            parsed.where("ok").select("file_name", "line_no", "m").dropDuplicates(corpus.LINE_KEY)
         )
         self.rebuild(classes)
 
@@ -198,7 +198,7 @@ class Warehouse:
         new_lines = candidates.join(ledger_names, "file_name", "left_anti")
         parsed = corpus.parse_lines(new_lines, COUNTER_MATCH, include_sample=True).persist()
         try:
-            marks = parsed.select("file_name", "line_no", F.col("reason").isNull().alias("ok")).dropDuplicates(
+            marks = parsed.select("file_name", "line_no", F.col("ok")).dropDuplicates(
                 corpus.LINE_KEY
             )
             marks.groupBy("file_name").agg(F.count_if("ok").cast("int").alias("count")).write.parquet(
@@ -207,7 +207,7 @@ class Warehouse:
             new_files = self.spark.read.parquet(f"{run}/new_files")
             self.write_quarantine(corpus.quarantine(new_lines))
             self.write_deltas(
-                parsed.where(F.col("reason").isNull())
+                parsed.where("ok")
                 .select("file_name", "line_no", "m")
                 .dropDuplicates(corpus.LINE_KEY)
             )

@@ -35,6 +35,20 @@ def _without_sample(lines: DataFrame, include_sample: bool) -> DataFrame:
     return lines if include_sample else lines.where(F.col("file_name") != F.lit(SAMPLE_FILE))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores when they arrive in fewer splits.
+
+    A Parquet row group is read by one task; when a table has fewer row
+    groups than cores, parsing would run on a few cores only. Only then are
+    the lines redistributed round-robin before parsing; a large table, which
+    arrives in many splits, is parsed where it is read.
+    """
+    if lines.isStreaming:
+        return lines
+    want = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(want) if lines.rdd.getNumPartitions() < want else lines
+
+
 def reject_reason(line: Column, game_id: Column) -> Column:
     """NULL for a match line, else ``blank``, ``malformed`` or ``not_a_match``."""
     return (
@@ -46,16 +60,22 @@ def reject_reason(line: Column, game_id: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, include_sample: bool = False) -> DataFrame:
-    """Parse every line with ``schema``: ``file_name, line_no, m, reason``.
+    """Parse every line once with ``schema``: ``file_name, line_no, m, ok``.
 
-    Copies are not removed here; see :func:`matches`.
+    ``ok`` marks match lines. Copies are not removed here; see :func:`matches`.
+    The parsed struct comes out of a one-row generator: Catalyst does not push
+    a filter on generated columns below the generator, so it cannot copy the
+    JSON parse into the filter and parse each line twice.
     """
-    parsed = _without_sample(lines, include_sample).select(
-        "file_name", "line_no", F.from_json("line", schema).alias("m"), "line"
-    )
-    return parsed.select(
-        "file_name", "line_no", "m", reject_reason(F.col("line"), F.col("m.gameId")).alias("reason")
+    src = spread(_without_sample(lines, include_sample))
+    parsed = src.select(
+        "file_name",
+        "line_no",
+        F.inline(
+            F.array(F.struct(F.from_json("line", schema).alias("m"), looks_like_object(F.col("line")).alias("shaped")))
+        ),
     )
+    return parsed.select("file_name", "line_no", "m", (F.col("shaped") & F.col("m.gameId").isNotNull()).alias("ok"))
 
 
 def matches(lines: DataFrame, schema: T.StructType, include_sample: bool = False) -> DataFrame:
@@ -64,16 +84,28 @@ def matches(lines: DataFrame, schema: T.StructType, include_sample: bool = False
     Invalid lines are dropped before the dedup shuffle, and so is the text.
     """
     parsed = parse_lines(lines, schema, include_sample)
-    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "m").dropDuplicates(LINE_KEY)
+    return parsed.where("ok").select("file_name", "line_no", "m").dropDuplicates(LINE_KEY)
 
 
 def accepted_lines(lines: DataFrame, include_sample: bool = False) -> DataFrame:
     """Distinct match lines with their text: ``file_name, line_no, game_id, line``."""
-    parsed = _without_sample(lines, include_sample).select(
-        "file_name", "line_no", "line", F.from_json("line", match_schema()).gameId.alias("game_id")
+    src = spread(_without_sample(lines, include_sample))
+    parsed = src.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json("line", match_schema()).gameId.alias("game_id"),
+                    looks_like_object(F.col("line")).alias("shaped"),
+                )
+            )
+        ),
     )
     return (
-        parsed.where(reject_reason(F.col("line"), F.col("game_id")).isNull())
+        parsed.where(F.col("shaped") & F.col("game_id").isNotNull())
+        .select("file_name", "line_no", "game_id", "line")
         .dropDuplicates(LINE_KEY)
     )
 
@@ -119,20 +151,18 @@ def quarantine(lines: DataFrame, include_sample: bool = True) -> DataFrame:
 def match_count_per_file(lines: DataFrame) -> DataFrame:
     """Per file: distinct lines, valid matches, rejected lines, matches without participants.
 
-    One pass and one shuffle: lines are deduplicated on ``(file_name, line_no)``,
+    One parse and one shuffle: lines are deduplicated on ``(file_name, line_no)``,
     then counted per file. The per-file aggregate is partial (map-side), so a
     file holding a large share of all lines does not land in one task.
     """
-    schema = match_schema(participant=[])
-    parsed = lines.select(
-        "file_name", "line_no", "line", F.from_json("line", schema).alias("m")
-    ).select(
+    parsed = parse_lines(lines, match_schema(participant=[]), include_sample=True)
+    flags = parsed.select(
         "file_name",
         "line_no",
-        reject_reason(F.col("line"), F.col("m.gameId")).isNull().alias("ok"),
+        "ok",
         (F.coalesce(F.size("m.participants"), F.lit(-1)) <= 0).alias("empty"),
     )
-    one = parsed.dropDuplicates(LINE_KEY)
+    one = flags.dropDuplicates(LINE_KEY)
     return one.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("ok").alias("matches"),
