@@ -34,7 +34,9 @@ def _event(kind: str, cid, name, item, flag) -> F.Column:
     )
 
 
-def counter_rows(matches: DataFrame, picks: bool = True, bans: bool = True, items: bool = True) -> DataFrame:
+def counter_rows(
+    matches: DataFrame, picks: bool = True, bans: bool = True, items: bool = True, keys: tuple[str, ...] = ()
+) -> DataFrame:
     """All counters of the corpus in one pass: ``kind, id, name, itemId, flagged, rows``.
 
     Each distinct match line yields one event per participant (``pick``, flag
@@ -43,6 +45,7 @@ def counter_rows(matches: DataFrame, picks: bool = True, bans: bool = True, item
     count turn them into every counter, so the corpus is parsed, deduplicated
     and shuffled once however many counters a job needs. The aggregate is
     partial per task, which absorbs hot keys such as the empty item slot.
+    ``keys`` are further columns of ``matches`` to count by, such as the file.
     """
     null_long, null_str, null_bool = F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(None).cast("boolean")
     people = F.coalesce(F.col("m.participants"), F.array())
@@ -77,12 +80,19 @@ def counter_rows(matches: DataFrame, picks: bool = True, bans: bool = True, item
                 )
             )
         )
-    events = matches.select(F.explode(F.concat(*parts) if len(parts) > 1 else parts[0]).alias("e"))
-    return events.groupBy("e.kind", "e.id", "e.name", "e.itemId").agg(
+    events = matches.select(*keys, F.explode(F.concat(*parts) if len(parts) > 1 else parts[0]).alias("e"))
+    return events.groupBy(*keys, "e.kind", "e.id", "e.name", "e.itemId").agg(
         F.count_if(F.col("e.flag")).alias("flagged"), F.count(F.lit(1)).alias("rows")
     )
 
 
+def sum_rows(rows: DataFrame) -> DataFrame:
+    """Counter rows of several batches summed into one set of counter rows."""
+    return rows.groupBy("kind", "id", "name", "itemId").agg(
+        F.sum("flagged").cast("bigint").alias("flagged"), F.sum("rows").cast("bigint").alias("rows")
+    )
+
+
 def picks_from_rows(rows: DataFrame) -> DataFrame:
     """``id, name, duo, pick`` from counter rows."""
     return rows.where(F.col("kind") == "pick").select("id", "name", F.col("flagged").alias("duo"), F.col("rows").alias("pick"))

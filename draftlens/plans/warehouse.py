@@ -10,12 +10,11 @@ Tables (in one database, Parquet):
 ``champions`` mixes two grains, picks per ``(id, name)`` and bans per ``id``,
 so it cannot be summed with itself batch after batch: an id with k names
 would have its bans counted k times, and an id only banned in one batch would
-split into a NULL-name row. Instead each batch (one corpus file) stores three
-small *delta* tables partitioned by batch, at their own grains:
-
-* ``pick_deltas`` -- ``id, name, duo, pick`` per batch;
-* ``ban_deltas``  -- ``id, win, ban`` per batch;
-* ``item_deltas`` -- ``championId, itemId, pick`` per batch.
+split into a NULL-name row. Instead each batch (one corpus file) stores its
+counters at their own grains in one *delta* table partitioned by batch:
+``kind, id, name, itemId, flagged, rows`` where ``kind`` is ``pick`` (per id
+and name; flagged = DUO), ``ban`` (per id; flagged = won) or ``item`` (per
+champion and item).
 
 ``champions`` and ``items`` are then rebuilt from the sums of the deltas of the
 ledger's batches, so any split of the files into runs gives the one-run
@@ -25,7 +24,7 @@ batch), never the matches, and never the table it overwrites.
 An ingest run, for the files the ledger does not name:
 
 1. parse them with the explicit schema, quarantining non-match lines;
-2. overwrite those batches' partitions of the three delta tables;
+2. overwrite those batches' partitions of the delta table;
 3. overwrite ``champions`` and ``items`` from the deltas of the ledger's batches plus these;
 4. append the ledger rows last.
 
@@ -40,18 +39,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.operators import counters
-from draftlens.operators.flatten import item_slot_rows
 from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, ITEM_NAMES, ITEMS, LEDGER
 from draftlens.sources import corpus
 from draftlens.workspace import read_if_present
 
 TABLES = {"config": LEDGER, "champions": CHAMPIONS, "items": ITEMS, "items_names": ITEM_NAMES}
-DELTAS = ["pick_deltas", "ban_deltas", "item_deltas"]
-DELTA_SCHEMAS = {
-    "pick_deltas": "file_name string, id bigint, name string, duo bigint, pick bigint, batch_id string",
-    "ban_deltas": "file_name string, id bigint, win bigint, ban bigint, batch_id string",
-    "item_deltas": "file_name string, championId bigint, itemId bigint, pick bigint, batch_id string",
-}
+DELTA_SCHEMA = (
+    "file_name string, kind string, id bigint, name string, itemId bigint, flagged bigint, rows bigint, batch_id string"
+)
 
 
 class WarehouseExists(RuntimeError):
@@ -63,37 +58,15 @@ def batch_id(file_name) -> F.Column:
     return F.md5(file_name)
 
 
-def file_deltas(matches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-file pick, ban and item-slot counters of distinct match lines ``file_name, line_no, m``."""
-    ps = matches.select("file_name", F.posexplode("m.participants").alias("pos", "p"))
-    picks = ps.groupBy(
-        "file_name", F.col("p.championId").alias("id"), F.col("p.championName").alias("name")
-    ).agg(F.count_if(F.col("p.role") == F.lit("DUO")).alias("duo"), F.count(F.lit(1)).alias("pick"))
-    teams = matches.select("file_name", F.explode("m.teams").alias("t"))
-    bans = (
-        teams.select("file_name", F.col("t.win").alias("w"), F.explode("t.bans").alias("b"))
-        .where(F.col("b.championId") > 0)
-        .groupBy("file_name", F.col("b.championId").alias("id"))
-        .agg(F.count_if(F.col("w")).alias("win"), F.count(F.lit(1)).alias("ban"))
-    )
-    items = (
-        item_slot_rows(matches)
-        .groupBy("file_name", "championId", "itemId")
-        .agg(F.count(F.lit(1)).alias("pick"))
-    )
-    return picks, bans, items
-
-
-def champions_from_deltas(picks: DataFrame, bans: DataFrame, classes: DataFrame) -> DataFrame:
-    """The champion table from pick and ban deltas: sum each at its own grain, then join once."""
-    p = picks.groupBy("id", "name").agg(F.sum("duo").alias("duo"), F.sum("pick").alias("pick"))
-    b = bans.groupBy("id").agg(F.sum("win").alias("win"), F.sum("ban").alias("ban"))
-    return counters.with_classes(counters.champion_counters(p, b), classes)
+def file_deltas(matches: DataFrame) -> DataFrame:
+    """Per-file counter rows of distinct match lines ``file_name, line_no, m``."""
+    return counters.counter_rows(matches, keys=("file_name",))
 
 
-def items_from_deltas(items: DataFrame) -> DataFrame:
-    """The item-count table from item deltas, NULL-safe keys."""
-    return items.groupBy("championId", "itemId").agg(F.sum("pick").cast("bigint").alias("pick"))
+def tables_from_deltas(deltas: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The champion and item-count tables from delta rows: sum each kind at its own grain."""
+    rows = counters.sum_rows(deltas)
+    return counters.with_classes(counters.counters_from_rows(rows), classes), counters.items_from_rows(rows)
 
 
 class Warehouse:
@@ -124,20 +97,18 @@ class Warehouse:
         for name, schema in TABLES.items():
             self.spark.catalog.createTable(f"{self.database}.{name}", schema=schema, source="parquet")
         item_names.select("id", "name").write.insertInto(self.table("items_names"))
-        empty_picks = self.spark.createDataFrame([], "id bigint, name string, duo bigint, pick bigint")
-        empty_bans = self.spark.createDataFrame([], "id bigint, win bigint, ban bigint")
-        champions_from_deltas(empty_picks, empty_bans, classes).write.insertInto(self.table("champions"))
+        champions, _ = tables_from_deltas(self.spark.createDataFrame([], DELTA_SCHEMA), classes)
+        champions.write.insertInto(self.table("champions"))
 
     # -- reading -----------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.table(name))
 
-    def deltas(self, name: str) -> DataFrame:
-        """A delta table; empty before the first batch."""
-        schema = DELTA_SCHEMAS[name]
-        found = read_if_present(self.spark, self.delta_path(name), schema=schema)
-        return found if found is not None else self.spark.createDataFrame([], schema)
+    def deltas(self) -> DataFrame:
+        """The delta table; empty before the first batch."""
+        found = read_if_present(self.spark, f"{self.root}/deltas", schema=DELTA_SCHEMA)
+        return found if found is not None else self.spark.createDataFrame([], DELTA_SCHEMA)
 
     # -- batches -----------------------------------------------------------
 
@@ -145,17 +116,17 @@ class Warehouse:
         """Overwrite the delta partitions of every batch present in ``matches``.
 
         A batch is a corpus file unless ``batch`` names another key, such as a
-        stream's micro-batch id.
+        stream's micro-batch id. One write covers all counters of all batches.
         """
         key = batch_id(F.col("file_name")) if batch is None else batch
-        for name, delta in zip(DELTAS, file_deltas(matches)):
-            (
-                delta.withColumn("batch_id", key)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(self.delta_path(name))
-            )
+        (
+            file_deltas(matches)
+            .withColumn("batch_id", key)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{self.root}/deltas")
+        )
 
     def write_quarantine(self, rejected: DataFrame, batch: F.Column | None = None) -> None:
         """Overwrite the quarantine partitions of the batches present in ``rejected``."""
@@ -170,12 +141,13 @@ class Warehouse:
 
     def rebuild(self, classes: DataFrame, files: DataFrame | None = None) -> None:
         """Overwrite ``champions`` and ``items`` from the deltas of ``files`` (all batches when None)."""
-        picks, bans, items = (self.deltas(n) for n in DELTAS)
+        deltas = self.deltas()
         if files is not None:
             keep = files.select(batch_id(F.col("file_name")).alias("batch_id")).distinct()
-            picks, bans, items = (d.join(keep, "batch_id", "left_semi") for d in (picks, bans, items))
-        champions_from_deltas(picks, bans, classes).write.insertInto(self.table("champions"), overwrite=True)
-        items_from_deltas(items).write.insertInto(self.table("items"), overwrite=True)
+            deltas = deltas.join(keep, "batch_id", "left_semi")
+        champions, items = tables_from_deltas(deltas, classes)
+        champions.write.insertInto(self.table("champions"), overwrite=True)
+        items.write.insertInto(self.table("items"), overwrite=True)
 
     def merge(self, lines: DataFrame, classes: DataFrame) -> None:
         """Merge every file of ``lines`` as a batch; replaying a batch replaces its deltas."""
@@ -196,21 +168,16 @@ class Warehouse:
         ledger_names = self.read("config").select("file_name")
         candidates = lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
         new_lines = candidates.join(ledger_names, "file_name", "left_anti")
-        parsed = corpus.parse_lines(new_lines, COUNTER_MATCH, include_sample=True).persist()
+        parsed = (
+            corpus.parse_lines(new_lines, COUNTER_MATCH, include_sample=True).dropDuplicates(corpus.LINE_KEY).persist()
+        )
         try:
-            marks = parsed.select("file_name", "line_no", F.col("ok")).dropDuplicates(
-                corpus.LINE_KEY
-            )
-            marks.groupBy("file_name").agg(F.count_if("ok").cast("int").alias("count")).write.parquet(
+            parsed.groupBy("file_name").agg(F.count_if("ok").cast("int").alias("count")).write.parquet(
                 f"{run}/new_files"
             )
             new_files = self.spark.read.parquet(f"{run}/new_files")
-            self.write_quarantine(corpus.quarantine(new_lines))
-            self.write_deltas(
-                parsed.where("ok")
-                .select("file_name", "line_no", "m")
-                .dropDuplicates(corpus.LINE_KEY)
-            )
+            self.write_quarantine(corpus.rejected_rows(parsed))
+            self.write_deltas(parsed.where("ok").select("file_name", "line_no", "m"))
             self.rebuild(classes, ledger_names.unionByName(new_files.select("file_name")))
             new_files.select("file_name", "count").write.insertInto(self.table("config"))
             return new_files

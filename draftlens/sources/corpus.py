@@ -60,9 +60,12 @@ def reject_reason(line: Column, game_id: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, include_sample: bool = False) -> DataFrame:
-    """Parse every line once with ``schema``: ``file_name, line_no, m, ok``.
+    """Parse every line once with ``schema``: ``file_name, line_no, m, ok, rejected``.
 
-    ``ok`` marks match lines. Copies are not removed here; see :func:`matches`.
+    ``ok`` marks match lines; ``rejected`` holds the text of the other lines
+    only (NULL for matches), so that a job can quarantine them without reading
+    the input again and without carrying the text of valid lines. Copies are
+    not removed here; see :func:`matches`.
     The parsed struct comes out of a one-row generator: Catalyst does not push
     a filter on generated columns below the generator, so it cannot copy the
     JSON parse into the filter and parse each line twice.
@@ -71,11 +74,24 @@ def parse_lines(lines: DataFrame, schema: T.StructType, include_sample: bool = F
     parsed = src.select(
         "file_name",
         "line_no",
+        "line",
         F.inline(
             F.array(F.struct(F.from_json("line", schema).alias("m"), looks_like_object(F.col("line")).alias("shaped")))
         ),
     )
-    return parsed.select("file_name", "line_no", "m", (F.col("shaped") & F.col("m.gameId").isNotNull()).alias("ok"))
+    ok = F.col("shaped") & F.col("m.gameId").isNotNull()
+    return parsed.select("file_name", "line_no", "m", ok.alias("ok"), F.when(~ok, F.col("line")).alias("rejected"))
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """``file_name, line_no, reason, line`` of the non-match rows of :func:`parse_lines` output."""
+    bad = parsed.where(~F.col("ok"))
+    return bad.select(
+        "file_name",
+        "line_no",
+        reject_reason(F.col("rejected"), F.col("m.gameId")).alias("reason"),
+        F.col("rejected").alias("line"),
+    )
 
 
 def matches(lines: DataFrame, schema: T.StructType, include_sample: bool = False) -> DataFrame:
