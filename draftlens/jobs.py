@@ -26,7 +26,7 @@ from draftlens.operators import (
     suggest,
     winrates,
 )
-from draftlens.schemas import COUNTER_MATCH
+from draftlens.schemas import COUNTER_MATCH, match_schema
 from draftlens.plans import crawl, warehouse
 from draftlens.sources import catalogs, corpus, keys, responses, text_io
 from draftlens.streaming import streams
@@ -536,8 +536,9 @@ def export_matches_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_sample(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
     """The first ``size`` valid match lines by file name and line number."""
-    lines = corpus.accepted_lines(_lines(spark, data_dir))
-    return lines.orderBy("file_name", "line_no").limit(size).select("file_name", "line_no", "game_id")
+    lines = corpus.matches(_lines(spark, data_dir), match_schema())
+    ids = lines.select("file_name", "line_no", F.col("m.gameId").alias("game_id"))
+    return ids.orderBy("file_name", "line_no").limit(size)
 
 
 # -- streams ------------------------------------------------------------------------

@@ -187,10 +187,9 @@ def champion_stats(matches: DataFrame, classes: DataFrame) -> DataFrame:
 def counter_tables(matches: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The champion table and the item-count table from one pass over the corpus.
 
-    The counter rows are checkpointed to the shared folder and both tables
-    are derived from the stored rows, as the reports read stored counters:
-    the corpus is read once, and the reports plan over a few thousand rows.
+    The counter rows are written to the shared folder and both tables are
+    derived from the stored rows, as the reports read stored counters: the
+    corpus is read once, and the reports plan over a few thousand rows.
     """
-    workspace.shared_dir(matches.sparkSession)
-    rows = counter_rows(matches).checkpoint()
+    rows = workspace.materialize(counter_rows(matches), "counter_rows")
     return with_classes(counters_from_rows(rows), classes), items_from_rows(rows)

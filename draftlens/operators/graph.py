@@ -11,8 +11,8 @@ players, and each player the smallest label among its matches. Labels only
 decrease, and a round that changes nothing ends the loop. Each round is two
 joins and two grouped minimums (partial on the map side, so a player in a
 very large share of matches still merges per task first); the label table is
-checkpointed to the shared folder every round so lineage stays short and a
-lost executor recomputes one round, not the whole history.
+written to the shared folder every round so lineage stays short and a lost
+executor recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -32,17 +32,14 @@ def player_match_edges(participants: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``puuid, community``: the smallest puuid (byte order) of each player's component."""
-    spark = edges.sparkSession
-    workspace.shared_dir(spark)
-    edges = edges.repartition("puuid").checkpoint()
-    labels = edges.select("puuid").distinct().select("puuid", F.col("puuid").alias("label")).checkpoint()
+    edges = workspace.materialize(edges, "graph-edges")
+    labels = workspace.materialize(
+        edges.select("puuid").distinct().select("puuid", F.col("puuid").alias("label")), "graph-labels"
+    )
     for _ in range(max_rounds):
         per_match = edges.join(labels, "puuid").groupBy("game_id").agg(F.min("label").alias("label"))
-        updated = (
-            edges.join(per_match, "game_id")
-            .groupBy("puuid")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
+        updated = workspace.materialize(
+            edges.join(per_match, "game_id").groupBy("puuid").agg(F.min("label").alias("label")), "graph-labels"
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "puuid").where(
             F.col("label") < F.col("old")

@@ -15,7 +15,7 @@ win and 0 for a loss. Matches without exactly two teams, and participants
 without a puuid, a team or a result, are skipped.
 
 Each period reads only its own slice of a participant table partitioned by
-period, and the rating table is checkpointed to the shared folder after each
+period, and the rating table is written to the shared folder after each
 period, so lineage stays one period long.
 """
 
@@ -87,12 +87,11 @@ def player_ratings(participants: DataFrame, period_days: int = PERIOD_DAYS, k: f
     """``puuid, rating, games, wins`` after replaying every period in time order."""
     spark = participants.sparkSession
     root = workspace.run_dir(spark, "ratings")
-    workspace.shared_dir(spark)
     rated_participants(participants, period_days).write.partitionBy("period").parquet(f"{root}/participants")
     stored = spark.read.parquet(f"{root}/participants")
     periods = [r.period for r in stored.select("period").distinct().orderBy("period").collect()]
     ratings = spark.createDataFrame([], "puuid string, rating double, games bigint, wins bigint")
     for period in periods:
         players = stored.where(F.col("period") == F.lit(period)).drop("period")
-        ratings = apply_deltas(ratings, period_deltas(players, ratings, k)).checkpoint()
+        ratings = workspace.materialize(apply_deltas(ratings, period_deltas(players, ratings, k)), "ratings")
     return ratings

@@ -118,6 +118,26 @@ def accept_match_payloads(matches: DataFrame) -> DataFrame:
     return accepted_envelopes(matches).select("match_id", "attempt", "fetched_at", "game_id")
 
 
+def envelope_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, match_id, body``: one JSON envelope document per file of ``folder``.
+
+    Each file is read whole (one row per file); the match id is the file name
+    without ``.json``. Files are read in parallel, one file per row.
+    """
+    docs = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file"), F.col("value").alias("body")
+    )
+    return docs.select("file", F.regexp_replace("file", r"\.json$", "").alias("match_id"), "body")
+
+
+def pending_envelope_files(files: DataFrame, combined: DataFrame) -> DataFrame:
+    """Envelope files whose ledger path ``../match_data/<file>`` is not yet combined."""
+    done = combined.select(F.col("key").alias("_path")).distinct()
+    return files.withColumn("_path", F.concat(F.lit("../match_data/"), F.col("file"))).join(
+        done, "_path", "left_anti"
+    ).drop("_path")
+
+
 def envelope_path(match_id) -> F.Column:
     """Combine-ledger path of an envelope: ``../match_data/<match id>.json``."""
     return F.concat(F.lit("../match_data/"), match_id, F.lit(".json"))

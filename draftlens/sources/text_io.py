@@ -57,12 +57,14 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 def verified_round_trip(source: DataFrame, read_back: DataFrame) -> DataFrame:
     """The source rows ``file_name, line_no, line`` whose lines came back the same number of times.
 
-    Counts per ``(file_name, line)`` are compared on both sides with grouped
-    aggregates (partial per task), so identical lines repeated many times in
-    one file never gather in one task.
+    Lines are compared by a SHA-256 digest, so the check shuffles 32 bytes per
+    line instead of the text. Counts per ``(file_name, digest)`` are grouped
+    on both sides (partial per task), so identical lines repeated many times
+    in one file never gather in one task.
     """
-    key = ["file_name", "line"]
-    written = source.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    back = read_back.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    key = ["file_name", "digest"]
+    src = source.withColumn("digest", F.sha2(F.col("line"), 256))
+    written = src.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    back = read_back.withColumn("digest", F.sha2(F.col("line"), 256)).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     same = written.join(back, key + ["n"], "inner").select(*key)
-    return source.join(same, key, "left_semi").select("file_name", "line_no", "line")
+    return src.join(same, key, "left_semi").select("file_name", "line_no", "line")

@@ -55,3 +55,17 @@ def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet", schema
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table under a new run folder and return the table read back.
+
+    This cuts lineage like ``checkpoint()``, but computes ``df`` once: a
+    reliable checkpoint of an unpersisted DataFrame runs its plan a second
+    time to write the checkpoint files. The folder lives in the shared work
+    folder, so it survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
