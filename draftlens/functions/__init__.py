@@ -2,8 +2,10 @@
 
 from draftlens.functions.json import (
     has_top_level,
+    is_array,
     is_blank,
     is_json,
+    is_object,
     json_int,
     json_kind,
     json_string,
@@ -15,8 +17,10 @@ from draftlens.functions.ratios import percent_ratio, rate
 
 __all__ = [
     "has_top_level",
+    "is_array",
     "is_blank",
     "is_json",
+    "is_object",
     "json_int",
     "json_kind",
     "json_string",

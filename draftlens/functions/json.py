@@ -32,10 +32,24 @@ def looks_like_object(text: Column) -> Column:
 
 
 def json_kind(value: Column) -> Column:
-    """Type name of a VARIANT value: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, VOID ... or NULL."""
+    """Type name of a scalar VARIANT value: STRING, BIGINT, DECIMAL, BOOLEAN, VOID ... or NULL.
+
+    It describes the whole value, so use :func:`is_object` and :func:`is_array`
+    for objects and arrays rather than describing a large document.
+    """
     return F.regexp_extract(F.schema_of_variant(value), r"^([A-Z_]+)", 1)
 
 
+def is_object(value: Column, path: str = "$") -> Column:
+    """True when the VARIANT value at ``path`` is a JSON object (checked without reading its fields)."""
+    return F.try_variant_get(value, path, "struct<>").isNotNull()
+
+
+def is_array(value: Column, path: str = "$") -> Column:
+    """True when the VARIANT value at ``path`` is a JSON array."""
+    return F.try_variant_get(value, path, "array<variant>").isNotNull()
+
+
 def parse_json_text(text: Column) -> Column:
     """VARIANT of the text, or NULL when the text is not exactly one JSON value.
 
@@ -43,8 +57,9 @@ def parse_json_text(text: Column) -> Column:
     array must also be the last thing in the text.
     """
     v = F.try_parse_json(text)
-    closed = text.rlike(r"(?U)[}\]]\s*$")
-    return F.when(v.isNotNull() & (~json_kind(v).isin("OBJECT", "ARRAY") | closed), v)
+    core = F.btrim(text, F.lit(_EDGE_SPACE))
+    closed = core.endswith("}") | core.endswith("]")
+    return F.when(v.isNotNull() & (~(is_object(v) | is_array(v)) | closed), v)
 
 
 def is_json(text: Column) -> Column:

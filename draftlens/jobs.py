@@ -447,25 +447,11 @@ def crawl_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl, ladder to corpus, and the fate of every listed match id."""
     api, matches = _crawl_inputs(spark, data_dir)
     ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
-    names = crawl.collect_ladder_names(api)
-    ws.append_keys(names.select("summonerName").where(F.col("summonerName").isNotNull()), "names", "names")
-    resolved = crawl.resolve_player_ids(api, names)
-    ws.append_keys(resolved.select("summonerName"), "names", "read_names")
-    ws.append_keys(resolved.select("puuid"), "puuid", "puuid")
-    expanded = crawl.expand_match_ids(api, resolved)
-    ws.append_keys(expanded.select("puuid").distinct(), "puuid", "read_puuid")
-    ws.append_keys(expanded.select("match_id"), "match", "match")
-    accepted = crawl.accepted_envelopes(matches)
-    ws.store_envelopes(accepted)
-    ws.append_keys(accepted.select("match_id"), "match", "read_match")
-    combined = keys.combined_paths(key_list_scan(spark, data_dir)).unionByName(ws.keys("data_combiner", "read_file"))
-    fresh = crawl.compact_matches(ws.envelopes(), combined)
-    ws.append_corpus(fresh)
-    ws.append_keys(fresh.select(crawl.envelope_path(F.col("match_id"))), "data_combiner", "read_file")
-    game_ids = corpus.matches(_lines(spark, data_dir), corpus.SCAN_SCHEMA, include_sample=True).select(
+    combined = keys.combined_paths(key_list_scan(spark, data_dir))
+    game_ids = corpus.matches(_lines(spark, data_dir), match_schema(), include_sample=True).select(
         F.col("m.gameId").alias("game_id")
     )
-    return crawl.corpus_status(expanded, accepted, matches, game_ids)
+    return crawl.run_crawl(ws, api, matches, combined, game_ids)
 
 
 # -- warehouse and exports ------------------------------------------------------------

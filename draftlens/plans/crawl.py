@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from draftlens.functions.json import has_top_level, json_int, json_kind, json_string, parse_json_text
+from draftlens.functions.json import has_top_level, is_array, is_object, json_int, json_string, parse_json_text
 from draftlens.functions.keys import draw_key
 from draftlens.operators.ranking import hash_order_positions
 from draftlens.schemas import LADDER
@@ -35,8 +35,9 @@ DEFAULT_SEED = "42"
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    v = parse_json_text(F.col("body"))
-    return responses.withColumn("v", v).withColumn("kind", json_kind(F.col("v")))
+    """Responses with the parsed body ``v`` and whether it is an object or an array."""
+    with_v = responses.withColumn("v", parse_json_text(F.col("body")))
+    return with_v.withColumn("is_obj", is_object(F.col("v"))).withColumn("is_arr", is_array(F.col("v")))
 
 
 def _first_success(ok: DataFrame, key: str, value) -> DataFrame:
@@ -47,9 +48,7 @@ def collect_ladder_names(api: DataFrame) -> DataFrame:
     """``summonerName, tier``: every entry of every successful ladder response, repeats kept."""
     ladders = _parsed(api.where(F.col("stage") == "ladder"))
     ok = ladders.where(
-        (F.col("kind") == "OBJECT")
-        & ~has_top_level(F.col("v"), "status")
-        & (json_kind(F.try_variant_get(F.col("v"), "$.entries", "variant")) == "ARRAY")
+        F.col("is_obj") & ~has_top_level(F.col("v"), "status") & is_array(F.col("v"), "$.entries")
     )
     doc = ok.select(F.from_json("body", LADDER).alias("d"))
     return doc.select(F.col("d.tier").alias("tier"), F.explode("d.entries").alias("e")).select(
@@ -65,9 +64,7 @@ def resolve_player_ids(api: DataFrame, names: DataFrame) -> DataFrame:
     wanted = names.select(F.col("summonerName").alias("request_key")).where(F.col("request_key").isNotNull())
     summoner = _parsed(api.where(F.col("stage") == "summoner").join(wanted, "request_key", "left_semi"))
     ok = summoner.where(
-        (F.col("kind") == "OBJECT")
-        & ~has_top_level(F.col("v"), "status")
-        & json_string(F.col("v"), "$.puuid").isNotNull()
+        F.col("is_obj") & ~has_top_level(F.col("v"), "status") & json_string(F.col("v"), "$.puuid").isNotNull()
     ).withColumn("puuid", json_string(F.col("v"), "$.puuid"))
     first = _first_success(ok, "request_key", F.col("puuid"))
     return first.select(F.col("request_key").alias("summonerName"), F.col("first").alias("puuid"))
@@ -84,7 +81,7 @@ def expand_match_ids(api: DataFrame, players: DataFrame, max_attempt: int = 2) -
             wanted, "request_key", "left_semi"
         )
     )
-    ok = hist.where(F.col("kind") == "ARRAY")
+    ok = hist.where(F.col("is_arr"))
     first = _first_success(ok, "request_key", F.col("body"))
     return first.select(
         F.col("request_key").alias("puuid"),
@@ -99,9 +96,7 @@ def accepted_envelopes(matches: DataFrame) -> DataFrame:
     """
     parsed = _parsed(matches)
     ok = parsed.where(
-        (F.col("kind") == "OBJECT")
-        & ~has_top_level(F.col("v"), "status")
-        & (json_kind(F.try_variant_get(F.col("v"), "$.info", "variant")) == "OBJECT")
+        F.col("is_obj") & ~has_top_level(F.col("v"), "status") & is_object(F.col("v"), "$.info")
     ).withColumn("game_id", json_int(F.col("v"), "$.info.gameId"))
     first = _first_success(ok, "request_key", F.struct("attempt", "fetched_at", "body", "game_id"))
     return first.select(
@@ -248,8 +243,45 @@ class CrawlWorkspace:
     def envelopes(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/match_data")
 
+    def stage_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage's output once as a table of the crawl and read it back for later stages."""
+        path = f"{self.root}/stages/{name}-{self._stamp()}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def append_corpus(self, lines: DataFrame) -> str:
         """Append JSON Lines (column ``line``) to the crawl's corpus folder."""
         path = f"{self.root}/corpus/matches-{self._stamp()}.jsonl"
         lines.select(F.col("line").alias("value")).write.text(path)
         return path
+
+
+def run_crawl(
+    ws: CrawlWorkspace,
+    api: DataFrame,
+    matches: DataFrame,
+    combined: DataFrame,
+    corpus_game_ids: DataFrame,
+) -> DataFrame:
+    """Every stage, ladder to corpus, then the status of each listed match id.
+
+    Each stage's output is written once as a table of the crawl and read back
+    by the next stage, so no stage is computed twice; key lists and ledgers
+    are appended along the way. ``combined`` is the combine ledger
+    (``key``), ``corpus_game_ids`` the game ids already on corpus lines.
+    """
+    names = ws.stage_table(collect_ladder_names(api), "names")
+    ws.append_keys(names.select("summonerName").where(F.col("summonerName").isNotNull()), "names", "names")
+    resolved = ws.stage_table(resolve_player_ids(api, names), "resolved")
+    ws.append_keys(resolved.select("summonerName"), "names", "read_names")
+    ws.append_keys(resolved.select("puuid"), "puuid", "puuid")
+    expanded = ws.stage_table(expand_match_ids(api, resolved), "expanded")
+    ws.append_keys(expanded.select("puuid").distinct(), "puuid", "read_puuid")
+    ws.append_keys(expanded.select("match_id"), "match", "match")
+    ws.store_envelopes(accepted_envelopes(matches))
+    envelopes = ws.envelopes()
+    ws.append_keys(envelopes.select("match_id"), "match", "read_match")
+    fresh = ws.stage_table(compact_matches(envelopes, combined), "compacted")
+    ws.append_corpus(fresh)
+    ws.append_keys(fresh.select(envelope_path(F.col("match_id"))), "data_combiner", "read_file")
+    return corpus_status(expanded, envelopes.select("match_id"), matches, corpus_game_ids)

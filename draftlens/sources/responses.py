@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.json import has_top_level, json_int, json_kind, parse_json_text
+from draftlens.functions.json import has_top_level, is_object, json_int, parse_json_text
 
 RESPONSE_COLUMNS = ["stage", "request_key", "attempt", "fetched_at", "body"]
 
@@ -30,11 +30,11 @@ def all_responses(api: DataFrame, matches: DataFrame) -> DataFrame:
 def classify(responses: DataFrame) -> DataFrame:
     """Adds ``v`` (the parsed body), ``ok`` and ``status_code`` (failures only)."""
     parsed = responses.withColumn("v", parse_json_text(F.col("body")))
-    kind = json_kind(F.col("v"))
+    obj = is_object(F.col("v"))
     failed = (
         F.col("v").isNull()
-        | ((kind == "OBJECT") & has_top_level(F.col("v"), "status"))
-        | ((F.col("stage") == "match_ids") & (kind == "OBJECT"))
+        | (obj & has_top_level(F.col("v"), "status"))
+        | ((F.col("stage") == "match_ids") & obj)
     )
     return parsed.withColumn("ok", ~failed).withColumn(
         "status_code", F.when(failed, json_int(F.col("v"), "$.status.status_code", "int"))
