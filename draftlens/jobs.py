@@ -261,6 +261,11 @@ def champion_pair_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return winrates.champion_pair_win_rates(_distinct(spark, data_dir))
 
 
+def champion_item_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate of each champion when holding each item."""
+    return winrates.champion_item_win_rates(_distinct(spark, data_dir))
+
+
 def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head results per position."""
     return winrates.champion_matchups(_distinct(spark, data_dir))
@@ -513,11 +518,11 @@ def warehouse_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_matches_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid corpus lines written as JSON Lines and read back, checked line for line."""
+    """Valid corpus lines written as JSON Lines, read back and proven equal to the source rows."""
     path = workspace.run_dir(spark, "jsonl_export")
     source = corpus.accepted_lines(_lines(spark, data_dir)).select("file_name", "line_no", "line")
     text_io.write_json_lines(source, path)
-    return text_io.verified_round_trip(source, text_io.read_json_lines(spark, path))
+    return text_io.check_round_trip(source, text_io.read_json_lines(spark, path))
 
 
 def bootstrap_sample(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:

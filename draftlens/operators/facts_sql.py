@@ -131,3 +131,16 @@ FROM dparts p JOIN days d ON p.game_id = d.game_id
 WHERE d.day IS NOT NULL AND p.championId IS NOT NULL
 GROUP BY d.day, p.championId
 """
+
+CHAMPION_ITEM_WIN_RATES_SQL = f"""
+WITH {DISTINCT_CTES},
+held AS (
+  SELECT DISTINCT rowid_, championId, win, itemId FROM (
+    SELECT championId, win, row_number() OVER () AS rowid_,
+           [item0, item1, item2, item3, item4, item5, item6] AS items FROM dparts WHERE championId IS NOT NULL) x,
+    unnest(items) AS u(itemId)
+  WHERE itemId IS NOT NULL AND itemId <> 0)
+SELECT championId, itemId, count(*) AS holders, count(*) FILTER (WHERE win) AS wins,
+       CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate
+FROM held GROUP BY championId, itemId
+"""

@@ -61,7 +61,7 @@ def resolve_player_ids(api: DataFrame, names: DataFrame) -> DataFrame:
 
     Names with only errors, or never requested, give no row and stay pending.
     """
-    wanted = names.select(F.col("summonerName").alias("request_key")).where(F.col("request_key").isNotNull())
+    wanted = names.select(F.col("summonerName").alias("request_key")).where(F.col("request_key").isNotNull()).distinct()
     summoner = _parsed(api.where(F.col("stage") == "summoner").join(wanted, "request_key", "left_semi"))
     ok = summoner.where(
         F.col("is_obj") & ~has_top_level(F.col("v"), "status") & json_string(F.col("v"), "$.puuid").isNotNull()
@@ -75,7 +75,7 @@ def expand_match_ids(api: DataFrame, players: DataFrame, max_attempt: int = 2) -
 
     Only attempts 1..``max_attempt`` count; a body succeeds when it is a JSON array.
     """
-    wanted = players.select(F.col("puuid").alias("request_key")).where(F.col("request_key").isNotNull())
+    wanted = players.select(F.col("puuid").alias("request_key")).where(F.col("request_key").isNotNull()).distinct()
     hist = _parsed(
         api.where((F.col("stage") == "match_ids") & F.col("attempt").between(1, max_attempt)).join(
             wanted, "request_key", "left_semi"

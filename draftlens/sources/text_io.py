@@ -54,17 +54,28 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def verified_round_trip(source: DataFrame, read_back: DataFrame) -> DataFrame:
-    """The source rows ``file_name, line_no, line`` whose lines came back the same number of times.
+class RoundTripMismatch(RuntimeError):
+    """Raised when files read back differ from the rows written."""
 
-    Lines are compared by a SHA-256 digest, so the check shuffles 32 bytes per
-    line instead of the text. Counts per ``(file_name, digest)`` are grouped
-    on both sides (partial per task), so identical lines repeated many times
-    in one file never gather in one task.
+
+def check_round_trip(source: DataFrame, read_back: DataFrame) -> DataFrame:
+    """``source`` (``file_name, line_no, line``) once the lines read back are proven equal to it.
+
+    Lines are compared by SHA-256 digest and counted per ``(file_name,
+    digest)`` on both sides, so the check shuffles 32 bytes per line instead
+    of the text, and identical lines repeated many times in one file are
+    counted per task before the shuffle. Any difference raises
+    :class:`RoundTripMismatch`; only the number of differing keys reaches the
+    driver.
     """
     key = ["file_name", "digest"]
-    src = source.withColumn("digest", F.sha2(F.col("line"), 256))
-    written = src.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    back = read_back.withColumn("digest", F.sha2(F.col("line"), 256)).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    same = written.join(back, key + ["n"], "inner").select(*key)
-    return src.join(same, key, "left_semi").select("file_name", "line_no", "line")
+    written = source.groupBy("file_name", F.sha2(F.col("line"), 256).alias("digest")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    back = read_back.groupBy("file_name", F.sha2(F.col("line"), 256).alias("digest")).agg(
+        F.count(F.lit(1)).alias("m")
+    )
+    differing = written.join(back, key, "full").where(~F.col("n").eqNullSafe(F.col("m"))).count()
+    if differing:
+        raise RoundTripMismatch(f"{differing} (file, line) groups differ after the round trip")
+    return source.select("file_name", "line_no", "line")
