@@ -4,12 +4,9 @@ A match can sit on several corpus lines (several files, or repeated rows).
 The distinct match of a ``gameId`` is its line with the smallest
 ``(file_name, line_no)``, file names in byte order.
 
-Plan: the deduplicated lines are already hash-partitioned on
-``(file_name, line_no)``. A grouped minimum over ``gameId`` (partial on the map
-side, so a match copied many times is reduced before the shuffle) picks the
-winning line key of each game, and the winners are joined back on
-``(file_name, line_no)``. That join reuses the corpus partitioning: only the
-small winners table moves, the parsed corpus is not shuffled a second time.
+Plan: lines are parsed once and deduplicated on ``(file_name, line_no)``;
+a grouped ``min_by`` over ``gameId`` then keeps each game's first line. No
+self-join: joining the winners back would read and parse the corpus twice.
 """
 
 from __future__ import annotations
@@ -43,16 +40,17 @@ ANALYTIC_MATCH = match_schema(
 def distinct_matches(lines: DataFrame, schema: T.StructType = ANALYTIC_MATCH) -> DataFrame:
     """One row per ``gameId`` outside the sample file: ``game_id, file_name, line_no, m, copies``.
 
-    ``copies`` counts the accepted lines carrying the game.
+    ``copies`` counts the accepted lines carrying the game. After the line
+    dedup, one grouped ``min_by`` per game keeps the line with the smallest
+    key; it aggregates partially per task, so a game copied many times is
+    reduced before the shuffle, and the corpus is scanned and parsed once.
     """
     m = corpus.matches(lines, schema)
-    first = m.groupBy(F.col("m.gameId").alias("game_id")).agg(
-        F.min(F.struct("file_name", "line_no")).alias("w"), F.count(F.lit(1)).alias("copies")
+    per_game = m.groupBy(F.col("m.gameId").alias("game_id")).agg(
+        F.min_by(F.struct("file_name", "line_no", "m"), F.struct("file_name", "line_no")).alias("w"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    winners = first.select(
-        "game_id", F.col("w.file_name").alias("file_name"), F.col("w.line_no").alias("line_no"), "copies"
-    )
-    return m.join(winners, corpus.LINE_KEY).select("game_id", "file_name", "line_no", "m", "copies")
+    return per_game.select("game_id", "w.file_name", "w.line_no", "w.m", "copies")
 
 
 def patch_of(version) -> F.Column:

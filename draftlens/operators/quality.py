@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.flatten import flatten_bans, flatten_participants, item_slot_rows
+from draftlens.operators.counters import counter_rows
+from draftlens.operators.flatten import item_slot_rows
 from draftlens.schemas import match_schema
 from draftlens.sources import corpus
 
@@ -29,10 +30,11 @@ def late_arrivals(lines: DataFrame, days: int = 30) -> DataFrame:
     """Lines of dated export files that arrived more than ``days`` after the game was played.
 
     ``file_date`` comes from the ``matches/YYYY-MM-DD/`` folder of the file name;
-    ``game_date`` is the UTC date of ``gameCreation``. Only dated files are
-    read: the name filter reaches the Parquet scan.
+    ``game_date`` is the UTC date of ``gameCreation``. The prefix test on the
+    file name reaches the Parquet scan as a pushed filter; the date pattern is
+    checked on what remains.
     """
-    dated = lines.where(F.col("file_name").rlike(_DATED_FILE))
+    dated = lines.where(F.col("file_name").startswith("matches/") & F.col("file_name").rlike(_DATED_FILE))
     m = corpus.matches(dated, match_schema(top=["gameCreation"]), include_sample=True)
     rows = m.select(
         "file_name",
@@ -48,26 +50,22 @@ def uncatalogued_champions(matches: DataFrame, catalog_ids: DataFrame) -> DataFr
     """Champion ids picked or really banned that the catalog does not know.
 
     ``names`` is the sorted set of non-NULL names carried by the id's picks
-    (empty if none), ``picks`` and ``bans`` its participant and ban rows.
+    (empty if none), ``picks`` and ``bans`` its participant and ban rows. The
+    pick and ban counter rows come from one pass over the corpus and are
+    folded per id in one more aggregate over those few rows.
     """
-    picks = (
-        flatten_participants(matches)
-        .where(F.col("championId").isNotNull())
-        .groupBy(F.col("championId").alias("id"))
-        .agg(F.collect_set("championName").alias("names"), F.count(F.lit(1)).alias("picks"))
+    rows = counter_rows(matches, items=False).where(F.col("id").isNotNull())
+    per_id = rows.groupBy("id").agg(
+        F.collect_set(F.when(F.col("kind") == "pick", F.col("name"))).alias("names"),
+        F.sum(F.when(F.col("kind") == "pick", F.col("rows")).otherwise(F.lit(0))).alias("picks"),
+        F.sum(F.when(F.col("kind") == "ban", F.col("rows")).otherwise(F.lit(0))).alias("bans"),
     )
-    bans = (
-        flatten_bans(matches)
-        .where(F.col("championId") > 0)
-        .groupBy(F.col("championId").alias("id"))
-        .agg(F.count(F.lit(1)).alias("bans"))
-    )
-    seen = picks.join(bans, "id", "full").join(catalog_ids.select("id"), "id", "left_anti")
-    return seen.select(
+    unknown = per_id.join(catalog_ids.select("id"), "id", "left_anti")
+    return unknown.select(
         "id",
-        F.array_sort(F.coalesce(F.col("names"), F.array().cast("array<string>"))).alias("names"),
-        F.coalesce(F.col("picks"), F.lit(0)).cast("bigint").alias("picks"),
-        F.coalesce(F.col("bans"), F.lit(0)).cast("bigint").alias("bans"),
+        F.array_sort("names").alias("names"),
+        F.col("picks").cast("bigint").alias("picks"),
+        F.col("bans").cast("bigint").alias("bans"),
     )
 
 
@@ -80,37 +78,32 @@ def unknown_items(matches: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     )
 
 
-def file_match_counts(lines: DataFrame) -> DataFrame:
-    """``file_name, count``: distinct lines of each file that are match objects."""
-    m = corpus.matches(lines, match_schema(), include_sample=True)
-    return m.groupBy("file_name").agg(F.count(F.lit(1)).alias("count"))
-
-
 def ledger_audit(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """Per ledger file name: repeats, the recorded count, today's count and whether the file is missing.
 
     ``recorded`` is the count of the latest ledger row (greatest count on
     ties); ``current`` applies the ingest count rule to the file as it is now.
-    Only the ledger's files are read from the corpus (a semi join on names).
+    Only the ledger's files are read from the corpus (a semi join on names),
+    and one aggregate gives both today's count and whether any line exists.
     """
     per_file = ledger.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("times"),
         F.max_by("count", F.struct("ingested_at", "count")).alias("recorded"),
     )
-    names = per_file.select("file_name")
-    present = lines.join(names, "file_name", "left_semi")
-    counts = file_match_counts(present)
-    exists = present.select("file_name").distinct().withColumn("_present", F.lit(True))
-    return (
-        per_file.join(counts, "file_name", "left")
-        .join(exists, "file_name", "left")
-        .select(
-            "file_name",
-            "times",
-            F.col("recorded").cast("int").alias("recorded"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("current"),
-            F.col("_present").isNull().alias("missing"),
-        )
+    present = lines.join(per_file.select("file_name"), "file_name", "left_semi")
+    parsed = corpus.parse_lines(present, match_schema(), include_sample=True)
+    counts = (
+        parsed.select("file_name", "line_no", "ok")
+        .dropDuplicates(corpus.LINE_KEY)
+        .groupBy("file_name")
+        .agg(F.count_if("ok").alias("count"))
+    )
+    return per_file.join(counts, "file_name", "left").select(
+        "file_name",
+        "times",
+        F.col("recorded").cast("int").alias("recorded"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("current"),
+        F.col("count").isNull().alias("missing"),
     )
 
 

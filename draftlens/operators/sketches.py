@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens import workspace
 from draftlens.operators.facts import match_participants
 
 # Relative standard deviation of the distinct-count sketch: 1%, so a 5% bound
@@ -48,9 +49,10 @@ def approx_top_items(slots: DataFrame, share: float = 0.01) -> DataFrame:
     Item ids form a small domain, so a hash aggregate reduces each task's
     slots to one counter per item before the shuffle; the counts are then
     exact, which is within any error bound, at the cost of one counter per
-    distinct item. The total is a scalar subquery over the same aggregated rows.
+    distinct item. The per-item counts are written once to the shared folder;
+    the total is a scalar subquery over them, so the slots are counted once.
     """
     held = slots.where(F.col("itemId").isNotNull() & (F.col("itemId") != 0))
-    counts = held.groupBy("itemId").agg(F.count(F.lit(1)).alias("slots_est"))
+    counts = workspace.materialize(held.groupBy("itemId").agg(F.count(F.lit(1)).alias("slots_est")), "item_slots")
     total = counts.agg(F.sum("slots_est")).scalar()
     return counts.where(F.col("slots_est") >= total * F.lit(share))
