@@ -2,6 +2,9 @@
 
 Both train on distributed data with Spark ML estimators; only bounded
 metadata (the token vocabulary, the id indexes) is gathered on the driver.
+The training rows are written once to the shared folder first: the
+estimators pass over their input many times, and each pass then reads the
+stored rows instead of recomputing them from the corpus.
 Train and test rows are split by a hash of the match or pair key, so the
 split is stable across runs and partitionings, and every row is kept in the
 output with the split it belongs to.
@@ -17,6 +20,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens import workspace
+
 TEST_SHARE = 20  # percent of matches held out for evaluation
 
 
@@ -56,7 +61,7 @@ def draft_win_model(distinct: DataFrame, reg: float = 0.01) -> DataFrame:
     model is fitted on the ``train`` rows only, so accuracy on ``test`` rows
     is an honest estimate.
     """
-    rows = draft_rows(distinct)
+    rows = workspace.materialize(draft_rows(distinct), "draft_rows")
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
@@ -82,10 +87,11 @@ def item_recommender_model(slots: DataFrame, names: DataFrame, top: int = 5, ran
     and NULL ids are left out. Returns ``championId, rank, itemId, name, score``.
     """
     catalogued = names.select(F.col("id").alias("itemId"), "name")
-    data = (
+    data = workspace.materialize(
         slots.where(F.col("championId").isNotNull() & F.col("itemId").isNotNull() & (F.col("itemId") != 0))
         .join(catalogued.select("itemId"), "itemId", "left_semi")
-        .select(F.col("championId").cast("string").alias("champion"), F.col("itemId").cast("string").alias("item"), "pick")
+        .select(F.col("championId").cast("string").alias("champion"), F.col("itemId").cast("string").alias("item"), "pick"),
+        "recommender_input",
     )
     champs = StringIndexer(inputCol="champion", outputCol="c").fit(data)
     items = StringIndexer(inputCol="item", outputCol="i").fit(data)
