@@ -26,7 +26,7 @@ from draftlens.operators import (
     suggest,
     winrates,
 )
-from draftlens.schemas import COUNTER_MATCH, match_schema
+from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, match_schema
 from draftlens.plans import crawl, warehouse
 from draftlens.sources import catalogs, corpus, keys, responses, text_io
 from draftlens.streaming import streams
@@ -63,8 +63,17 @@ def _item_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid match lines of every file, sample included, with scan fields."""
-    return corpus.scan_matches(_lines(spark, data_dir))
+    """Valid match lines of every file, sample included, with scan fields; the rest is quarantined.
+
+    Lines are parsed and deduplicated once and stored with the text of the
+    rejected ones; the quarantine (``file_name, line_no, reason, line``) and
+    the returned scan are both read from that stored table.
+    """
+    parsed = corpus.parse_lines(_lines(spark, data_dir), corpus.SCAN_SCHEMA, include_sample=True)
+    one = parsed.dropDuplicates(corpus.LINE_KEY)
+    stored = workspace.materialize(corpus.scan_fields(one, "ok", "rejected"), "scan")
+    corpus.rejected_rows(stored, F.col("game_id")).write.parquet(workspace.run_dir(spark, "quarantine"))
+    return stored.where("ok").drop("ok", "rejected")
 
 
 def match_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,13 +227,17 @@ def champion_lookup(
 
 
 def champion_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of id and up to two classes from every champion catalog."""
-    return catalogs.champion_catalog_entries(read_table(spark, data_dir, CHAMPION_CATALOG))
+    """Rows of id and up to two classes from every champion catalog; non-integer keys quarantined."""
+    catalog = read_table(spark, data_dir, CHAMPION_CATALOG)
+    catalogs.champion_catalog_rejects(catalog).write.parquet(workspace.run_dir(spark, "quarantine"))
+    return catalogs.champion_catalog_entries(catalog)
 
 
 def item_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of item id and name from every item catalog."""
-    return catalogs.item_catalog_entries(read_table(spark, data_dir, ITEM_CATALOG))
+    """Rows of item id and name from every item catalog; non-integer keys quarantined."""
+    catalog = read_table(spark, data_dir, ITEM_CATALOG)
+    catalogs.item_catalog_rejects(catalog).write.parquet(workspace.run_dir(spark, "quarantine"))
+    return catalogs.item_catalog_entries(catalog)
 
 
 def catalog_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,9 +524,11 @@ def merge_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion counters exported as 0x01-delimited text; returns the lines written."""
+    """Champion counters exported as 0x01-delimited text, read back and checked; returns the lines written."""
     path = workspace.run_dir(spark, "text_export")
-    text_io.write_delimited(champion_stats(spark, data_dir), path)
+    source = workspace.materialize(champion_stats(spark, data_dir), "champions")
+    text_io.write_delimited(source, path)
+    text_io.check_same_rows(source, text_io.read_delimited(spark, path, CHAMPIONS))
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 

@@ -83,13 +83,17 @@ def parse_lines(lines: DataFrame, schema: T.StructType, include_sample: bool = F
     return parsed.select("file_name", "line_no", "m", ok.alias("ok"), F.when(~ok, F.col("line")).alias("rejected"))
 
 
-def rejected_rows(parsed: DataFrame) -> DataFrame:
-    """``file_name, line_no, reason, line`` of the non-match rows of :func:`parse_lines` output."""
+def rejected_rows(parsed: DataFrame, game_id: Column | None = None) -> DataFrame:
+    """``file_name, line_no, reason, line`` of the non-match rows of :func:`parse_lines` output.
+
+    ``game_id`` is where the parsed game id sits (``m.gameId`` by default).
+    """
+    gid = F.col("m.gameId") if game_id is None else game_id
     bad = parsed.where(~F.col("ok"))
     return bad.select(
         "file_name",
         "line_no",
-        reject_reason(F.col("rejected"), F.col("m.gameId")).alias("reason"),
+        reject_reason(F.col("rejected"), gid).alias("reason"),
         F.col("rejected").alias("line"),
     )
 
@@ -126,32 +130,34 @@ def accepted_lines(lines: DataFrame, include_sample: bool = False) -> DataFrame:
     )
 
 
-def scan_matches(lines: DataFrame, include_sample: bool = True) -> DataFrame:
-    """Valid match lines with the scan schema's fields, each line once.
+def scan_fields(distinct: DataFrame, *extra: str) -> DataFrame:
+    """Scan columns of distinct match lines ``file_name, line_no, m`` read with :data:`SCAN_SCHEMA`.
 
     Columns: ``file_name, line_no, game_id, game_creation, queue_id,
-    participants, teams`` (array lengths; NULL for a NULL or absent array).
+    participants, teams`` (array lengths; NULL for a NULL or absent array),
+    then the ``extra`` columns of ``distinct``.
     """
-    m = matches(lines, SCAN_SCHEMA, include_sample)
-    return m.select(
+    def length(c: str) -> Column:
+        n = F.size(F.col(f"m.{c}"))
+        return F.when(n >= 0, n).cast("int").alias(c)
+
+    return distinct.select(
         "file_name",
         "line_no",
         F.col("m.gameId").alias("game_id"),
         F.timestamp_millis(F.col("m.gameCreation")).alias("game_creation"),
         F.col("m.queueId").cast("int").alias("queue_id"),
-        F.size("m.participants").cast("int").alias("participants"),
-        F.size("m.teams").cast("int").alias("teams"),
-    ).select(
-        "file_name",
-        "line_no",
-        "game_id",
-        "game_creation",
-        "queue_id",
-        F.when(F.col("participants") >= 0, F.col("participants")).alias("participants"),
-        F.when(F.col("teams") >= 0, F.col("teams")).alias("teams"),
+        length("participants"),
+        length("teams"),
+        *extra,
     )
 
 
+def scan_matches(lines: DataFrame, include_sample: bool = True) -> DataFrame:
+    """Valid match lines with the scan schema's fields, each line once (see :func:`scan_fields`)."""
+    return scan_fields(matches(lines, SCAN_SCHEMA, include_sample))
+
+
 def quarantine(lines: DataFrame, include_sample: bool = True) -> DataFrame:
     """Rejected lines, each once: ``file_name, line_no, reason, line``."""
     parsed = _without_sample(lines, include_sample).select(

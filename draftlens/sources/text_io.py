@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FIELD_SEP = "\x01"
+
+
+class RoundTripMismatch(RuntimeError):
+    """Raised when files read back differ from the rows written."""
+
 NULL_TEXT = "\\N"
 
 
@@ -36,6 +41,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.text(path).select(*cols)
 
 
+def check_same_rows(source: DataFrame, read_back: DataFrame) -> None:
+    """Raise :class:`RoundTripMismatch` unless both hold the same rows, repeats and NULLs included."""
+    missing = source.exceptAll(read_back).count()
+    extra = read_back.exceptAll(source).count()
+    if missing or extra:
+        raise RoundTripMismatch(f"{missing} rows missing and {extra} rows extra after the round trip")
+
+
 def write_json_lines(lines: DataFrame, path: str) -> None:
     """Write each ``line`` (a whole JSON value) as one line, in folders per source file.
 
@@ -54,10 +67,6 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-class RoundTripMismatch(RuntimeError):
-    """Raised when files read back differ from the rows written."""
-
-
 def check_round_trip(source: DataFrame, read_back: DataFrame) -> DataFrame:
     """``source`` (``file_name, line_no, line``) once the lines read back are proven equal to it.
 

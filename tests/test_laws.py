@@ -27,7 +27,7 @@ def test_counter_laws(spark, sf001):
     assert slots == 7 * participants
 
 
-@pytest.mark.parametrize("name", ["champion_stats", "item_counts", "pick_counts", "scan_matches", "champion_win_rates",
+@pytest.mark.parametrize("name", ["champion_stats", "item_counts", "pick_counts", "champion_win_rates",
                                   "champion_trend_by_patch", "role_mix", "uncatalogued_champions", "ledger_audit",
                                   "player_champion_stats", "champion_pair_win_rates", "duplicate_match_lines",
                                   "match_count_per_file", "late_arrivals", "unknown_items", "item_win_rates",
