@@ -8,6 +8,10 @@ import io
 import pytest
 
 from draftlens import jobs
+from draftlens.operators import counters
+from draftlens.schemas import COUNTER_MATCH
+from draftlens.sources import corpus
+from draftlens.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -57,3 +61,11 @@ def test_draw_is_stable_under_repartitioning(spark, sf001):
     assert before == after
     other = sorted(tuple(r) for r in jobs.suggested_champions(spark, sf001, seed="7").collect())
     assert len(other) == len(before) == 4
+
+
+
+def test_window_form_equals_full_join(spark, odd):
+    rows = counters.counter_rows(corpus.matches(read_table(spark, odd, "match_lines"), COUNTER_MATCH), items=False)
+    by_window = counters.counters_from_rows(rows)
+    by_join = counters.champion_counters(counters.picks_from_rows(rows), counters.bans_from_rows(rows))
+    assert sorted(map(tuple, by_window.collect()), key=repr) == sorted(map(tuple, by_join.collect()), key=repr)
