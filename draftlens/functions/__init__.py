@@ -12,7 +12,7 @@ from draftlens.functions.json import (
     looks_like_object,
     parse_json_text,
 )
-from draftlens.functions.keys import draw_key, trim_trailing_space
+from draftlens.functions.keys import draw_key, trim_trailing_space, utc_date_of_millis
 from draftlens.functions.ratios import percent_ratio, rate
 
 __all__ = [
@@ -28,6 +28,7 @@ __all__ = [
     "parse_json_text",
     "draw_key",
     "trim_trailing_space",
+    "utc_date_of_millis",
     "percent_ratio",
     "rate",
 ]

@@ -21,3 +21,11 @@ def draw_key(seed: str, key: Column) -> Column:
     the key, never on partitioning, so reruns and other engines agree.
     """
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+
+
+_DAY_MS = 86_400_000
+
+
+def utc_date_of_millis(ms: Column) -> Column:
+    """The UTC calendar date of an epoch-milliseconds value, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(_DAY_MS)).cast("int"))

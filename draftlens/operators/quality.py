@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.functions.keys import utc_date_of_millis
 from draftlens.operators.counters import counter_rows
 from draftlens.operators.flatten import item_slot_rows
 from draftlens.schemas import match_schema
@@ -40,7 +41,7 @@ def late_arrivals(lines: DataFrame, days: int = 30) -> DataFrame:
         "file_name",
         "line_no",
         F.col("m.gameId").alias("game_id"),
-        F.to_date(F.timestamp_millis(F.col("m.gameCreation"))).alias("game_date"),
+        utc_date_of_millis(F.col("m.gameCreation")).alias("game_date"),
         F.to_date(F.regexp_extract("file_name", _DATED_FILE, 1)).alias("file_date"),
     ).withColumn("days_late", F.datediff("file_date", "game_date").cast("int"))
     return rows.where(F.col("days_late") > days)
