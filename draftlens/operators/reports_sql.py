@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from draftlens.operators.counters_sql import CHAMPIONS_CTES
-from draftlens.sources.corpus_sql import ITEM_FIELDS, ITEM_NAMES_CTE, SLOTS_CTE
+from draftlens.sources.corpus_sql import ITEM_FIELDS, ITEM_NAMES_CTE, json_int
 
 _ITEMS = f"""
 {ITEM_NAMES_CTE},
@@ -14,8 +14,6 @@ items AS (SELECT championId, itemId, count(*) AS pick FROM slots2 GROUP BY champ
 
 
 def _item_parts() -> str:
-    from draftlens.sources.corpus_sql import json_int
-
     cols = ",\n         ".join(
         [f"{json_int('u.p', '$.championId')} AS championId"]
         + [f"{json_int('u.p', '$.' + name)} AS {name}" for name in ITEM_FIELDS]

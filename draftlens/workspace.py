@@ -17,7 +17,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 _SUBFOLDER = "draftlens"
@@ -42,10 +43,8 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{_SUBFOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None):
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame | None:
     """The data at ``path``, or None when nothing was written there yet."""
-    from pyspark.errors import AnalysisException
-
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -57,7 +56,7 @@ def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet", schema
         return None
 
 
-def materialize(df, purpose: str):
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table under a new run folder and return the table read back.
 
     This cuts lineage like ``checkpoint()``, but computes ``df`` once: a
