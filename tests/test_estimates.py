@@ -84,3 +84,16 @@ def test_communities_match_union_find(spark, sf001):
             expected[p] = (low, len(ms))
     got = {r.puuid: (r.community, r.size) for r in jobs.player_communities(spark, sf001).collect()}
     assert got == expected
+
+
+def test_communities_on_a_long_chain(spark):
+    from draftlens.operators import graph
+
+    # made-up players: match k links player k and player k + 1, plus a separate pair
+    rows = [(k, f"p{k:03d}") for k in range(80)] + [(k, f"p{k + 1:03d}") for k in range(80)]
+    rows += [(1000, "q1"), (1000, "q2"), (1001, None)]
+    participants = spark.createDataFrame(rows, "game_id long, puuid string")
+    got = {r.puuid: (r.community, r.size) for r in graph.player_communities(participants).collect()}
+    expected = {f"p{k:03d}": ("p000", 81) for k in range(81)}
+    expected.update({"q1": ("q1", 2), "q2": ("q1", 2)})
+    assert got == expected
