@@ -116,12 +116,15 @@ class Warehouse:
         """Overwrite the delta partitions of every batch present in ``matches``.
 
         A batch is a corpus file unless ``batch`` names another key, such as a
-        stream's micro-batch id. One write covers all counters of all batches.
+        stream's micro-batch id. One write covers all counters of all batches;
+        the counter rows (a few per champion and item) are clustered by batch
+        first, so each batch partition is written as one file.
         """
         key = batch_id(F.col("file_name")) if batch is None else batch
         (
             file_deltas(matches)
             .withColumn("batch_id", key)
+            .repartition("batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -133,6 +136,7 @@ class Warehouse:
         key = batch_id(F.col("file_name")) if batch is None else batch
         (
             rejected.withColumn("batch_id", key)
+            .repartition("batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
