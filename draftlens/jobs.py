@@ -26,10 +26,9 @@ from draftlens.operators import (
     suggest,
     winrates,
 )
-from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, match_schema
 from draftlens.plans import crawl, warehouse
+from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, match_schema
 from draftlens.sources import catalogs, corpus, keys, responses, text_io
-from draftlens.streaming import streams
 from draftlens.sources.tables import (
     API_RESPONSES,
     CHAMPION_CATALOG,
@@ -40,6 +39,7 @@ from draftlens.sources.tables import (
     MATCH_RESPONSES,
     read_table,
 )
+from draftlens.streaming import streams
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,7 +414,7 @@ def collect_ladder_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on the fetched ladders, written as a new key list."""
     api, _ = _crawl_inputs(spark, data_dir)
     ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
-    names = crawl.collect_ladder_names(api)
+    names = ws.stage_table(crawl.collect_ladder_names(api), "names")
     ws.append_keys(names.select("summonerName").where(F.col("summonerName").isNotNull()), "names", "names")
     return names
 
@@ -423,7 +423,7 @@ def resolve_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player ids of ladder names; resolved names join the name ledger, puuids a new key list."""
     api, _ = _crawl_inputs(spark, data_dir)
     ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
-    resolved = crawl.resolve_player_ids(api, crawl.collect_ladder_names(api))
+    resolved = ws.stage_table(crawl.resolve_player_ids(api, crawl.collect_ladder_names(api)), "resolved")
     ws.append_keys(resolved.select("summonerName"), "names", "read_names")
     ws.append_keys(resolved.select("puuid"), "puuid", "puuid")
     return resolved
@@ -434,7 +434,7 @@ def expand_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     api, _ = _crawl_inputs(spark, data_dir)
     ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
     players = crawl.resolve_player_ids(api, crawl.collect_ladder_names(api))
-    expanded = crawl.expand_match_ids(api, players)
+    expanded = ws.stage_table(crawl.expand_match_ids(api, players), "expanded")
     ws.append_keys(expanded.select("puuid").distinct(), "puuid", "read_puuid")
     ws.append_keys(expanded.select("match_id"), "match", "match")
     return expanded
@@ -444,7 +444,7 @@ def accept_match_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first successful payload per match id, stored once; ids join the match ledger."""
     _, matches = _crawl_inputs(spark, data_dir)
     ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
-    accepted = crawl.accepted_envelopes(matches)
+    accepted = ws.stage_table(crawl.accepted_envelopes(matches), "accepted")
     ws.store_envelopes(accepted)
     ws.append_keys(accepted.select("match_id"), "match", "read_match")
     return accepted.select("match_id", "attempt", "fetched_at", "game_id")
@@ -455,7 +455,7 @@ def compact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     _, matches = _crawl_inputs(spark, data_dir)
     ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
     combined = keys.combined_paths(key_list_scan(spark, data_dir))
-    fresh = crawl.compact_matches(crawl.accepted_envelopes(matches), combined)
+    fresh = ws.stage_table(crawl.compact_matches(crawl.accepted_envelopes(matches), combined), "compacted")
     ws.append_corpus(fresh)
     ws.append_keys(fresh.select(crawl.envelope_path(F.col("match_id"))), "data_combiner", "read_file")
     return fresh
