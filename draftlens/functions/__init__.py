@@ -12,7 +12,7 @@ from draftlens.functions.json import (
     looks_like_object,
     parse_json_text,
 )
-from draftlens.functions.keys import draw_key, trim_trailing_space, utc_date_of_millis
+from draftlens.functions.keys import draw_key, millis_to_timestamp, trim_trailing_space, utc_date_of_millis
 from draftlens.functions.ratios import percent_ratio, rate
 
 __all__ = [
@@ -27,6 +27,7 @@ __all__ = [
     "looks_like_object",
     "parse_json_text",
     "draw_key",
+    "millis_to_timestamp",
     "trim_trailing_space",
     "utc_date_of_millis",
     "percent_ratio",

@@ -24,8 +24,20 @@ def draw_key(seed: str, key: Column) -> Column:
 
 
 _DAY_MS = 86_400_000
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC, the range Spark timestamps cover.
+_MIN_MS = -62_135_596_800_000
+_MAX_MS = 253_402_300_799_999
+
+
+def _in_range(ms: Column) -> Column:
+    return ms.between(F.lit(_MIN_MS), F.lit(_MAX_MS))
+
+
+def millis_to_timestamp(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp; NULL outside the years 1 to 9999 instead of an error."""
+    return F.when(_in_range(ms), F.timestamp_millis(ms))
 
 
 def utc_date_of_millis(ms: Column) -> Column:
     """The UTC calendar date of an epoch-milliseconds value, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(_DAY_MS)).cast("int"))
+    return F.when(_in_range(ms), F.date_from_unix_date(F.floor(ms / F.lit(_DAY_MS)).cast("int")))

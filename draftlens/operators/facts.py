@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from draftlens.functions.keys import millis_to_timestamp
 from draftlens.schemas import ITEM_SLOTS, match_schema
 from draftlens.sources import corpus
 
@@ -70,9 +71,9 @@ def match_facts(distinct: DataFrame) -> DataFrame:
         "game_id",
         "file_name",
         "line_no",
-        F.timestamp_millis(F.col("m.gameCreation")).alias("game_creation"),
-        F.col("m.gameDuration").cast("int").alias("game_duration"),
-        F.col("m.queueId").cast("int").alias("queue_id"),
+        millis_to_timestamp(F.col("m.gameCreation")).alias("game_creation"),
+        F.col("m.gameDuration").try_cast("int").alias("game_duration"),
+        F.col("m.queueId").try_cast("int").alias("queue_id"),
         patch_of(F.col("m.gameVersion")).alias("patch"),
         F.when(F.size(winners) == 1, F.get(winners, 0)["teamId"]).alias("winner_team"),
         F.when(F.col("m.participants").isNotNull(), F.size("m.participants")).cast("int").alias("participants"),

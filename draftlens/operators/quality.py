@@ -42,7 +42,7 @@ def late_arrivals(lines: DataFrame, days: int = 30) -> DataFrame:
         "line_no",
         F.col("m.gameId").alias("game_id"),
         utc_date_of_millis(F.col("m.gameCreation")).alias("game_date"),
-        F.to_date(F.regexp_extract("file_name", _DATED_FILE, 1)).alias("file_date"),
+        F.try_to_date(F.regexp_extract("file_name", _DATED_FILE, 1), "yyyy-MM-dd").alias("file_date"),
     ).withColumn("days_late", F.datediff("file_date", "game_date").cast("int"))
     return rows.where(F.col("days_late") > days)
 

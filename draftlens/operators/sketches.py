@@ -37,9 +37,9 @@ def approx_game_duration_quantiles(facts: DataFrame) -> DataFrame:
     return q.select(
         "queue_id",
         "matches",
-        F.get("q", 0).cast("int").alias("p50"),
-        F.get("q", 1).cast("int").alias("p90"),
-        F.get("q", 2).cast("int").alias("p99"),
+        F.get("q", 0).try_cast("int").alias("p50"),
+        F.get("q", 1).try_cast("int").alias("p90"),
+        F.get("q", 2).try_cast("int").alias("p99"),
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from draftlens.functions.json import is_blank, is_json, looks_like_object
+from draftlens.functions.keys import millis_to_timestamp
 from draftlens.schemas import match_schema
 
 SAMPLE_FILE = "sample.json"
@@ -145,8 +146,8 @@ def scan_fields(distinct: DataFrame, *extra: str) -> DataFrame:
         "file_name",
         "line_no",
         F.col("m.gameId").alias("game_id"),
-        F.timestamp_millis(F.col("m.gameCreation")).alias("game_creation"),
-        F.col("m.queueId").cast("int").alias("queue_id"),
+        millis_to_timestamp(F.col("m.gameCreation")).alias("game_creation"),
+        F.col("m.queueId").try_cast("int").alias("queue_id"),
         length("participants"),
         length("teams"),
         *extra,

@@ -100,3 +100,24 @@ def test_counters_match_python(spark, folder):
     assert got_bans == dict(bans)
     duo = {(r.id, r.name): r.duo for r in jobs.pick_counts(spark, folder).collect()}
     assert duo[(5, "Ash")] == 2
+
+
+def test_out_of_range_values_become_null(spark):
+    # made-up lines with numbers outside the ranges the columns hold
+    extreme = json.dumps({"gameId": 11, "gameCreation": 9_000_000_000_000_000_000, "queueId": 5_000_000_000,
+                          "gameDuration": 4_000_000_000, "participants": [P], "teams": []})
+    fine = json.dumps({"gameId": 12, "gameCreation": 1_767_225_600_000, "queueId": 420, "participants": [P]})
+    rows = [("matches/2026-13-45/export-000-000.jsonl", 1, extreme), ("matches/2026-01-05/export-000-000.jsonl", 1, fine)]
+    folder = write_folder(spark, {
+        "match_lines": (rows, LINES_DDL),
+        "champion_catalog": ([("1", T0, champion_catalog_body([("Ash", "5", ["Mage"])]))], CATALOG_DDL),
+        "item_catalog": ([("1", T0, item_catalog_body({1: "One"}))], CATALOG_DDL),
+    })
+    scanned = {r.game_id: r for r in jobs.scan_matches(spark, folder).collect()}
+    assert scanned[11].game_creation is None and scanned[11].queue_id is None
+    assert scanned[12].queue_id == 420
+    facts = {r.game_id: r for r in jobs.match_facts(spark, folder).collect()}
+    assert facts[11].game_duration is None
+    late = jobs.late_arrivals(spark, folder, days=-10).collect()
+    assert [(r.game_id, r.days_late) for r in late] == [(12, 4)]
+    assert jobs.daily_champion_picks_stream(spark, folder).count() == 1
