@@ -49,8 +49,8 @@ def champion_synergy(champions: DataFrame) -> DataFrame:
 def _item_totals(champions: DataFrame, items: DataFrame, names: DataFrame) -> DataFrame:
     """Per catalogued item: summed champion ``win`` and summed slot ``pick``.
 
-    The reference form is a full outer join of slots and champions followed by
-    an inner join with the catalog; champion rows without slots have a NULL
+    Written plainly, this is a full outer join of slots and champions followed
+    by an inner join with the catalog; champion rows without slots have a NULL
     item and fall out at the inner join, so the full join is written as a left
     join and the catalog filter is applied to the slots first (a semi join
     against a few hundred ids), before the champion join and aggregation.
