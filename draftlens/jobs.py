@@ -279,6 +279,11 @@ def champion_item_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return winrates.champion_item_win_rates(_distinct(spark, data_dir))
 
 
+def queue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, mean game length and distinct players per queue and UTC day."""
+    return winrates.queue_summary(_distinct(spark, data_dir))
+
+
 def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head results per position."""
     return winrates.champion_matchups(_distinct(spark, data_dir))

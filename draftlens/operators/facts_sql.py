@@ -144,3 +144,18 @@ SELECT championId, itemId, count(*) AS holders, count(*) FILTER (WHERE win) AS w
        CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate
 FROM held GROUP BY championId, itemId
 """
+
+QUEUE_SUMMARY_SQL = f"""
+WITH {DISTINCT_CTES},
+games AS (
+  SELECT game_id, CAST({json_int('j', '$.queueId')} AS INTEGER) AS queue_id,
+         CAST(make_timestamp_ms({json_int('j', '$.gameCreation')}) AS DATE) AS day,
+         {json_int('j', '$.gameDuration')} AS duration
+  FROM dm WHERE {json_int('j', '$.gameCreation')} IS NOT NULL),
+per_game AS (SELECT queue_id, day, count(*) AS matches, avg(duration) AS avg_duration FROM games GROUP BY 1, 2),
+per_player AS (
+  SELECT g.queue_id, g.day, count(DISTINCT p.puuid) AS players
+  FROM games g JOIN dparts p ON g.game_id = p.game_id WHERE p.puuid IS NOT NULL GROUP BY 1, 2)
+SELECT g.queue_id, g.day, g.matches, g.avg_duration, coalesce(p.players, 0) AS players
+FROM per_game g LEFT JOIN per_player p ON g.queue_id IS NOT DISTINCT FROM p.queue_id AND g.day = p.day
+"""

@@ -35,7 +35,8 @@ def test_counter_laws(spark, sf001):
                                   "champion_trend_by_patch", "role_mix", "uncatalogued_champions", "ledger_audit",
                                   "player_champion_stats", "champion_pair_win_rates", "duplicate_match_lines",
                                   "match_count_per_file", "late_arrivals", "unknown_items", "item_win_rates",
-                                  "champion_matchups", "approx_game_duration_quantiles", "bootstrap_sample"])
+                                  "champion_matchups", "approx_game_duration_quantiles", "bootstrap_sample",
+                                  "queue_summary"])
 def test_corpus_is_scanned_and_parsed_once(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     assert text.count("match_lines.parquet]") == 1

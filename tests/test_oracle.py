@@ -48,6 +48,7 @@ CASES = {
     "ledger_audit": quality_sql.LEDGER_AUDIT_SQL,
     "match_total": quality_sql.MATCH_TOTAL_SQL,
     "champion_item_win_rates": facts_sql.CHAMPION_ITEM_WIN_RATES_SQL,
+    "queue_summary": facts_sql.QUEUE_SUMMARY_SQL,
     "split_error_responses": crawl_sql.SPLIT_ERROR_RESPONSES_SQL,
     "retry_backlog": crawl_sql.RETRY_BACKLOG_SQL,
     "key_list_scan": crawl_sql.KEY_LIST_SCAN_SQL,
