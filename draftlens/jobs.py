@@ -538,9 +538,15 @@ def warehouse_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_matches_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid corpus lines written as JSON Lines, read back and proven equal to the source rows."""
+    """Valid corpus lines written as JSON Lines, read back and proven equal to the source rows.
+
+    The distinct valid lines are stored once; the export, the check and the
+    returned rows all read that table, so the corpus is parsed and
+    deduplicated a single time.
+    """
     path = workspace.run_dir(spark, "jsonl_export")
-    source = corpus.accepted_lines(_lines(spark, data_dir)).select("file_name", "line_no", "line")
+    lines = corpus.accepted_lines(_lines(spark, data_dir)).select("file_name", "line_no", "line")
+    source = workspace.materialize(lines, "jsonl_source")
     text_io.write_json_lines(source, path)
     return text_io.check_round_trip(source, text_io.read_json_lines(spark, path))
 
