@@ -90,7 +90,8 @@ class Warehouse:
 
         Fails, changing nothing, when any of the four tables exists already.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/db'")
+        location = f"{self.root}/db".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
         present = [t for t in TABLES if self.spark.catalog.tableExists(f"{self.database}.{t}")]
         if present:
             raise WarehouseExists(f"tables already exist in {self.database}: {', '.join(present)}")
