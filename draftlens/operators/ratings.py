@@ -21,7 +21,7 @@ period, so lineage stays one period long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens import workspace
@@ -49,15 +49,22 @@ def rated_participants(participants: DataFrame, period_days: int = PERIOD_DAYS)
 
 
 def period_deltas(players: DataFrame, ratings: DataFrame, k: float = K_FACTOR) -> DataFrame:
-    """``puuid, delta, games, wins`` for one period's participants given ratings at its start."""
+    """``puuid, delta, games, wins`` for one period's participants given ratings at its start.
+
+    Team and opponent ratings come from windows over each match (the team
+    window refines the match window, so one shuffle serves both): a team's
+    rating is the mean over its players, and the sum of both teams' means is
+    the sum over the match of each player's rating divided by its team size.
+    """
     rated = players.join(ratings.select("puuid", "rating"), "puuid", "left").withColumn(
         "rating", F.coalesce(F.col("rating"), F.lit(START))
     )
-    team = rated.groupBy("game_id", "teamId").agg(F.avg("rating").alias("team_rating"))
-    game = team.groupBy("game_id").agg(F.sum("team_rating").alias("both"))
+    team = Window.partitionBy("game_id", "teamId")
+    game = Window.partitionBy("game_id")
     scored = (
-        rated.join(team, ["game_id", "teamId"])
-        .join(game, "game_id")
+        rated.withColumn("team_rating", F.avg("rating").over(team))
+        .withColumn("team_size", F.count(F.lit(1)).over(team))
+        .withColumn("both", F.sum(F.col("rating") / F.col("team_size")).over(game))
         .withColumn("opponent", F.col("both") - F.col("team_rating"))
         .withColumn(
             "expected",
