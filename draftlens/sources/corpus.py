@@ -18,6 +18,7 @@ jobs that count matches leave it out.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,8 +47,12 @@ def spread(lines: DataFrame) -> DataFrame:
     """
     if lines.isStreaming:
         return lines
-    want = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(want) if lines.rdd.getNumPartitions() < want else lines
+    try:
+        want = lines.sparkSession.sparkContext.defaultParallelism
+        have = lines.rdd.getNumPartitions()
+    except PySparkException:
+        return lines  # sessions without a local SparkContext (such as Spark Connect) parse where they read
+    return lines.repartition(want) if have < want else lines
 
 
 def reject_reason(line: Column, game_id: Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
@@ -26,14 +26,19 @@ _SUBFOLDER = "draftlens"
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared work folder of this session, set up for ``checkpoint()`` as well."""
-    sc = spark.sparkContext
-    path = spark.conf.get(SETTING, None) or sc.getConf().get(SETTING, None)
+    path = spark.conf.get(SETTING, None)
+    try:
+        sc = spark.sparkContext
+    except PySparkException:
+        sc = None  # no local SparkContext (such as Spark Connect): the setting must be present
+    if not path and sc is not None:
+        path = sc.getConf().get(SETTING, None)
     if not path:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(f"set {SETTING} to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="draftlens-")
         spark.conf.set(SETTING, path)
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{path.rstrip('/')}/{_SUBFOLDER}/checkpoints")
     return path.rstrip("/")
 
