@@ -609,6 +609,11 @@ def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.player_ratings(facts.match_participants(_distinct(spark, data_dir)))
 
 
+def player_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's distinct matches with the rating after the match's rating period."""
+    return ratings.player_match_history(facts.match_participants(_distinct(spark, data_dir)))
+
+
 def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team win probabilities from picks and bans, trained on held-in matches."""
     return models.draft_win_model(_distinct(spark, data_dir))

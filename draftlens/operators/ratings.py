@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens import workspace
+from draftlens.functions.keys import millis_to_timestamp
 
 START = 1500.0
 K_FACTOR = 32.0
@@ -90,15 +91,60 @@ def apply_deltas(ratings: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def player_ratings(participants: DataFrame, period_days: int = PERIOD_DAYS, k: float = K_FACTOR) -> DataFrame:
-    """``puuid, rating, games, wins`` after replaying every period in time order."""
+def _replay(participants: DataFrame, period_days: int, k: float, root: str) -> DataFrame:
+    """Replay every period in time order; returns the final ratings and appends
+    ``period, puuid, rating`` of each period's players to ``root/history``."""
     spark = participants.sparkSession
-    root = workspace.run_dir(spark, "ratings")
     rated_participants(participants, period_days).write.partitionBy("period").parquet(f"{root}/participants")
     stored = spark.read.parquet(f"{root}/participants")
     periods = [r.period for r in stored.select("period").distinct().orderBy("period").collect()]
     ratings = spark.createDataFrame([], "puuid string, rating double, games bigint, wins bigint")
     for period in periods:
         players = stored.where(F.col("period") == F.lit(period)).drop("period")
-        ratings = workspace.materialize(apply_deltas(ratings, period_deltas(players, ratings, k)), "ratings")
+        deltas = workspace.materialize(period_deltas(players, ratings, k), "rating-deltas")
+        ratings = workspace.materialize(apply_deltas(ratings, deltas), "ratings")
+        ratings.join(deltas.select("puuid"), "puuid", "left_semi").select(
+            F.lit(period).cast("bigint").alias("period"), "puuid", "rating"
+        ).write.mode("append").parquet(f"{root}/history")
     return ratings
+
+
+def player_ratings(participants: DataFrame, period_days: int = PERIOD_DAYS, k: float = K_FACTOR) -> DataFrame:
+    """``puuid, rating, games, wins`` after replaying every period in time order."""
+    root = workspace.run_dir(participants.sparkSession, "ratings")
+    return _replay(participants, period_days, k, root)
+
+
+def player_match_history(participants: DataFrame, period_days: int = PERIOD_DAYS, k: float = K_FACTOR) -> DataFrame:
+    """Each player's distinct matches with the rating at the end of the match's rating period.
+
+    Columns ``puuid, game_id, game_creation, championId, position, win,
+    period_start, rating_after``; ``rating_after`` is the player's rating at
+    the end of the match's period, NULL when none of the player's matches in
+    that period was rated (no result, not two teams). Rows carry the time of
+    play for ordering; no per-player window is used, so a very active
+    player's matches never gather in one task.
+    """
+    spark = participants.sparkSession
+    root = workspace.run_dir(spark, "rating-history")
+    _replay(participants, period_days, k, root)
+    history = spark.read.parquet(f"{root}/history")
+    games = participants.where(F.col("puuid").isNotNull() & F.col("game_creation_ms").isNotNull()).select(
+        "puuid",
+        "game_id",
+        millis_to_timestamp(F.col("game_creation_ms")).alias("game_creation"),
+        "championId",
+        F.col("teamPosition").alias("position"),
+        "win",
+        F.floor(F.col("game_creation_ms") / F.lit(period_days * _DAY_MS)).cast("bigint").alias("period"),
+    )
+    return games.join(history, ["puuid", "period"], "left").select(
+        "puuid",
+        "game_id",
+        "game_creation",
+        "championId",
+        "position",
+        "win",
+        F.date_from_unix_date((F.col("period") * F.lit(period_days)).cast("int")).alias("period_start"),
+        F.col("rating").alias("rating_after"),
+    )

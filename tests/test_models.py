@@ -5,6 +5,7 @@ The matches built here are made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import random
 from collections import defaultdict
@@ -18,7 +19,7 @@ from tests.builders import CATALOG_DDL, LINES_DDL, T0, champion_catalog_body, it
 from tests.compare import duck
 
 
-def replay(rows):
+def replay(rows, history=None):
     """Period Elo in plain Python over (period, game, team, puuid, win) rows."""
     ratings, games, wins = defaultdict(lambda: START), defaultdict(int), defaultdict(int)
     by_period = defaultdict(list)
@@ -44,6 +45,8 @@ def replay(rows):
                 wins[p] += 1 if w else 0
         for p, d in delta.items():
             ratings[p] += d
+            if history is not None:
+                history[(p, period)] = ratings[p]
     return {p: (ratings[p], games[p], wins[p]) for p in games}
 
 
@@ -62,6 +65,24 @@ def test_ratings_match_plain_replay(spark, tiny):
         assert got[p][0] == pytest.approx(rating, abs=1e-6)
 
 
+def test_match_history_carries_period_ratings(spark, tiny):
+    rows = duck(tiny).sql(f"""WITH {DISTINCT_CTES}
+        SELECT CAST(floor(CAST(json_extract(d.j, '$.gameCreation') AS BIGINT) / ({PERIOD_DAYS} * CAST(86400000 AS BIGINT))) AS BIGINT),
+               p.game_id, p.teamId, p.puuid, p.win
+        FROM dparts p JOIN dm d ON p.game_id = d.game_id
+        WHERE p.puuid IS NOT NULL AND p.teamId IS NOT NULL AND p.win IS NOT NULL
+          AND json_extract(d.j, '$.gameCreation') IS NOT NULL""").fetchall()
+    history = {}
+    replay(rows, history)
+    got = jobs.player_match_history(spark, tiny).collect()
+    rated = {(r[3], r[1]) for r in rows}
+    assert got
+    for r in got:
+        if (r.puuid, r.game_id) in rated:
+            period = (r.period_start - dt.date(1970, 1, 1)).days // PERIOD_DAYS
+            assert r.rating_after == pytest.approx(history[(r.puuid, period)], abs=1e-6)
+
+
 @pytest.fixture(scope="module")
 def synthetic(spark):
     rng = random.Random(7)
