@@ -91,9 +91,12 @@ def apply_deltas(ratings: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def _replay(participants: DataFrame, period_days: int, k: float, root: str) -> DataFrame:
-    """Replay every period in time order; returns the final ratings and appends
-    ``period, puuid, rating`` of each period's players to ``root/history``."""
+def _replay(participants: DataFrame, period_days: int, k: float, root: str, keep_history: bool = False) -> DataFrame:
+    """Replay every period in time order and return the final ratings.
+
+    With ``keep_history``, ``period, puuid, rating`` of each period's players
+    are appended to ``root/history`` as the replay goes.
+    """
     spark = participants.sparkSession
     rated_participants(participants, period_days).write.partitionBy("period").parquet(f"{root}/participants")
     stored = spark.read.parquet(f"{root}/participants")
@@ -101,11 +104,14 @@ def _replay(participants: DataFrame, period_days: int, k: float, root: str) -> D
     ratings = spark.createDataFrame([], "puuid string, rating double, games bigint, wins bigint")
     for period in periods:
         players = stored.where(F.col("period") == F.lit(period)).drop("period")
-        deltas = workspace.materialize(period_deltas(players, ratings, k), "rating-deltas")
+        deltas = period_deltas(players, ratings, k)
+        if keep_history:
+            deltas = workspace.materialize(deltas, "rating-deltas")
         ratings = workspace.materialize(apply_deltas(ratings, deltas), "ratings")
-        ratings.join(deltas.select("puuid"), "puuid", "left_semi").select(
-            F.lit(period).cast("bigint").alias("period"), "puuid", "rating"
-        ).write.mode("append").parquet(f"{root}/history")
+        if keep_history:
+            ratings.join(deltas.select("puuid"), "puuid", "left_semi").select(
+                F.lit(period).cast("bigint").alias("period"), "puuid", "rating"
+            ).write.mode("append").parquet(f"{root}/history")
     return ratings
 
 
@@ -127,7 +133,7 @@ def player_match_history(participants: DataFrame, period_days: int = PERIOD_DAYS
     """
     spark = participants.sparkSession
     root = workspace.run_dir(spark, "rating-history")
-    _replay(participants, period_days, k, root)
+    _replay(participants, period_days, k, root, keep_history=True)
     history = spark.read.parquet(f"{root}/history")
     games = participants.where(F.col("puuid").isNotNull() & F.col("game_creation_ms").isNotNull()).select(
         "puuid",
