@@ -25,12 +25,8 @@ training texts every token has probability 1 and scores 0.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -38,12 +34,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens import workspace
-from draftlens.llm import words
+from draftlens.llm import mapped_arrays, words
 
 END = np.uint64(0x0E9D0E9D0E9D0E9D)
 _TABLE = words.byte_table(words.SPACES)
-_BLOB = "part int, keys binary, counts binary"
 
 
 class Model(NamedTuple):
@@ -63,28 +57,6 @@ class Model(NamedTuple):
         return self.firsts[-1]
 
 
-def _local(folder: str) -> str:
-    url = urlparse(folder)
-    if url.scheme not in ("", "file"):
-        raise ValueError(f"the model's folder must be mounted on all executors, not {url.scheme}://")
-    return url.path
-
-
-def _save(folder: str, name: str, part: int, values: np.ndarray) -> None:
-    """Write one array; a repeated task replaces the file by an equal one."""
-    path = f"{folder}/{name}-{part}.npy"
-    draft = f"{path}.{uuid.uuid4().hex}"
-    with open(draft, "wb") as file:
-        np.save(file, values)
-    os.replace(draft, path)
-
-
-@lru_cache(maxsize=4096)
-def _load(folder: str, name: str, part: int) -> np.ndarray:
-    values = np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r")
-    return values if len(values) else np.zeros(0, values.dtype)
-
-
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an end mark after each text, and where each text begins."""
     hashes, firsts = words.hash_words(texts, _TABLE)
@@ -100,29 +72,11 @@ def _sum_sorted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[first], np.add.reduceat(counts, first)
 
 
-def _blobs(part: np.ndarray, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row per part with its keys and counts, in the order given."""
-    order = np.argsort(part, kind="stable")
-    ends = np.searchsorted(part[order], np.arange(parts + 1))
-    full = np.flatnonzero(np.diff(ends))
-    keys, counts = keys[order], counts[order]
-    cut = [slice(ends[p], ends[p + 1]) for p in full]
-    return pa.record_batch(
-        [pa.array(full, pa.int32()), pa.array([keys[s].tobytes() for s in cut], pa.binary()),
-         pa.array([counts[s].tobytes() for s in cut], pa.binary())], ["part", "keys", "counts"],
-    )
-
-
 def _merged(group: pd.DataFrame, key_type: type) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate([np.frombuffer(b, key_type) for b in group["keys"]])
     return _sum_sorted(keys, np.concatenate([np.frombuffer(b, np.uint32) for b in group["counts"]]).astype(np.int64))
 
 
-def _word_part(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Parts own equal ranges of hashes, in order."""
-    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-
-
 def _pair_part(context: np.ndarray, word: np.ndarray, context_count: np.ndarray, tokens: int, parts: int) -> np.ndarray:
     """A context's pairs are in one part, those of a very frequent one in all."""
     spread = context_count > tokens / (8 * parts)
@@ -132,16 +86,16 @@ def _pair_part(context: np.ndarray, word: np.ndarray, context_count: np.ndarray,
 def _look_up(model_folder: str, parts: int, firsts: tuple[int, ...], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids (-1 if unknown) and counts of words given by sorted hashes."""
     ids, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-    bounds = np.searchsorted(_word_part(hashes, parts), np.arange(parts + 1))
+    bounds = np.searchsorted(mapped_arrays.hash_part(hashes, parts), np.arange(parts + 1))
     for part in np.flatnonzero(np.diff(bounds)):
         own = slice(bounds[part], bounds[part + 1])
-        known = _load(model_folder, "words", int(part))
+        known = mapped_arrays.load(model_folder, "words", int(part))
         if not len(known):
             continue
         at = np.minimum(np.searchsorted(known, hashes[own]), len(known) - 1)
         hit = known[at] == hashes[own]
         ids[own] = np.where(hit, at + firsts[part], -1)
-        counts[own] = np.where(hit, _load(model_folder, "counts", int(part))[at], 0)
+        counts[own] = np.where(hit, mapped_arrays.load(model_folder, "counts", int(part))[at], 0)
     return ids, counts
 
 
@@ -169,24 +123,23 @@ def train(docs: DataFrame) -> Model:
     """Count all texts of ``docs`` and store the model in the shared folder."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = _local(workspace.run_dir(spark, "kneser-ney"))
-    os.makedirs(folder)
+    folder = mapped_arrays.new_folder(spark, "kneser-ney")
     texts = docs.select(F.col("text").cast("string").alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in words.text_slices(batch, "text"):
                 keys, counts = np.unique(_tokens(some.column("text"))[0], return_counts=True)
-                yield _blobs(_word_part(keys, parts), keys, counts.astype(np.uint32), parts)
+                yield mapped_arrays.to_parts(mapped_arrays.hash_part(keys, parts), keys, counts.astype(np.uint32), parts)
 
     def store_words(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _merged(group, np.uint64)
-        _save(folder, "words", key[0], keys)
-        _save(folder, "counts", key[0], counts)
+        mapped_arrays.save(folder, "words", key[0], keys)
+        mapped_arrays.save(folder, "counts", key[0], counts)
         return pd.DataFrame({"part": [key[0]], "words": [len(keys)], "tokens": [counts.sum()]})
 
-    every_part = spark.range(parts).select(F.col("id").cast("int").alias("part"), F.lit(b"").alias("keys"), F.lit(b"").alias("counts"))
-    counted = texts.mapInArrow(count_words, _BLOB).unionByName(every_part)
+    every_part = mapped_arrays.every_part(spark, parts)
+    counted = texts.mapInArrow(count_words, mapped_arrays.BLOBS).unionByName(every_part)
     sizes = counted.groupBy("part").applyInPandas(store_words, "part int, words long, tokens long").toPandas().sort_values("part")
     firsts = (0, *np.cumsum(sizes["words"]).tolist())
     tokens, vocabulary = int(sizes["tokens"].sum()), firsts[-1]
@@ -198,15 +151,15 @@ def train(docs: DataFrame) -> Model:
                 keys, seen = np.unique(ids[context] * vocabulary + ids[word], return_counts=True)
                 v, w = np.divmod(keys, vocabulary)
                 v_count = counts[np.searchsorted(ids, v)]  # all words are known here, in hash order as their ids
-                yield _blobs(_pair_part(v, w, v_count, tokens, parts), keys, seen.astype(np.uint32), parts)
+                yield mapped_arrays.to_parts(_pair_part(v, w, v_count, tokens, parts), keys, seen.astype(np.uint32), parts)
 
     def id_part(ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(firsts, ids, "right") - 1
 
     def store_pairs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _merged(group, np.int64)
-        _save(folder, "pairs", key[0], keys)
-        _save(folder, "pair_counts", key[0], counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
+        mapped_arrays.save(folder, "pairs", key[0], keys)
+        mapped_arrays.save(folder, "pair_counts", key[0], counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
         v, w = np.divmod(keys, max(vocabulary, 1))
         kind = np.minimum(counts, 3)
         after, followed = np.unique(w, return_counts=True)
@@ -215,7 +168,7 @@ def train(docs: DataFrame) -> Model:
             contexts, held = np.unique(v[kind == k], return_counts=True)
             facts.append((contexts, np.full(len(contexts), k), held))
         ids, what, number = (np.concatenate(x) for x in zip(*facts, strict=True))
-        out = _blobs(id_part(ids), ids * 4 + what, number.astype(np.uint32), parts).to_pandas()
+        out = mapped_arrays.to_parts(id_part(ids), ids * 4 + what, number.astype(np.uint32), parts).to_pandas()
         seen = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.uint32)
         return pd.concat([out, pd.DataFrame({"part": [-1], "keys": [np.arange(4).tobytes()], "counts": [seen.tobytes()]})])
 
@@ -225,12 +178,12 @@ def train(docs: DataFrame) -> Model:
             return pd.DataFrame({"part": [-1], "seen": [counts.tolist()], "followed": [0]})
         table = np.zeros((firsts[key[0] + 1] - firsts[key[0]], 4), np.int64)
         table[keys // 4 - firsts[key[0]], keys % 4] = counts
-        _save(folder, "facts", key[0], table.astype(np.min_scalar_type(int(table.max(initial=0)))))
+        mapped_arrays.save(folder, "facts", key[0], table.astype(np.min_scalar_type(int(table.max(initial=0)))))
         seen = np.bincount(np.minimum(table[:, 0], 5), minlength=6)[1:]
         return pd.DataFrame({"part": [key[0]], "seen": [seen.tolist()], "followed": [table[:, 0].sum()]})
 
     facts = (
-        texts.mapInArrow(count_pairs, _BLOB).unionByName(every_part).groupBy("part").applyInPandas(store_pairs, _BLOB)
+        texts.mapInArrow(count_pairs, mapped_arrays.BLOBS).unionByName(every_part).groupBy("part").applyInPandas(store_pairs, mapped_arrays.BLOBS)
         .unionByName(every_part).groupBy("part").applyInPandas(store_facts, "part int, seen array<long>, followed long")
         .toPandas()
     )
@@ -250,10 +203,10 @@ def _pair_counts(model: Model, v: np.ndarray, w: np.ndarray, v_count: np.ndarray
     bounds = np.searchsorted(part[order], np.arange(model.parts + 1))
     for p in np.flatnonzero(np.diff(bounds)):
         own = order[bounds[p]:bounds[p + 1]]
-        known = _load(model.folder, "pairs", int(p))
+        known = mapped_arrays.load(model.folder, "pairs", int(p))
         if len(known):
             at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-            out[own] = np.where(known[at] == keys[own], _load(model.folder, "pair_counts", int(p))[at], 0)
+            out[own] = np.where(known[at] == keys[own], mapped_arrays.load(model.folder, "pair_counts", int(p))[at], 0)
     return out
 
 
@@ -264,7 +217,7 @@ def _facts(model: Model, ids: np.ndarray) -> np.ndarray:
     bounds = np.searchsorted(ids[known], model.firsts)
     for p in np.flatnonzero(np.diff(bounds)):
         own = known[bounds[p]:bounds[p + 1]]
-        out[own] = _load(model.folder, "facts", int(p))[ids[own] - model.firsts[p]]
+        out[own] = mapped_arrays.load(model.folder, "facts", int(p))[ids[own] - model.firsts[p]]
     return out
 
 

@@ -6,9 +6,8 @@ part is at least ``threshold`` of their union.
 1. Equal sets are one set from here on.
 2. All sets are put in one global order, in which n-grams of many texts come
    last. Two linked sets then share an n-gram among the first few of each, the
-   prefix, whose length follows from the threshold. Frequencies come from a
-   table of fixed size in which n-grams may collide: any order is right, and a
-   frequent one is never taken for a rare one.
+   prefix, whose length follows from the threshold. What passages many texts
+   quote is thus no reason to compare them.
 3. Sets that share a prefix n-gram, directly or through others, are a cluster;
    no link leaves it. Most sets share none and are done.
 4. A cluster's sets are stored in a prefix tree. Each set walks the tree one
@@ -26,6 +25,7 @@ copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens import workspace
-from draftlens.llm import words
+from draftlens.llm import mapped_arrays, words
 
 WORDS = 5
 THRESHOLD = 80
@@ -42,48 +42,68 @@ THRESHOLD = 80
 BLOCK_SETS = 4000
 
 _TABLE = words.byte_table(words.SPACES)
-_SLOT_BITS = 20
-_CHUNK = 1 << 14
 _BITMAP_BITS = 24
 _SET = "set_id long, grams array<long>"
 
 
-def _grams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return words.shingles(*words.hash_words(texts, _TABLE), width)
+class Frequencies(NamedTuple):
+    """Where the document frequencies of n-grams found in several texts are."""
 
+    folder: str
+    parts: int
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+    def classes(self, grams: np.ndarray) -> np.ndarray:
+        """0 for n-grams of one text, 1 for those of two or three, then one more for each doubling."""
+        out = np.zeros(len(grams), np.uint64)
+        part = mapped_arrays.hash_part(grams, self.parts).astype(np.uint16 if self.parts < 1 << 16 else np.int64)
+        order = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[order], np.arange(self.parts + 1))
+        for p in np.flatnonzero(np.diff(ends)):
+            own = order[ends[p]:ends[p + 1]]
+            known = mapped_arrays.load(self.folder, "grams", int(p))
+            if len(known):
+                low = grams[own].astype(np.uint32)
+                at = np.minimum(np.searchsorted(known, low), len(known) - 1)
+                out[own] = np.where(known[at] == low, mapped_arrays.load(self.folder, "classes", int(p))[at], 0)
+        return out
 
 
-def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
-    """For each slot of the table, the class of its count: 0 for up to the mean, then one more for each doubling."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _SLOT_BITS, np.int64)
+def count_grams(docs: DataFrame, width: int) -> Frequencies:
+    """Count the texts of each n-gram, and store those of several texts.
+
+    A part owns a range of hashes and sees their last 32 bits. Few of a part's n-grams meet there, and those only count
+    as more frequent than they are.
+    """
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = mapped_arrays.new_folder(spark, "gram-frequencies")
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in words.text_slices(batch, "text"):
-                total += np.bincount(_slot(_grams(some.column("text"), width)[0]), minlength=len(total))
-        chunks = total.reshape(-1, _CHUNK)
-        yield pa.record_batch([pa.array(np.arange(len(chunks))), pa.array([c.tobytes() for c in chunks])], ["chunk", "counts"])
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(b, np.int64) for b in group["counts"])
-        return pd.DataFrame({"chunk": [group["chunk"].iloc[0]], "counts": [total.tobytes()]})
-
-    schema = "chunk long, counts binary"
-    counts = np.zeros(((1 << _SLOT_BITS) // _CHUNK, _CHUNK), np.int64)
-    for row in docs.select("text").mapInArrow(count, schema).groupBy("chunk").applyInPandas(add, schema).collect():
-        counts[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
-    counts = counts.ravel()
-    return np.clip(np.log2(np.maximum(counts / max(counts.mean(), 1), 1)), 0, 15).astype(np.uint8)
-
-
-def ordered_sets(texts: pa.Array, classes: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct n-grams in the global order: a gram's number begins with its frequency class."""
-    grams, begins = _grams(texts, width)
-    ranked = classes[_slot(grams)].astype(np.uint64) << np.uint64(59) | grams >> np.uint64(5)
+                grams = np.concatenate([np.zeros(0, np.uint64), *_sets(some.column("text"), width)])
+                yield mapped_arrays.to_parts(
+                    mapped_arrays.hash_part(grams, parts), grams.astype(np.uint32), np.zeros(len(grams), "S0"), parts
+                )
+
+    def store(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        grams = np.sort(np.concatenate([np.frombuffer(b, np.uint32) for b in group["keys"]]))
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, np.int64)
+        texts = np.diff(np.append(first, len(grams)))
+        mapped_arrays.save(folder, "grams", key[0], grams[first[texts > 1]])
+        mapped_arrays.save(folder, "classes", key[0], np.minimum(np.log2(texts[texts > 1]), 31).astype(np.uint8))
+        return pd.DataFrame({"part": [key[0]]})
+
+    sent = docs.select("text").mapInArrow(send, mapped_arrays.BLOBS).unionByName(mapped_arrays.every_part(spark, parts))
+    sent.groupBy("part").applyInPandas(store, "part int").count()
+    return Frequencies(folder, parts)
+
+
+def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Each text's distinct n-grams."""
+    grams, begins = words.shingles(*words.hash_words(texts, _TABLE), width)
     for i in range(len(begins) - 1):
-        yield np.unique(ranked[begins[i]:begins[i + 1]])
+        yield np.unique(grams[begins[i]:begins[i + 1]])
 
 
 def _set_id(grams: np.ndarray) -> int | None:
@@ -93,15 +113,19 @@ def _set_id(grams: np.ndarray) -> int | None:
     return int(words.mix(words.mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
-def prefixes(docs: DataFrame, classes: np.ndarray, width: int, threshold: int) -> DataFrame:
-    """``doc_id, set_id, n_shingles, prefix`` of each text."""
+def prefixes(docs: DataFrame, frequencies: Frequencies, width: int, threshold: int) -> DataFrame:
+    """``doc_id, set_id, n_shingles, prefix`` of each text; rare n-grams come first, those of equal class by hash."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in words.text_slices(batch, "text"):
-                sets = list(ordered_sets(some.column("text"), classes, width))
+                sets = list(_sets(some.column("text"), width))
                 size = np.array([len(s) for s in sets])
                 length = np.where(size > 0, size - -(-threshold * size // 100) + 1, 0)
-                kept = np.concatenate([s[:n] for s, n in zip(sets, length, strict=True)]).view(np.int64)
+                grams = np.concatenate(sets)
+                ranked = frequencies.classes(grams) << np.uint64(59) | grams >> np.uint64(5)
+                kept = np.concatenate([
+                    np.sort(r)[:n] for r, n in zip(np.split(ranked, np.cumsum(size)[:-1]), length, strict=True)
+                ]).view(np.int64)
                 ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
                 yield pa.record_batch([
                     some.column("doc_id"), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array(size),
@@ -164,34 +188,34 @@ class PrefixTree:
                     following = np.array([r[stop] for r in rows[first:last]])
                     cuts = [first, *(np.flatnonzero(following[1:] != following[:-1]) + first + 1).tolist(), last]
                     below += [(x, y, stop, len(parent) - 1) for x, y in zip(cuts, cuts[1:], strict=False)]
-            start = sum(int(level[-1].sum()) for level in self.levels)
             self.levels.append([np.array(x) for x in (parent, end, low, high, held, length)])
-            self.levels[-1].insert(5, start + np.cumsum(length) - length)
-            nodes = below
-        self.ranks = np.concatenate(parts) if parts else np.zeros(0, np.int64)
+            self.levels[-1].append(np.concatenate(parts).astype(np.int32))
+            parts, nodes = [], below
 
     def linked(self, ranks: np.ndarray, has: np.ndarray, threshold: int) -> list[int]:
         """The stored sets that share enough with the given one; ``has`` marks its ranks."""
         found: list[int] = []
         overlap = np.zeros(1, np.int64)
         alive = np.ones(1, bool)
-        for parent, end, low, high, held, start, length in self.levels:
-            kept = np.flatnonzero(alive[parent])
-            if not len(kept):
+        for parent, end, low, high, held, length, branch_ranks in self.levels:
+            reached = alive[parent]
+            if not reached.any():
                 break
-            n = length[kept]
-            at = np.arange(n.sum()) + np.repeat(start[kept] - np.cumsum(n) + n, n)
-            common = np.append(0, np.cumsum(has[self.ranks[at]]))
-            ends = np.cumsum(n)
-            total = np.zeros(len(parent), np.int64)
-            total[kept] = overlap[parent[kept]] + common[ends] - common[ends - n]
+            full = np.flatnonzero(length)
+            start = np.cumsum(length) - length
+            if 4 * reached.sum() < len(reached):  # few branches are left: read only theirs
+                full = full[reached[full]]
+                branch_ranks = branch_ranks[np.repeat(reached, length)]
+                start = np.cumsum(length * reached) - length * reached
+            total = overlap[parent]
+            rest = np.full(len(parent), len(ranks))
+            if len(full):
+                total[full] += np.add.reduceat(has[branch_ranks], start[full], dtype=np.int64)
+                rest[full] = len(ranks) - np.searchsorted(ranks, branch_ranks[start[full] + length[full] - 1], "right")
             # What can still be shared: ranks of the given set after this branch, and ranks of the sets below it.
-            last = self.ranks[np.maximum(start[kept] + n - 1, 0)]
-            rest = np.where(n > 0, len(ranks) - np.searchsorted(ranks, last, "right"), len(ranks))
-            most = total[kept] + np.minimum(rest, high[kept] - end[kept])
-            alive = np.zeros(len(parent), bool)
-            alive[kept] = most * (100 + threshold) >= threshold * (len(ranks) + low[kept])
-            done = kept[(held[kept] >= 0)]
+            most = total + np.minimum(rest, high - end)
+            alive = reached & (most * (100 + threshold) >= threshold * (len(ranks) + low))
+            done = np.flatnonzero(reached & (held >= 0))
             done = done[total[done] * (100 + threshold) >= threshold * (len(ranks) + end[done])]
             found += [self.order[i] for i in held[done]]
             overlap = total
@@ -203,9 +227,9 @@ def link_sets(stored: list[np.ndarray], given: list[np.ndarray] | None, threshol
     every = stored + (given or [])
     label = np.arange(len(every))
     grams, rank, count = np.unique(np.concatenate(every), return_inverse=True, return_counts=True)
-    # Ranks by falling frequency here, so that near copies run along the same branches.
+    # Rare n-grams first here too: texts part early and the tree stays shallow, which suits its walk level by level.
     place = np.empty(len(grams), np.int64)
-    place[np.argsort(-count, kind="stable")] = np.arange(len(grams))
+    place[np.argsort(count, kind="stable")] = np.arange(len(grams))
     cuts = np.cumsum([len(s) for s in every])[:-1]
     ranked = [np.sort(r) for r in np.split(place[rank], cuts)]
     tree, has = PrefixTree(ranked[:len(stored)]), np.zeros(len(grams), bool)
@@ -218,7 +242,7 @@ def link_sets(stored: list[np.ndarray], given: list[np.ndarray] | None, threshol
     return label
 
 
-def clustered_sets(docs: DataFrame, clusters: DataFrame, classes: np.ndarray, width: int) -> DataFrame:
+def clustered_sets(docs: DataFrame, clusters: DataFrame, width: int) -> DataFrame:
     """``root, set_id, grams`` of the sets named by ``clusters``, read from the texts again."""
     marks = np.zeros(1 << _BITMAP_BITS, bool)
     top = F.shiftrightunsigned("node", 64 - _BITMAP_BITS)
@@ -235,7 +259,7 @@ def clustered_sets(docs: DataFrame, clusters: DataFrame, classes: np.ndarray, wi
         for batch in batches:
             for some in words.text_slices(batch, "text"):
                 ids, sets = [], []
-                for grams in ordered_sets(some.column("text"), classes, width):
+                for grams in _sets(some.column("text"), width):
                     set_id = _set_id(grams)
                     if set_id is not None and set_id not in sent and wanted[(set_id & (1 << 64) - 1) >> (64 - _BITMAP_BITS)]:
                         sent.add(set_id)
@@ -269,14 +293,15 @@ def linked_sets(sets: DataFrame, threshold: int) -> DataFrame:
         moved = label != np.arange(len(ids))
         return pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]})
 
-    return placed.groupBy("root", "i", "j").applyInPandas(join, "a long, b long")
+    # The work is in the trees, not in the bytes read, so small partitions are not to be merged.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, "root", "i", "j").groupBy("root", "i", "j").applyInPandas(join, "a long, b long")
 
 
 def near_copies(docs: DataFrame, width: int = WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``; the class id is its smallest doc_id."""
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    classes = frequency_classes(docs, width)
-    texts = workspace.materialize(prefixes(docs, classes, width, threshold), "prefixes")
+    texts = workspace.materialize(prefixes(docs, count_grams(docs, width), width, threshold), "prefixes")
     grams = (
         texts.where("set_id is not null").select("set_id", "prefix").dropDuplicates(["set_id"])
         .select("set_id", F.explode("prefix").alias("gram"))
@@ -284,7 +309,7 @@ def near_copies(docs: DataFrame, width: int = WORDS, threshold: int = THRESHOLD)
     shared = grams.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     together = grams.join(shared.select("gram", "low"), "gram").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
     clusters = workspace.materialize(components(together), "clusters")
-    links = linked_sets(clustered_sets(docs, clusters, classes, width), threshold)
+    links = linked_sets(clustered_sets(docs, clusters, width), threshold)
     classes_of = components(links)
     named = texts.select("doc_id", "n_shingles", "set_id").join(
         classes_of.withColumnRenamed("node", "set_id"), "set_id", "left"
