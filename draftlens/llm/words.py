@@ -114,7 +114,7 @@ def shingles(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.nda
     return mix(out), begins
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 23):
+def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 22):
     """Consecutive parts of a batch whose texts have up to ``most_bytes`` together, one text at least."""
     lengths = batch.column(column).cast(pa.large_string())
     offsets = text_bytes(lengths)[1]
