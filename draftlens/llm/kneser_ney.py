@@ -112,8 +112,8 @@ def _pairs(texts: pa.Array, folder: str, parts: int, firsts: tuple[int, ...]):
 def _discounts(seen: np.ndarray) -> tuple[float, ...]:
     """Discounts of counts 1, 2 and 3 or more, from how many things were seen once to four times."""
     once, twice, thrice, four = (float(x) for x in seen)
-    if not once:
-        return 0.0, 0.0, 0.0, 0.0
+    if not once:  # nothing to estimate from; unseen things still need a share
+        return 0.0, 0.1, 0.1, 0.1
     share = once / (once + 2 * twice)
     raw = [1 - 2 * share * twice / once, 2 - 3 * share * thrice / max(twice, 1), 3 - 4 * share * four / max(thrice, 1)]
     return 0.0, *(min(max(x, 0.1), k + 0.9) for k, x in enumerate(raw))

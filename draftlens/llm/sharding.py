@@ -53,8 +53,14 @@ def propagate(linked: DataFrame, shards: int, quota: float, max_rounds: int) ->
         room = [max(quota - x, 0) for x in loads]
         held = linked.groupBy("link", "shard").agg(F.sum("size").alias("bytes"))
         rank = F.struct("bytes", F.xxhash64("link", "shard").alias("tie"), "shard")
-        best = held.groupBy("link").agg(F.max(F.when(_at(room, F.col("shard")) > 0, rank)).alias("best"))
-        wants = held.join(best, "link").select("link", "shard", F.when(F.col("best") > rank, F.col("best.shard")).alias("want"))
+        best = held.groupBy("link").agg(
+            F.max(F.when(_at(room, F.col("shard")) > 0, rank)).alias("best"), F.sum("bytes").alias("whole")
+        )
+        # A group whose largest part is in a full shard gathers in an open one that can take all of it.
+        gathers = (_at(room, F.col("shard")) == 0) & (F.col("whole") <= _at(room, F.col("best.shard")))
+        wants = held.join(best, "link").select(
+            "link", "shard", F.when((F.col("best") > rank) | gathers, F.col("best.shard")).alias("want")
+        )
         wanting = linked.join(wants, ["link", "shard"]).select(*linked.columns, "want")
         wanting = workspace.materialize(wanting, "shard-wants")
         asked = {
