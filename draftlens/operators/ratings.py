@@ -3,16 +3,21 @@
 An Elo rating per player, updated in *rating periods*: matches are grouped
 by period of play (``period_days`` long) and periods are replayed in order.
 Within a period every match is scored with the ratings at the start of the
-period, and each player's changes over the period are summed, as in
-period-based rating systems. This keeps the one inherently sequential
+period. A player's surplus of wins over the expected ones then moves the rating
+by a step that levels off with the number of games, as in period-based rating
+systems: a few games count as in match-by-match Elo, and many games lead to the
+rating that explains their results, however many they are. This keeps the one inherently sequential
 dependency (later matches need earlier ratings) at the granularity of
 periods, while all matches of a period are scored in parallel.
 
 For one match with two teams: a team's rating is the mean of its players'
 ratings; its expected score is ``1 / (1 + 10 ** ((opponent - team) / 400))``;
-each player of the team moves by ``k * (result - expected)``, result 1 for a
-win and 0 for a loss. Matches without exactly two teams, and participants
-without a puuid, a team or a result, are skipped.
+each player of the team gets the surplus ``result - expected``, result 1 for a
+win and 0 for a loss. Over a period, a player moves by ``k * surplus / (1 + k *
+s * certainty)``, with sums over the games, ``certainty`` the sum of ``expected
+* (1 - expected)`` and ``s = ln(10) / 400`` the slope of the expected score.
+Matches without exactly two teams, participants without a puuid, a team or a
+result, and times of play outside 2000 to 2099 are skipped.
 
 Each period reads only its own slice of a participant table partitioned by
 period, and the rating table is written to the shared folder after each
@@ -21,6 +26,8 @@ period, so lineage stays one period long.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +36,18 @@ from draftlens.functions.keys import millis_to_timestamp
 
 START = 1500.0
 K_FACTOR = 32.0
+SLOPE = math.log(10.0) / 400.0
 PERIOD_DAYS = 30
 _DAY_MS = 86_400_000
+_FIRST_MS, _LAST_MS = 946_684_800_000, 4_102_444_799_999
+_PARTICIPANTS = "game_id bigint, teamId bigint, puuid string, win boolean, period bigint"
 
 
 def rated_participants(participants: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
     """``period, game_id, teamId, puuid, win`` of usable participants of two-team matches."""
     usable = participants.where(
         F.col("puuid").isNotNull() & F.col("teamId").isNotNull() & F.col("win").isNotNull()
-        & F.col("game_creation_ms").isNotNull()
+        & F.col("game_creation_ms").between(_FIRST_MS, _LAST_MS)
     ).select(
         (F.floor(F.col("game_creation_ms") / F.lit(period_days * _DAY_MS))).cast("bigint").alias("period"),
         "game_id",
@@ -45,8 +55,8 @@ def rated_participants(participants: DataFrame, period_days: int = PERIOD_DAYS)
         "puuid",
         "win",
     )
-    teams = usable.groupBy("game_id").agg(F.countDistinct("teamId").alias("_teams"))
-    return usable.join(teams.where(F.col("_teams") == 2), "game_id", "left_semi")
+    teams = F.size(F.collect_set("teamId").over(Window.partitionBy("game_id")))
+    return usable.withColumn("_teams", teams).where("_teams = 2").drop("_teams")
 
 
 def period_deltas(players: DataFrame, ratings: DataFrame, k: float = K_FACTOR) -> DataFrame:
@@ -71,10 +81,11 @@ def period_deltas(players: DataFrame, ratings: DataFrame, k: float = K_FACTOR) -
             "expected",
             F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("opponent") - F.col("team_rating")) / F.lit(400.0))),
         )
-        .withColumn("delta", F.lit(k) * (F.col("win").cast("double") - F.col("expected")))
     )
+    surplus = F.sum(F.col("win").cast("double") - F.col("expected"))
+    certainty = F.sum(F.col("expected") * (1 - F.col("expected")))
     return scored.groupBy("puuid").agg(
-        F.sum("delta").alias("delta"),
+        (k * surplus / (1 + k * SLOPE * certainty)).alias("delta"),
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("win")).alias("wins"),
     )
@@ -99,9 +110,11 @@ def _replay(participants: DataFrame, period_days: int, k: float, root: str, keep
     """
     spark = participants.sparkSession
     rated_participants(participants, period_days).write.partitionBy("period").parquet(f"{root}/participants")
-    stored = spark.read.parquet(f"{root}/participants")
+    stored = spark.read.schema(_PARTICIPANTS).parquet(f"{root}/participants")
     periods = [r.period for r in stored.select("period").distinct().orderBy("period").collect()]
     ratings = spark.createDataFrame([], "puuid string, rating double, games bigint, wins bigint")
+    if keep_history:
+        spark.createDataFrame([], "period bigint, puuid string, rating double").write.parquet(f"{root}/history")
     for period in periods:
         players = stored.where(F.col("period") == F.lit(period)).drop("period")
         deltas = period_deltas(players, ratings, k)

@@ -6,6 +6,7 @@ The matches built here are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import json
 import random
 from collections import defaultdict
@@ -14,7 +15,7 @@ import pytest
 
 from draftlens import jobs
 from draftlens.operators.facts_sql import DISTINCT_CTES
-from draftlens.operators.ratings import K_FACTOR, PERIOD_DAYS, START
+from draftlens.operators.ratings import K_FACTOR, PERIOD_DAYS, START, player_ratings
 from tests.builders import CATALOG_DDL, LINES_DDL, T0, champion_catalog_body, item_catalog_body, write_folder
 from tests.compare import duck
 
@@ -32,7 +33,7 @@ def replay(rows, history=None):
         per_game = defaultdict(dict)
         for (g, t), members in teams.items():
             per_game[g][t] = sum(ratings[p] for p, _ in members) / len(members)
-        delta = defaultdict(float)
+        surplus, certainty = defaultdict(float), defaultdict(float)
         for (g, t), members in teams.items():
             if len(per_game[g]) != 2:
                 continue
@@ -40,11 +41,12 @@ def replay(rows, history=None):
             other = sum(per_game[g].values()) - mine
             expected = 1.0 / (1.0 + 10.0 ** ((other - mine) / 400.0))
             for p, w in members:
-                delta[p] += K_FACTOR * ((1.0 if w else 0.0) - expected)
+                surplus[p] += (1.0 if w else 0.0) - expected
+                certainty[p] += expected * (1 - expected)
                 games[p] += 1
                 wins[p] += 1 if w else 0
-        for p, d in delta.items():
-            ratings[p] += d
+        for p in surplus:
+            ratings[p] += K_FACTOR * surplus[p] / (1 + K_FACTOR * math.log(10) / 400 * certainty[p])
             if history is not None:
                 history[(p, period)] = ratings[p]
     return {p: (ratings[p], games[p], wins[p]) for p in games}
@@ -65,6 +67,21 @@ def test_ratings_match_plain_replay(spark, tiny):
         assert got[p][0] == pytest.approx(rating, abs=1e-6)
 
 
+def test_busy_player_stays_near_a_match_by_match_replay(spark):
+    # made up: one player wins 51 of every 100 games against ever new opponents, 2,000 games in one period
+    start = 1_767_225_600_000
+    rows, rating = [], START
+    for g in range(2000):
+        won = g % 100 < 51 if g % 2 else g % 100 < 52
+        rows += [("busy", g, 100, won, start + g), (f"new{g}", g, 200, not won, start + g)]
+        rating += K_FACTOR * (won - 1 / (1 + 10 ** ((START - rating) / 400)))
+    table = spark.createDataFrame(rows, "puuid string, game_id bigint, teamId bigint, win boolean, game_creation_ms bigint")
+    got = {r.puuid: r.rating for r in player_ratings(table).where("puuid = 'busy'").collect()}
+    assert abs(got["busy"] - START) < 30
+    assert abs(got["busy"] - rating) < 400
+    assert player_ratings(table.where("teamId = 100")).count() == 0
+
+
 def test_match_history_carries_period_ratings(spark, tiny):
     rows = duck(tiny).sql(f"""WITH {DISTINCT_CTES}
         SELECT CAST(floor(CAST(json_extract(d.j, '$.gameCreation') AS BIGINT) / ({PERIOD_DAYS} * CAST(86400000 AS BIGINT))) AS BIGINT),
