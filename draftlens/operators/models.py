@@ -62,9 +62,10 @@ def draft_win_model(distinct: DataFrame, reg: float = 0.01) -> DataFrame:
     is an honest estimate.
     """
     rows = workspace.materialize(draft_rows(distinct), "draft_rows")
+    tokens = rows.select(F.explode("tokens")).distinct().count()
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
+            CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=max(tokens, 1)),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg),
         ]
     )
