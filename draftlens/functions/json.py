@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def is_blank(text: Column) -> Column:
@@ -50,16 +51,26 @@ def is_array(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "array<variant>").isNotNull()
 
 
-def parse_json_text(text: Column) -> Column:
-    """VARIANT of the text, or NULL when the text is not exactly one JSON value.
+def enclosed(text: Column) -> Column:
+    """The text as the only element of a list, with a mark after it.
 
-    ``try_parse_json`` stops after the first complete value, so an object or
-    array must also be the last thing in the text.
+    JSON readers stop after the first complete value. Here that value is the
+    outer object, so anything after the text's own value makes the list longer,
+    breaks it, or hides the mark.
     """
-    v = F.try_parse_json(text)
-    core = F.btrim(text, F.lit(_EDGE_SPACE))
-    closed = core.endswith("}") | core.endswith("]")
-    return F.when(v.isNotNull() & (~(is_object(v) | is_array(v)) | closed), v)
+    return F.concat(F.lit('{"value":['), text, F.lit('],"closed":true}'))
+
+
+def enclosed_schema(schema: T.StructType) -> T.StructType:
+    """The schema of :func:`enclosed` text whose own value has ``schema``."""
+    return T.StructType([T.StructField("value", T.ArrayType(schema)), T.StructField("closed", T.BooleanType())])
+
+
+def parse_json_text(text: Column) -> Column:
+    """VARIANT of the text, or NULL when the text is not exactly one JSON value."""
+    whole = F.try_parse_json(enclosed(text))
+    alone = F.try_variant_get(whole, "$.closed", "boolean") & F.try_variant_get(whole, "$.value[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(whole, "$.value[0]", "variant"))
 
 
 def is_json(text: Column) -> Column:

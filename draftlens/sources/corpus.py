@@ -18,12 +18,11 @@ jobs that count matches leave it out.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from draftlens.functions.json import is_blank, is_json, looks_like_object
+from draftlens.functions.json import enclosed, enclosed_schema, is_blank, is_json, looks_like_object
 from draftlens.functions.keys import millis_to_timestamp
 from draftlens.schemas import match_schema
 
@@ -37,24 +36,6 @@ def _without_sample(lines: DataFrame, include_sample: bool) -> DataFrame:
     return lines if include_sample else lines.where(F.col("file_name") != F.lit(SAMPLE_FILE))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cluster's cores when they arrive in fewer splits.
-
-    A Parquet row group is read by one task; when a table has fewer row
-    groups than cores, parsing would run on a few cores only. Only then are
-    the lines redistributed round-robin before parsing; a large table, which
-    arrives in many splits, is parsed where it is read.
-    """
-    if lines.isStreaming:
-        return lines
-    try:
-        want = lines.sparkSession.sparkContext.defaultParallelism
-        have = lines.rdd.getNumPartitions()
-    except PySparkException:
-        return lines  # sessions without a local SparkContext (such as Spark Connect) parse where they read
-    return lines.repartition(want) if have < want else lines
-
-
 def reject_reason(line: Column, game_id: Column) -> Column:
     """NULL for a match line, else ``blank``, ``malformed`` or ``not_a_match``."""
     return (
@@ -65,6 +46,27 @@ def reject_reason(line: Column, game_id: Column) -> Column:
     )
 
 
+def _read_lines(lines: DataFrame, schema: T.StructType, include_sample: bool) -> DataFrame:
+    """``file_name, line_no, line, m, ok``: every line parsed once with ``schema``; ``ok`` marks match lines.
+
+    The parsed value comes out of a one-row generator: Catalyst does not push
+    a filter on generated columns below the generator, so it cannot copy the
+    JSON parse into the filter and parse each line twice.
+    """
+    parsed = _without_sample(lines, include_sample).select(
+        "file_name",
+        "line_no",
+        "line",
+        F.inline(F.array(F.struct(
+            F.from_json(enclosed(F.col("line")), enclosed_schema(schema)).alias("whole"),
+            looks_like_object(F.col("line")).alias("shaped"),
+        ))),
+    )
+    alone = F.coalesce(F.col("shaped") & F.col("whole.closed") & (F.size("whole.value") == 1), F.lit(False))
+    found = parsed.withColumn("m", F.when(alone, F.get("whole.value", 0)))
+    return found.select("file_name", "line_no", "line", "m", F.col("m.gameId").isNotNull().alias("ok"))
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, include_sample: bool = False) -> DataFrame:
     """Parse every line once with ``schema``: ``file_name, line_no, m, ok, rejected``.
 
@@ -72,21 +74,10 @@ def parse_lines(lines: DataFrame, schema: T.StructType, include_sample: bool = F
     only (NULL for matches), so that a job can quarantine them without reading
     the input again and without carrying the text of valid lines. Copies are
     not removed here; see :func:`matches`.
-    The parsed struct comes out of a one-row generator: Catalyst does not push
-    a filter on generated columns below the generator, so it cannot copy the
-    JSON parse into the filter and parse each line twice.
     """
-    src = spread(_without_sample(lines, include_sample))
-    parsed = src.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.inline(
-            F.array(F.struct(F.from_json("line", schema).alias("m"), looks_like_object(F.col("line")).alias("shaped")))
-        ),
+    return _read_lines(lines, schema, include_sample).select(
+        "file_name", "line_no", "m", "ok", F.when(~F.col("ok"), F.col("line")).alias("rejected")
     )
-    ok = F.col("shaped") & F.col("m.gameId").isNotNull()
-    return parsed.select("file_name", "line_no", "m", ok.alias("ok"), F.when(~ok, F.col("line")).alias("rejected"))
 
 
 def rejected_rows(parsed: DataFrame, game_id: Column | None = None) -> DataFrame:
@@ -115,23 +106,10 @@ def matches(lines: DataFrame, schema: T.StructType, include_sample: bool = False
 
 def accepted_lines(lines: DataFrame, include_sample: bool = False) -> DataFrame:
     """Distinct match lines with their text: ``file_name, line_no, game_id, line``."""
-    src = spread(_without_sample(lines, include_sample))
-    parsed = src.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.from_json("line", match_schema()).gameId.alias("game_id"),
-                    looks_like_object(F.col("line")).alias("shaped"),
-                )
-            )
-        ),
-    )
     return (
-        parsed.where(F.col("shaped") & F.col("game_id").isNotNull())
-        .select("file_name", "line_no", "game_id", "line")
+        _read_lines(lines, match_schema(), include_sample)
+        .where("ok")
+        .select("file_name", "line_no", F.col("m.gameId").alias("game_id"), "line")
         .dropDuplicates(LINE_KEY)
     )
 
@@ -166,14 +144,7 @@ def scan_matches(lines: DataFrame, include_sample: bool = True) -> DataFrame:
 
 def quarantine(lines: DataFrame, include_sample: bool = True) -> DataFrame:
     """Rejected lines, each once: ``file_name, line_no, reason, line``."""
-    parsed = _without_sample(lines, include_sample).select(
-        "file_name", "line_no", "line", F.from_json("line", match_schema()).gameId.alias("game_id")
-    )
-    return (
-        parsed.select("file_name", "line_no", reject_reason(F.col("line"), F.col("game_id")).alias("reason"), "line")
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(LINE_KEY)
-    )
+    return rejected_rows(parse_lines(lines, match_schema(), include_sample)).dropDuplicates(LINE_KEY)
 
 
 def match_count_per_file(lines: DataFrame) -> DataFrame:

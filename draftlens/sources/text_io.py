@@ -28,7 +28,7 @@ def to_delimited_lines(df: DataFrame) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
-    to_delimited_lines(df).write.text(path)
+    to_delimited_lines(df).write.option("lineSep", "\n").text(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -38,7 +38,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
         F.when(F.get(parts, i) == F.lit(NULL_TEXT), F.lit(None)).otherwise(F.get(parts, i)).cast(f.dataType).alias(f.name)
         for i, f in enumerate(schema.fields)
     ]
-    return spark.read.text(path).select(*cols)
+    return spark.read.option("lineSep", "\n").text(path).select(*cols)
 
 
 def check_same_rows(source: DataFrame, read_back: DataFrame) -> None:
@@ -57,12 +57,12 @@ def write_json_lines(lines: DataFrame, path: str) -> None:
     """
     lines.select(F.col("line").alias("value"), F.col("file_name").alias("source")).write.partitionBy(
         "source"
-    ).text(path)
+    ).option("lineSep", "\n").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line`` of a folder written by :func:`write_json_lines`."""
-    return spark.read.schema("value string, source string").text(path).select(
+    return spark.read.schema("value string, source string").option("lineSep", "\n").text(path).select(
         F.col("source").alias("file_name"), F.col("value").alias("line")
     )
 

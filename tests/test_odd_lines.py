@@ -30,6 +30,10 @@ LINES = [
     json.dumps({"gameId": True}),
     json.dumps([{"gameId": 7}]),
     '{"gameId": 8} trailing',
+    '{"gameId": 8} {"gameId": 9}',
+    '{"gameId": 8}, {"gameId": 9}',
+    '{"gameId": 8}}',
+    '{"gameId": 8}] }',
     '{"gameId": 9, "participants": [',
     "",
     " \t ",
