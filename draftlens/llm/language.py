@@ -17,7 +17,7 @@ by name.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,7 @@ TEXTS_PER_LANGUAGE = 2000
 
 _LETTER_BITS = np.uint64(21)
 _REMEMBERED = 20_000
+_TOGETHER = 64
 
 
 @lru_cache(maxsize=1)
@@ -73,23 +74,32 @@ class _Triples:
             out *= np.stack([np.roll(_letter_vector(int(c)), place) for c in letters])[which]
         return out.astype(np.float32)
 
-    def bundle(self, text: str) -> np.ndarray | None:
-        """The text's vector; None without letters."""
-        codes, counts = letter_triples(text)
-        if not len(codes):
-            return None
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """The vectors of up to ``_REMEMBERED`` sorted triples."""
         new = np.setdiff1d(codes, self.codes, assume_unique=True)
         if len(new) + len(self.codes) > _REMEMBERED:
             self.__init__()
             new = codes
-        if len(new) > _REMEMBERED:
-            parts = range(0, len(codes), _REMEMBERED)
-            return sum(counts[i:i + _REMEMBERED].astype(np.float32) @ self.bound(codes[i:i + _REMEMBERED]) for i in parts)
         if len(new):
             joined = np.concatenate([self.codes, new])
             order = np.argsort(joined)
             self.codes, self.vectors = joined[order], np.concatenate([self.vectors, self.bound(new)])[order]
-        return counts.astype(np.float32) @ self.vectors[np.searchsorted(self.codes, codes)]
+        return self.vectors[np.searchsorted(self.codes, codes)]
+
+    def bundles(self, texts: Sequence[str | None]) -> Iterator[np.ndarray | None]:
+        """Each text's vector, None without letters. Texts are summed some at a time, as one matrix product."""
+        for start in range(0, len(texts), _TOGETHER):
+            found = [letter_triples(text or "") for text in texts[start:start + _TOGETHER]]
+            every = np.unique(np.concatenate([codes for codes, _ in found]))
+            sums = np.zeros((len(found), DIMENSIONS), np.float32)
+            for first in range(0, len(every), _REMEMBERED):
+                some = every[first:first + _REMEMBERED]
+                times = np.zeros((len(found), len(some)), np.float32)
+                for row, (codes, counts) in zip(times, found, strict=True):
+                    own = slice(*np.searchsorted(codes, [some[0], some[-1] + np.uint64(1)]))
+                    row[np.searchsorted(some, codes[own])] = counts[own]
+                sums += times @ self.of(some)
+            yield from (vector if len(codes) else None for vector, (codes, _) in zip(sums, found, strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -111,8 +121,7 @@ def learn_prototypes(
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                vector = _triples().bundle(text)
+            for lang, vector in zip(batch["lang"], _triples().bundles(batch["text"].tolist()), strict=True):
                 if vector is not None:
                     total[lang] = total.get(lang, 0) + vector.astype(np.float64)
         yield pd.DataFrame({"lang": list(total), "vector": [v.tolist() for v in total.values()]})
@@ -134,9 +143,8 @@ def identify(text: Column, langs: list[str], prototypes: np.ndarray) -> Column:
     @F.pandas_udf("lang string, score double")
     def nearest(texts: pd.Series) -> pd.DataFrame:
         found = []
-        for text in texts:
-            vector = _triples().bundle(text) if text and langs else None
-            if vector is None:
+        for vector in _triples().bundles(texts.tolist()):
+            if vector is None or not langs:
                 found.append((UNDETERMINED, 0.0))
                 continue
             cosines = prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-9)
