@@ -8,7 +8,7 @@ or an array, is a value an integer or a string. They use the ``VARIANT`` parser
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,11 +68,28 @@ def enclosed_schema(schema: T.StructType) -> T.StructType:
 
 def parse_json_text(text: Column) -> Column:
     """VARIANT of the text, or NULL when the text is not exactly one JSON value."""
-    whole = F.try_parse_json(enclosed(text))
+    return _only_value(F.try_parse_json(enclosed(text)))
+
+
+def _only_value(whole: Column) -> Column:
+    """The value of parsed :func:`enclosed` text, NULL when anything stands beside it."""
     alone = F.try_variant_get(whole, "$.closed", "boolean") & F.try_variant_get(whole, "$.value[1]", "variant").isNull()
     return F.when(alone, F.try_variant_get(whole, "$.value[0]", "variant"))
 
 
+def with_parsed_json(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with the VARIANT ``v`` of column ``text`` (see :func:`parse_json_text`), parsed once a row.
+
+    The value comes out of one-row generators. Spark would copy a plain column's
+    expression, the parse included, into every filter and column that uses it.
+    """
+    def once(df: DataFrame, value: Column, name: str) -> DataFrame:
+        return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+    whole = once(rows, F.try_parse_json(enclosed(F.col(text))), "_whole")
+    return once(whole, _only_value(F.col("_whole")), "v").drop("_whole")
+
+
 def is_json(text: Column) -> Column:
     """True when the text parses as one JSON value."""
     return parse_json_text(text).isNotNull()

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from draftlens import workspace
 from draftlens.operators import (
+    compositions,
     counters,
     facts,
     flatten,
     graph,
+    item_sets,
     models,
     quality,
     ratings,
@@ -26,9 +28,9 @@ from draftlens.operators import (
     suggest,
     winrates,
 )
-from draftlens.plans import crawl, warehouse
-from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, match_schema
-from draftlens.sources import catalogs, corpus, keys, responses, text_io
+from draftlens.plans import crawl, crawl_runs, warehouse
+from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, ITEM_NAMES, ITEM_SLOTS, match_schema
+from draftlens.sources import catalogs, corpus, keys, match_files, responses, text_io
 from draftlens.sources.tables import (
     API_RESPONSES,
     CHAMPION_CATALOG,
@@ -248,35 +250,39 @@ def catalog_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- distinct matches and true win rates ------------------------------------------
 
 
-def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.distinct_matches(_lines(spark, data_dir))
+def _distinct(spark: SparkSession, data_dir: str, *participant: str, copies: bool = False) -> DataFrame:
+    """Distinct matches with all analytic fields, or with the named ones of their participants only."""
+    schema = match_schema(top=["gameCreation", "gameVersion"], participant=list(participant))
+    return facts.distinct_matches(_lines(spark, data_dir), schema if participant else facts.ANALYTIC_MATCH, copies)
 
 
 def match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact row per distinct match, written as a Parquet table and read back."""
     path = workspace.run_dir(spark, "match_facts")
-    facts.match_facts(_distinct(spark, data_dir)).write.parquet(path)
+    facts.match_facts(_distinct(spark, data_dir, copies=True)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def champion_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate per champion from participants' own results."""
-    return winrates.champion_win_rates(_distinct(spark, data_dir))
+    return winrates.champion_win_rates(_distinct(spark, data_dir, "championId", "win"))
 
 
 def item_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate of participants holding each item."""
-    return winrates.item_win_rates(_distinct(spark, data_dir))
+    return winrates.item_win_rates(_distinct(spark, data_dir, "win", *ITEM_SLOTS))
 
 
 def champion_pair_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and wins of champion pairs on one team."""
-    return winrates.champion_pair_win_rates(_distinct(spark, data_dir))
+    return winrates.champion_pair_win_rates(
+        _distinct(spark, data_dir, "championId", "teamId", "teamPosition", "win")
+    )
 
 
 def champion_item_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate of each champion when holding each item."""
-    return winrates.champion_item_win_rates(_distinct(spark, data_dir))
+    return winrates.champion_item_win_rates(_distinct(spark, data_dir, "championId", "win", *ITEM_SLOTS))
 
 
 def queue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +292,9 @@ def queue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head results per position."""
-    return winrates.champion_matchups(_distinct(spark, data_dir))
+    return winrates.champion_matchups(
+        _distinct(spark, data_dir, "championId", "teamId", "teamPosition", "win")
+    )
 
 
 def champion_trend_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +304,22 @@ def champion_trend_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and champion: games, wins, kills, deaths, assists."""
-    return winrates.player_champion_stats(_distinct(spark, data_dir))
+    return winrates.player_champion_stats(
+        _distinct(spark, data_dir, "puuid", "championId", "win", "kills", "deaths", "assists")
+    )
+
+
+def team_composition_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate per mix of champion classes, by the catalog in force at each match."""
+    distinct = facts.distinct_matches(_lines(spark, data_dir), compositions.TEAM_MATCH)
+    return compositions.team_composition_win_rates(distinct, read_table(spark, data_dir, CHAMPION_CATALOG))
+
+
+def frequent_item_sets(spark: SparkSession, data_dir: str, min_support: float = 0.005) -> DataFrame:
+    """Sets of items held together in at least ``min_support`` of all builds, with their win rate."""
+    return item_sets.frequent_item_sets(
+        facts.distinct_matches(_lines(spark, data_dir), item_sets.BUILD_MATCH), min_support
+    )
 
 
 def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,12 +329,12 @@ def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_players_per_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct players per champion."""
-    return sketches.approx_distinct_players_per_champion(_distinct(spark, data_dir))
+    return sketches.approx_distinct_players_per_champion(_distinct(spark, data_dir, "puuid", "championId"))
 
 
 def approx_game_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated duration percentiles per queue."""
-    return sketches.approx_game_duration_quantiles(facts.match_facts(_distinct(spark, data_dir)))
+    return sketches.approx_game_duration_quantiles(facts.match_facts(_distinct(spark, data_dir, copies=True)))
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +344,7 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected communities of players who shared a match."""
-    return graph.player_communities(facts.match_participants(_distinct(spark, data_dir)))
+    return graph.player_communities(facts.match_participants(_distinct(spark, data_dir, "puuid")))
 
 
 # -- data quality ---------------------------------------------------------------
@@ -460,10 +483,7 @@ def compact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     _, matches = _crawl_inputs(spark, data_dir)
     ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
     combined = keys.combined_paths(key_list_scan(spark, data_dir))
-    fresh = ws.stage_table(crawl.compact_matches(crawl.accepted_envelopes(matches), combined), "compacted")
-    ws.append_corpus(fresh)
-    ws.append_keys(fresh.select(crawl.envelope_path(F.col("match_id"))), "data_combiner", "read_file")
-    return fresh
+    return ws.combine(crawl.accepted_envelopes(matches), combined)
 
 
 def crawl_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,6 +497,25 @@ def crawl_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.run_crawl(ws, api, matches, combined, game_ids)
 
 
+def crawl_in_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each match id was first listed and stored by a crawl that runs month by month."""
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    return crawl_runs.crawl_in_runs(ws, *_crawl_inputs(spark, data_dir))
+
+
+def crawl_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion counters stored after the corpus and every newly fetched match were ingested."""
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    combined = keys.combined_paths(key_list_scan(spark, data_dir))
+    ws.combine(crawl.accepted_envelopes(read_table(spark, data_dir, MATCH_RESPONSES)), combined)
+    fetched = match_files.read_match_folder(spark, ws.corpus_folder())
+    wh, classes = _new_warehouse(spark), _classes(spark, data_dir)
+    wh.create(classes, spark.createDataFrame([], ITEM_NAMES))
+    lines = _lines(spark, data_dir).select(fetched.columns).unionByName(fetched)
+    wh.ingest(lines, classes, workspace.run_dir(spark, "ingest"))
+    return wh.read("champions")
+
+
 # -- warehouse and exports ------------------------------------------------------------
 
 
@@ -506,6 +545,31 @@ def ingest_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.ingest(lines, classes, workspace.run_dir(spark, "ingest"))
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a repair finds and does for each file of the ledger (see :meth:`Warehouse.repair`)."""
+    wh, classes = _new_warehouse(spark), _classes(spark, data_dir)
+    wh.create(classes, spark.createDataFrame([], ITEM_NAMES))
+    wh.record(read_table(spark, data_dir, INGEST_LEDGER))
+    return wh.repair(_lines(spark, data_dir), classes, workspace.run_dir(spark, "repair"))
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All report tasks, from the stored tables of a warehouse filled with the whole corpus."""
+    wh, classes = _new_warehouse(spark), _classes(spark, data_dir)
+    wh.create(classes, _item_names(spark, data_dir))
+    wh.ingest(_lines(spark, data_dir), classes, workspace.run_dir(spark, "ingest"))
+    return wh.reports()
+
+
+def load_match_folder(spark: SparkSession, folder: str, champion_catalog: str, item_catalog: str) -> DataFrame:
+    """Item counts with item names, stored after loading a folder of match files and two catalog files."""
+    wh = _new_warehouse(spark)
+    classes = catalogs.champion_classes(match_files.read_catalog_file(spark, champion_catalog))
+    wh.create(classes, catalogs.item_names(match_files.read_catalog_file(spark, item_catalog)))
+    wh.ingest(match_files.read_match_folder(spark, folder), classes, workspace.run_dir(spark, "ingest"))
+    return wh.named_item_counts()
+
+
 def _merged_warehouse(spark: SparkSession, data_dir: str) -> warehouse.Warehouse:
     """A warehouse fed every corpus file as a batch, in two runs split by file-name hash."""
     wh = _new_warehouse(spark)

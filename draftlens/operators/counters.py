@@ -35,7 +35,12 @@ def _event(kind: str, cid, name, item, flag) -> F.Column:
 
 
 def counter_rows(
-    matches: DataFrame, picks: bool = True, bans: bool = True, items: bool = True, keys: tuple[str, ...] = ()
+    matches: DataFrame,
+    picks: bool = True,
+    bans: bool = True,
+    items: bool = True,
+    keys: tuple[str, ...] = (),
+    lines: bool = False,
 ) -> DataFrame:
     """All counters of the corpus in one pass: ``kind, id, name, itemId, flagged, rows``.
 
@@ -46,6 +51,8 @@ def counter_rows(
     and shuffled once however many counters a job needs. The aggregate is
     partial per task, which absorbs hot keys such as the empty item slot.
     ``keys`` are further columns of ``matches`` to count by, such as the file.
+    With ``lines``, each row also yields one ``file`` event, flagged when its
+    column ``ok`` marks a match line; a row that is not a match has a NULL ``m``.
     """
     null_long, null_str, null_bool = F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(None).cast("boolean")
     people = F.coalesce(F.col("m.participants"), F.array())
@@ -80,6 +87,8 @@ def counter_rows(
                 )
             )
         )
+    if lines:
+        parts.append(F.array(_event("file", null_long, null_str, null_long, F.col("ok"))))
     events = matches.select(*keys, F.explode(F.concat(*parts) if len(parts) > 1 else parts[0]).alias("e"))
     return events.groupBy(*keys, "e.kind", "e.id", "e.name", "e.itemId").agg(
         F.count_if(F.col("e.flag")).alias("flagged"), F.count(F.lit(1)).alias("rows")
@@ -117,7 +126,7 @@ def counters_from_rows(rows: DataFrame) -> DataFrame:
     as a window over the aggregated rows of each id (its names plus one ban
     row), so the counter rows are read once.
     """
-    pb = rows.where(F.col("kind") != "item")
+    pb = rows.where(F.col("kind").isin("pick", "ban"))
     w = Window.partitionBy("id")
     x = pb.select(
         "kind",

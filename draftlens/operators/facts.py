@@ -4,8 +4,8 @@ A match can sit on several corpus lines (several files, or repeated rows).
 The distinct match of a ``gameId`` is its line with the smallest
 ``(file_name, line_no)``, file names in byte order.
 
-Plan: lines are parsed once and deduplicated on ``(file_name, line_no)``;
-a grouped ``min_by`` over ``gameId`` then keeps each game's first line. No
+Plan: lines are parsed once, and a grouped ``min_by`` over ``gameId`` keeps each
+game's first line. No
 self-join: joining the winners back would read and parse the corpus twice.
 """
 
@@ -38,20 +38,23 @@ ANALYTIC_MATCH = match_schema(
 )
 
 
-def distinct_matches(lines: DataFrame, schema: T.StructType = ANALYTIC_MATCH) -> DataFrame:
-    """One row per ``gameId`` outside the sample file: ``game_id, file_name, line_no, m, copies``.
+def distinct_matches(lines: DataFrame, schema: T.StructType = ANALYTIC_MATCH, copies: bool = False) -> DataFrame:
+    """One row per ``gameId`` outside the sample file: ``game_id, file_name, line_no, m``.
 
-    ``copies`` counts the accepted lines carrying the game. After the line
-    dedup, one grouped ``min_by`` per game keeps the line with the smallest
-    key; it aggregates partially per task, so a game copied many times is
-    reduced before the shuffle, and the corpus is scanned and parsed once.
+    One grouped ``min_by`` per game keeps the line with the smallest key. It
+    aggregates partially per task, so a game copied many times is reduced
+    before the shuffle, and repeated rows of one line need no step of their
+    own. With ``copies``, a column of that name counts the accepted lines that
+    carry the game; only then are repeated rows removed first.
     """
-    m = corpus.matches(lines, schema)
-    per_game = m.groupBy(F.col("m.gameId").alias("game_id")).agg(
-        F.min_by(F.struct("file_name", "line_no", "m"), F.struct("file_name", "line_no")).alias("w"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return per_game.select("game_id", "w.file_name", "w.line_no", "w.m", "copies")
+    if copies:
+        m = corpus.matches(lines, schema)
+    else:
+        m = corpus.parse_lines(lines, schema).where("ok")
+    first = F.min_by(F.struct("file_name", "line_no", "m"), F.struct("file_name", "line_no")).alias("w")
+    count = [F.count(F.lit(1)).alias("copies")] if copies else []
+    per_game = m.groupBy(F.col("m.gameId").alias("game_id")).agg(first, *count)
+    return per_game.select("game_id", "w.file_name", "w.line_no", "w.m", *(["copies"] if copies else []))
 
 
 def patch_of(version) -> F.Column:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from draftlens.functions.json import has_top_level, is_array, is_object, json_int, json_string, parse_json_text
+from draftlens.functions.json import has_top_level, is_array, is_object, json_int, json_string, with_parsed_json
 from draftlens.functions.keys import draw_key
 from draftlens.operators.ranking import hash_order_positions
 from draftlens.schemas import LADDER
@@ -36,7 +36,7 @@ DEFAULT_SEED = "42"
 
 def _parsed(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body ``v`` and whether it is an object or an array."""
-    with_v = responses.withColumn("v", parse_json_text(F.col("body")))
+    with_v = with_parsed_json(responses, "body")
     return with_v.withColumn("is_obj", is_object(F.col("v"))).withColumn("is_arr", is_array(F.col("v")))
 
 
@@ -70,8 +70,8 @@ def resolve_player_ids(api: DataFrame, names: DataFrame) -> DataFrame:
     return first.select(F.col("request_key").alias("summonerName"), F.col("first").alias("puuid"))
 
 
-def expand_match_ids(api: DataFrame, players: DataFrame, max_attempt: int = 2) -> DataFrame:
-    """``puuid, match_id``: the ids listed by each player's first successful history request.
+def match_id_lists(api: DataFrame, players: DataFrame, max_attempt: int = 2) -> DataFrame:
+    """``puuid, match_ids``: the list of each player's first successful history request, empty lists included.
 
     Only attempts 1..``max_attempt`` count; a body succeeds when it is a JSON array.
     """
@@ -81,14 +81,17 @@ def expand_match_ids(api: DataFrame, players: DataFrame, max_attempt: int = 2) -
             wanted, "request_key", "left_semi"
         )
     )
-    ok = hist.where(F.col("is_arr"))
-    first = _first_success(ok, "request_key", F.col("body"))
+    first = _first_success(hist.where(F.col("is_arr")), "request_key", F.col("body"))
     return first.select(
-        F.col("request_key").alias("puuid"),
-        F.explode(F.from_json("first", T.ArrayType(T.StringType()))).alias("match_id"),
+        F.col("request_key").alias("puuid"), F.from_json("first", T.ArrayType(T.StringType())).alias("match_ids")
     )
 
 
+def expand_match_ids(api: DataFrame, players: DataFrame, max_attempt: int = 2) -> DataFrame:
+    """``puuid, match_id``: the ids that :func:`match_id_lists` finds, one row each."""
+    return match_id_lists(api, players, max_attempt).select("puuid", F.explode("match_ids").alias("match_id"))
+
+
 def accepted_envelopes(matches: DataFrame) -> DataFrame:
     """``match_id, attempt, fetched_at, body, game_id``: the first success per requested match id.
 
@@ -108,11 +111,6 @@ def accepted_envelopes(matches: DataFrame) -> DataFrame:
     )
 
 
-def accept_match_payloads(matches: DataFrame) -> DataFrame:
-    """``match_id, attempt, fetched_at, game_id`` of each accepted envelope."""
-    return accepted_envelopes(matches).select("match_id", "attempt", "fetched_at", "game_id")
-
-
 def envelope_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file, match_id, body``: one JSON envelope document per file of ``folder``.
 
@@ -249,6 +247,32 @@ class CrawlWorkspace:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def settled(self, name: str, schema: str) -> DataFrame:
+        """Rows that earlier runs settled in table ``name``."""
+        found = read_if_present(self.spark, f"{self.root}/settled/{name}", schema=schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
+
+    def settle(self, name: str, rows: DataFrame, month: dt.date) -> DataFrame:
+        """Add a run's new rows to table ``name`` and return them."""
+        new = self.stage_table(rows.withColumn("month", F.lit(month)), name)
+        new.write.mode("append").parquet(f"{self.root}/settled/{name}")
+        return new
+
+    def combine(self, envelopes: DataFrame, combined: DataFrame | None = None) -> DataFrame:
+        """Append the match lines of envelopes that no combine ledger names to the corpus; returns them.
+
+        The ledgers are this workspace's own and, if given, ``combined`` (``key``).
+        """
+        done = self.keys("data_combiner", "read_file")
+        done = done if combined is None else done.unionByName(combined.select("key"))
+        fresh = self.stage_table(compact_matches(envelopes, done), "compacted")
+        self.append_corpus(fresh)
+        self.append_keys(fresh.select(envelope_path(F.col("match_id"))), "data_combiner", "read_file")
+        return fresh
+
+    def corpus_folder(self) -> str:
+        return f"{self.root}/corpus"
+
     def append_corpus(self, lines: DataFrame) -> str:
         """Append JSON Lines (column ``line``) to the crawl's corpus folder."""
         path = f"{self.root}/corpus/matches-{self._stamp()}.jsonl"
@@ -281,7 +305,5 @@ def run_crawl(
     ws.store_envelopes(accepted_envelopes(matches))
     envelopes = ws.envelopes()
     ws.append_keys(envelopes.select("match_id"), "match", "read_match")
-    fresh = ws.stage_table(compact_matches(envelopes, combined), "compacted")
-    ws.append_corpus(fresh)
-    ws.append_keys(fresh.select(envelope_path(F.col("match_id"))), "data_combiner", "read_file")
+    ws.combine(envelopes, combined)
     return corpus_status(expanded, envelopes.select("match_id"), matches, corpus_game_ids)

@@ -13,8 +13,10 @@ would have its bans counted k times, and an id only banned in one batch would
 split into a NULL-name row. Instead each batch (one corpus file) stores its
 counters at their own grains in one *delta* table partitioned by batch:
 ``kind, id, name, itemId, flagged, rows`` where ``kind`` is ``pick`` (per id
-and name; flagged = DUO), ``ban`` (per id; flagged = won) or ``item`` (per
-champion and item).
+and name; flagged = DUO), ``ban`` (per id; flagged = won), ``item`` (per
+champion and item) or ``file`` (its lines; flagged = match lines). The last kind
+gives every file a row, so a file that lost its matches still replaces its old
+counters.
 
 ``champions`` and ``items`` are then rebuilt from the sums of the deltas of the
 ledger's batches, so any split of the files into runs gives the one-run
@@ -31,14 +33,18 @@ An ingest run, for the files the ledger does not name:
 A failure at any step leaves the ledger without the files, so a rerun redoes
 them; partition overwrite makes the rerun replace, not add. Readers may see
 ``champions`` and ``items`` out of step with the ledger until step 4 ends.
+
+:meth:`Warehouse.repair` brings everything back in line with the files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.operators import counters
+from draftlens.operators import counters, menu, suggest
 from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, ITEM_NAMES, ITEMS, LEDGER
 from draftlens.sources import corpus
 from draftlens.workspace import read_if_present
@@ -58,9 +64,9 @@ def batch_id(file_name) -> F.Column:
     return F.md5(file_name)
 
 
-def file_deltas(matches: DataFrame) -> DataFrame:
-    """Per-file counter rows of distinct match lines ``file_name, line_no, m``."""
-    return counters.counter_rows(matches, keys=("file_name",))
+def parsed_files(lines: DataFrame) -> DataFrame:
+    """Every line once, parsed for the counters: ``file_name, line_no, m, ok, rejected``."""
+    return corpus.each_once(corpus.parse_lines(lines, COUNTER_MATCH, include_sample=True))
 
 
 def tables_from_deltas(deltas: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,36 +119,59 @@ class Warehouse:
 
     # -- batches -----------------------------------------------------------
 
-    def write_deltas(self, matches: DataFrame, batch: F.Column | None = None) -> None:
-        """Overwrite the delta partitions of every batch present in ``matches``.
+    def _write_batches(self, rows: DataFrame, table: str) -> None:
+        """Overwrite the partitions of the batches present in ``rows``.
 
-        A batch is a corpus file unless ``batch`` names another key, such as a
-        stream's micro-batch id. One write covers all counters of all batches;
-        the counter rows (a few per champion and item) are clustered by batch
-        first, so each batch partition is written as one file.
+        Rebalancing gathers a small batch in one file and lets adaptive
+        execution cut a large one, so no task writes more than its share.
         """
-        key = batch_id(F.col("file_name")) if batch is None else batch
         (
-            file_deltas(matches)
-            .withColumn("batch_id", key)
-            .repartition("batch_id")
+            rows.hint("rebalance", "batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(f"{self.root}/deltas")
+            .parquet(f"{self.root}/{table}")
         )
 
+    def write_deltas(self, parsed: DataFrame, batch: F.Column | None = None) -> None:
+        """Overwrite the deltas of every batch present in ``parsed`` (see :func:`parsed_files`).
+
+        A batch is a corpus file unless ``batch`` names another key, such as a
+        stream's micro-batch id; its files are then counted together.
+        """
+        matches = parsed.withColumn("m", F.when(F.col("ok"), F.col("m")))
+        if batch is None:
+            rows = counters.counter_rows(matches, keys=("file_name",), lines=True)
+            batch = batch_id(F.col("file_name"))
+        else:
+            rows = counters.counter_rows(matches, lines=True).withColumn("file_name", F.lit(None).cast("string"))
+        self._write_batches(rows.withColumn("batch_id", batch), "deltas")
+
+    def clear_deltas(self, files: DataFrame) -> None:
+        """Replace the counters of ``files`` (``file_name``) by a row that counts nothing."""
+        none = F.lit(0).cast("bigint")
+        empty = files.select(
+            "file_name",
+            F.lit("file").alias("kind"),
+            F.lit(None).cast("bigint").alias("id"),
+            F.lit(None).cast("string").alias("name"),
+            F.lit(None).cast("bigint").alias("itemId"),
+            none.alias("flagged"),
+            none.alias("rows"),
+            batch_id(F.col("file_name")).alias("batch_id"),
+        )
+        self._write_batches(empty, "deltas")
+
     def write_quarantine(self, rejected: DataFrame, batch: F.Column | None = None) -> None:
         """Overwrite the quarantine partitions of the batches present in ``rejected``."""
         key = batch_id(F.col("file_name")) if batch is None else batch
-        (
-            rejected.withColumn("batch_id", key)
-            .repartition("batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{self.root}/quarantine")
-        )
+        self._write_batches(rejected.withColumn("batch_id", key), "quarantine")
+
+    def quarantine(self) -> DataFrame:
+        """Rejected lines of all batches: ``file_name, line_no, reason, line``."""
+        schema = "file_name string, line_no bigint, reason string, line string, batch_id string"
+        found = read_if_present(self.spark, f"{self.root}/quarantine", schema=schema)
+        return (self.spark.createDataFrame([], schema) if found is None else found).drop("batch_id")
 
     def rebuild(self, classes: DataFrame, files: DataFrame | None = None) -> None:
         """Overwrite ``champions`` and ``items`` from the deltas of ``files`` (all batches when None)."""
@@ -156,38 +185,33 @@ class Warehouse:
 
     def merge(self, lines: DataFrame, classes: DataFrame) -> None:
         """Merge every file of ``lines`` as a batch; replaying a batch replaces its deltas."""
-        parsed = corpus.parse_lines(lines, COUNTER_MATCH)
-        self.write_deltas(
-            parsed.where("ok").select("file_name", "line_no", "m").dropDuplicates(corpus.LINE_KEY)
-        )
+        self.write_deltas(parsed_files(lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))))
         self.rebuild(classes)
 
+    def _stage(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def ingest(self, lines: DataFrame, classes: DataFrame, run: str) -> DataFrame:
         """Ingest every file of ``lines`` that the ledger does not name.
 
         Returns ``file_name, count`` per new file, ``count`` being its distinct
-        match lines. ``run`` is a fresh folder for this run's file list, which
-        is written first so that later steps do not re-derive it from a ledger
-        they are about to change.
+        match lines. ``run`` is a fresh folder for this run's parsed lines and
+        file list: the lines are parsed once, survive a lost executor, and
+        later steps do not re-derive them from a ledger they are about to change.
         """
         ledger_names = self.read("config").select("file_name")
         candidates = lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
-        new_lines = candidates.join(ledger_names, "file_name", "left_anti")
-        parsed = (
-            corpus.parse_lines(new_lines, COUNTER_MATCH, include_sample=True).dropDuplicates(corpus.LINE_KEY).persist()
+        parsed = self._stage(
+            parsed_files(candidates.join(ledger_names, "file_name", "left_anti")), f"{run}/lines"
         )
-        try:
-            parsed.groupBy("file_name").agg(F.count_if("ok").cast("int").alias("count")).write.parquet(
-                f"{run}/new_files"
-            )
-            new_files = self.spark.read.parquet(f"{run}/new_files")
-            self.write_quarantine(corpus.rejected_rows(parsed))
-            self.write_deltas(parsed.where("ok").select("file_name", "line_no", "m"))
-            self.rebuild(classes, ledger_names.unionByName(new_files.select("file_name")))
-            new_files.select("file_name", "count").write.insertInto(self.table("config"))
-            return new_files
-        finally:
-            parsed.unpersist()
+        counts = parsed.groupBy("file_name").agg(F.count_if("ok").cast("int").alias("count"))
+        new_files = self._stage(counts, f"{run}/new_files")
+        self.write_quarantine(corpus.rejected_rows(parsed))
+        self.write_deltas(parsed)
+        self.rebuild(classes, ledger_names.unionByName(new_files.select("file_name")))
+        new_files.select("file_name", "count").write.insertInto(self.table("config"))
+        return new_files
 
     def restore(self, lines: DataFrame, ledger: DataFrame) -> None:
         """Recreate the deltas and ledger rows of files an earlier warehouse already ingested.
@@ -197,5 +221,84 @@ class Warehouse:
         """
         files = ledger.select("file_name").distinct()
         done = lines.join(files, "file_name", "left_semi").where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
-        self.write_deltas(corpus.matches(done, COUNTER_MATCH))
+        self.write_deltas(parsed_files(done))
+        self.record(ledger)
+
+    def record(self, ledger: DataFrame) -> None:
+        """Append ledger rows ``file_name, count`` as they are."""
         ledger.select("file_name", F.col("count").cast("int")).write.insertInto(self.table("config"))
+
+    # -- repair ------------------------------------------------------------
+
+    def _open_repairs(self) -> DataFrame | None:
+        """What repairs that never finished had noted, or None when no repair was ever begun."""
+        noted = read_if_present(self.spark, f"{self.root}/repairs")
+        done = read_if_present(self.spark, f"{self.root}/repairs_done")
+        return noted if noted is None or done is None else noted.join(done, "repair", "left_anti")
+
+    def _recorded(self) -> DataFrame:
+        """``file_name, recorded, entries``: the ledger per file.
+
+        A repair that failed while it rewrote the ledger may have lost rows.
+        It had noted them, and its notes then count instead of the ledger.
+        """
+        ledger = self.read("config").groupBy("file_name").agg(
+            F.sum("count").alias("recorded"), F.count(F.lit(1)).alias("entries")
+        )
+        noted = self._open_repairs()
+        if noted is None:
+            return ledger
+        first = noted.groupBy("file_name").agg(F.min_by(F.struct("recorded", "entries"), "repair").alias("n"))
+        rows = first.select("file_name", "n.recorded", "n.entries", F.lit(0).alias("rank")).unionByName(
+            ledger.withColumn("rank", F.lit(1))
+        )
+        best = rows.groupBy("file_name").agg(F.min_by(F.struct("recorded", "entries"), "rank").alias("n"))
+        return best.select("file_name", "n.recorded", "n.entries")
+
+    def repair(self, lines: DataFrame, classes: DataFrame, run: str) -> DataFrame:
+        """Bring counters and ledger in line with the current ``lines`` of the ledger's files.
+
+        Returns ``file_name, recorded, current, action`` per file of the
+        ledger. ``dropped`` files have no lines any more, or are the sample;
+        ``kept`` files have one ledger row with the right count; the others are
+        ``recounted``. Afterwards the ledger holds one row per file that is not
+        dropped, and ``champions`` and ``items`` cover exactly these files,
+        whatever the tables held before. Files the ledger does not name stay out.
+
+        What was found is noted before anything is changed, so a rerun after a
+        failure at any step starts from the same ledger. ``run`` is a fresh folder.
+        """
+        recorded = self._stage(self._recorded(), f"{run}/recorded")
+        named = lines.join(recorded.select("file_name"), "file_name", "left_semi")
+        parsed = self._stage(parsed_files(named), f"{run}/lines")
+        current = parsed.groupBy("file_name").agg(F.count_if("ok").alias("current"))
+        is_sample = F.col("file_name") == F.lit(corpus.SAMPLE_FILE)
+        as_recorded = (F.col("entries") == 1) & (F.col("recorded") == F.col("current"))
+        action = (
+            F.when(F.col("current").isNull() | is_sample, F.lit("dropped"))
+            .when(as_recorded, F.lit("kept"))
+            .otherwise(F.lit("recounted"))
+        )
+        found = self._stage(recorded.join(current, "file_name", "left").withColumn("action", action), f"{run}/found")
+        repair = F.lit(dt.datetime.now(dt.timezone.utc).isoformat())
+        found.withColumn("repair", repair).write.mode("append").parquet(f"{self.root}/repairs")
+
+        left = found.where(F.col("action") != "dropped")
+        self.write_quarantine(corpus.rejected_rows(parsed.where(~is_sample)))
+        self.write_deltas(parsed.where(~is_sample))
+        self.clear_deltas(found.where(F.col("action") == "dropped"))
+        self.rebuild(classes, left)
+        left.select("file_name", F.col("current").cast("int")).write.insertInto(self.table("config"), overwrite=True)
+        self._open_repairs().select("repair").distinct().write.mode("append").parquet(f"{self.root}/repairs_done")
+        return found.select("file_name", "recorded", F.coalesce("current", F.lit(0)).alias("current"), "action")
+
+    # -- stored results ----------------------------------------------------
+
+    def named_item_counts(self) -> DataFrame:
+        """``championId, itemId, pick, item_name`` from the stored tables; NULL for items without a name."""
+        names = self.read("items_names").select(F.col("id").alias("itemId"), F.col("name").alias("item_name"))
+        return self.read("items").join(names, "itemId", "left").select("championId", "itemId", "pick", "item_name")
+
+    def reports(self, seed: str = suggest.DEFAULT_SEED) -> DataFrame:
+        """All report tasks from the stored tables alone (see :func:`menu.all_reports`)."""
+        return menu.all_reports(self.read("champions"), self.read("items"), self.read("items_names"), seed)

@@ -101,7 +101,17 @@ def matches(lines: DataFrame, schema: T.StructType, include_sample: bool = False
     Invalid lines are dropped before the dedup shuffle, and so is the text.
     """
     parsed = parse_lines(lines, schema, include_sample)
-    return parsed.where("ok").select("file_name", "line_no", "m").dropDuplicates(LINE_KEY)
+    return each_once(parsed.where("ok").select("file_name", "line_no", "m"))
+
+
+def each_once(parsed: DataFrame) -> DataFrame:
+    """Parsed lines without further copies of a ``(file_name, line_no)``.
+
+    Copies are rare, so looking for them in each task before the shuffle would
+    sort every match and remove almost nothing. The rows are dealt out by key
+    first and compared once.
+    """
+    return parsed.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def accepted_lines(lines: DataFrame, include_sample: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.json import has_top_level, is_object, json_int, parse_json_text
+from draftlens.functions.json import has_top_level, is_object, json_int, with_parsed_json
 
 RESPONSE_COLUMNS = ["stage", "request_key", "attempt", "fetched_at", "body"]
 
@@ -29,7 +29,7 @@ def all_responses(api: DataFrame, matches: DataFrame) -> DataFrame:
 
 def classify(responses: DataFrame) -> DataFrame:
     """Adds ``v`` (the parsed body), ``ok`` and ``status_code`` (failures only)."""
-    parsed = responses.withColumn("v", parse_json_text(F.col("body")))
+    parsed = with_parsed_json(responses, "body")
     obj = is_object(F.col("v"))
     failed = (
         F.col("v").isNull()
