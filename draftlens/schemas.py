@@ -84,10 +84,6 @@ def match_schema(
     return T.StructType(fields)
 
 
-FULL_MATCH = match_schema(
-    top=list(MATCH_TYPES), participant=list(PARTICIPANT_TYPES), team=list(TEAM_TYPES)
-)
-
 # Fields the champion and item counters need, and nothing else.
 COUNTER_MATCH = match_schema(
     participant=["championId", "championName", "role", *ITEM_SLOTS],

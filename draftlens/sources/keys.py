@@ -43,15 +43,13 @@ def _role(file_name: Column) -> tuple[Column, Column]:
 def pending_keys(keys: DataFrame) -> DataFrame:
     """``stage, key``: distinct listed keys of each stage that its ledger does not hold.
 
-    Both sides are made distinct before the anti join: a match-id list repeats
-    its earlier ids many times, and the partial aggregate behind ``distinct``
-    collapses the repeats in each task before anything is shuffled.
+    One pass and one grouped aggregate: a match-id list repeats its earlier ids
+    many times, and each task collapses the repeats before anything is shuffled.
     """
     stage, role = _role(F.col("file_name"))
     tagged = keys.select(stage.alias("stage"), role.alias("role"), "key").where(F.col("stage").isNotNull())
-    listed = tagged.where(F.col("role") == "list").select("stage", "key").distinct()
-    done = tagged.where(F.col("role") == "ledger").select("stage", "key").distinct()
-    return listed.join(done, ["stage", "key"], "left_anti")
+    per_key = tagged.groupBy("stage", "key").agg(F.bool_and(F.col("role") == "list").alias("open"))
+    return per_key.where("open").select("stage", "key")
 
 
 def combined_paths(keys: DataFrame) -> DataFrame:
