@@ -55,7 +55,7 @@ def run_month(ws: crawl.CrawlWorkspace, api: DataFrame, matches: DataFrame, mont
     accepted = crawl.accepted_envelopes(wanted.join(stored, "request_key", "left_anti"))
     new = ws.settle("matches", accepted.select("match_id", "attempt", "body"), month)
     ws.append_keys(new.select("match_id"), "match", "read_match")
-    ws.combine(new)
+    ws.combine(ws.settled("matches", MATCHES))  # also those of a run that failed before this step
 
 
 def crawl_in_runs(ws: crawl.CrawlWorkspace, api: DataFrame, matches: DataFrame) -> DataFrame:
