@@ -17,7 +17,8 @@ Everything is built-in Spark functions. A pattern's matches come from
 as running sums. Only matches and the words beside them are exploded.
 
 Defined results: a NULL text is empty. Positions are code points, the end
-exclusive. Rows of equal doc_id and text have the same spans.
+exclusive. Rows of equal doc_id and text have the same spans; beside a protected
+value they count as one text, in a term's share of the corpus each counts.
 """
 
 from __future__ import annotations
@@ -122,14 +123,8 @@ def disclosing_terms(docs: DataFrame, beside: DataFrame, disclosure: float, min_
     ).where(F.col("contexts") >= min_contexts)
     together = workspace.materialize(together, "disclosure-pairs")
     entities = beside.groupBy("entity").agg(F.count_distinct("doc_key").alias("with_entity"))
-    words = docs.select(
-        document_key(F.col("doc_id"), F.col("text")).alias("doc_key"),
-        F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{L}++")).alias("term"),
-    )
-    terms = (
-        words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term", "doc_key").agg(F.lit(1))
-        .groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    )
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{L}++"))).alias("term"))
+    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     n = docs.count()
     information = F.log2(n / F.col("with_entity"))
     revealed = F.log2(n * F.col("both") / (F.col("with_entity") * F.col("with_term")))
