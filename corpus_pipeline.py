@@ -9,7 +9,7 @@ documents: labels and the benchmark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens import workspace
@@ -23,18 +23,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.withColumn("_score", score).where(F.col("_score") >= queries.QUALITY_CUT).drop("_score")
 
 
+def _document() -> Column:
+    """What tells documents apart: their id and a hash of their text, as ids may be missing or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
+
+
+def _same(docs: DataFrame, named: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(named["doc_id"]) & (F.xxhash64(docs["text"]) == named["text_hash"])
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near copies: the one with the smallest id."""
-    classes = ngram_join.near_copies(docs)
-    dropped = classes.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class of near copies: the one with the smallest id, a missing id being the smallest.
+
+    Repeated rows are copies too, and different texts under one id are separate documents. Texts without words stay.
+    """
+    classes = ngram_join.near_copies(docs.select(_document(), "text"))
+    rows = workspace.materialize(classes.where("n_shingles > 0"), "near-copies").groupBy("doc_id", "component_id").count()
+    dropped = rows.where("doc_id != component_id").select("doc_id.*")
+    repeated = rows.where("doc_id = component_id and count > 1").select("doc_id.*")
+    others = dropped.unionByName(repeated)
+    single = docs.join(others, _same(docs, others), "left_anti")
+    return single.unionByName(docs.join(repeated, _same(docs, repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
-    found = positional_index.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    dropped = found.where(queries.contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    found = positional_index.contamination(docs.select(_document(), "text"), read_table(spark, data_dir, "benchmark"))
+    dropped = found.where(queries.contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id.*")
+    return docs.join(dropped, _same(docs, dropped), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
