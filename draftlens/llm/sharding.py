@@ -1,20 +1,20 @@
 """Spread documents over shards of equal bytes and keep linked documents together: balanced label propagation.
 
 Documents of equal text are linked. Every document starts in a shard drawn from
-its id. In each round a document wants to move to the shard that holds most
-bytes of its link group, if that shard has room and holds more of the group
-than its own does. A shard takes no more than its quota, its equal part of all
-bytes: if more wants in, a seeded draw decides who moves now. A group larger
-than a quota thus fills one shard after another. The rounds end when nobody
-moves.
+its id, and each link group then gathers in the shard that holds most of it. As
+every document of a group is linked with all others, one vote settles a group.
 
-Unlinked documents even out the rest: what a shard holds beyond its quota,
-unlinked and small documents first, fills the gaps of the others. Shard sizes
-then differ by about the size of the small documents at the cuts.
+A shard takes no more than its quota, its equal part of all bytes. So groups
+that are large beside a quota take turns, the largest first: a group goes to the
+shard with most of it among those that have room for all of it. If none has, it
+fills the emptiest shard and goes on with the rest, and so lies in as few shards
+as it can. There are at most 256 such groups a shard, whatever the corpus, so
+their turns are taken on counts alone.
 
-A round reads one row of numbers per linked document; votes are summed per
-group and shard before they are joined back, so a group with a third of all
-documents stays spread over many tasks.
+The other documents even out the rest: what a shard holds beyond its quota,
+unlinked and small documents first, fills the gaps of the others. Shard sizes
+then differ by about the size of the small documents at the cuts. Small groups
+move as a whole, except for one at each cut that falls among them.
 
 Defined results: a NULL text has size 1 and is linked with other NULL texts,
 not with empty ones. Repeated rows are placed one by one. Fewer documents than
@@ -23,18 +23,17 @@ shards leave shards empty, and no documents give no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens import workspace
 from draftlens.llm.running import running_total
 
-_BLOCK_BITS = 12
-
-
-def _share(*parts: Column) -> Column:
-    """A uniform number in [0, 1) from a hash."""
-    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(float(1 << 53))
+_BLOCK_BITS = 13
+_LARGE = 256
+"""A group with more than this part of a quota is large."""
 
 
 def _loads(rows: DataFrame, shards: int) -> list[int]:
@@ -42,40 +41,27 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def _at(values: list[float], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(float(v)) for v in values]), (index + 1).cast("int"))
-
-
-def propagate(linked: DataFrame, shards: int, quota: float, max_rounds: int) -> DataFrame:
-    """Rounds of label propagation over rows of ``link, size, draw, shard``; the moves change ``shard``."""
-    for turn in range(max_rounds):
-        loads = _loads(linked, shards)
-        room = [max(quota - x, 0) for x in loads]
-        held = linked.groupBy("link", "shard").agg(F.sum("size").alias("bytes"))
-        rank = F.struct("bytes", F.xxhash64("link", "shard").alias("tie"), "shard")
-        best = held.groupBy("link").agg(
-            F.max(F.when(_at(room, F.col("shard")) > 0, rank)).alias("best"), F.sum("bytes").alias("whole")
-        )
-        # A group whose largest part is in a full shard gathers in an open one that can take all of it.
-        gathers = (_at(room, F.col("shard")) == 0) & (F.col("whole") <= _at(room, F.col("best.shard")))
-        wants = held.join(best, "link").select(
-            "link", "shard", F.when((F.col("best") > rank) | gathers, F.col("best.shard")).alias("want")
-        )
-        wanting = linked.join(wants, ["link", "shard"]).select(*linked.columns, "want")
-        wanting = workspace.materialize(wanting, "shard-wants")
-        asked = {
-            r["want"]: r["bytes"]
-            for r in wanting.where("want is not null").groupBy("want").agg(F.sum("size").alias("bytes")).collect()
-        }
-        if not asked:
-            break
-        chance = [min(1.0, room[s] / asked[s]) if asked.get(s) else 0.0 for s in range(shards)]
-        moves = F.col("want").isNotNull() & (_share(F.lit(turn), F.col("draw")) < _at(chance, F.col("want")))
-        linked = wanting.withColumn("shard", F.when(moves, F.col("want")).otherwise(F.col("shard"))).drop("want")
-    return linked
-
-
-def assign_shards(docs: DataFrame, shards: int = 16, max_rounds: int = 12, seed: int = 0) -> DataFrame:
+def settle(groups: list[tuple[int, dict[int, int]]], shards: int, quota: float) -> list[list[tuple[int, int]]]:
+    """How many documents of each group go to which shards; a group is its documents' size and their number by shard."""
+    room = [quota] * shards
+    homes: list[list[tuple[int, int]]] = [[] for _ in groups]
+    for g in sorted(range(len(groups)), key=lambda g: -groups[g][0] * sum(groups[g][1].values())):
+        size, votes = groups[g]
+        left = sum(votes.values())
+        while left:
+            fits = [s for s in range(shards) if left * size <= room[s]]
+            if fits:
+                shard, taken = max(fits, key=lambda s: (votes.get(s, 0), room[s])), left
+            else:
+                shard = max(range(shards), key=lambda s: (room[s], votes.get(s, 0)))
+                taken = min(left, max(1, int(room[shard] // size)))
+            homes[g].append((shard, taken))
+            room[shard] -= taken * size
+            left -= taken
+    return homes
+
+
+def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot``; ``size`` is the text's UTF-8 bytes plus 1, slots count from 0."""
     text = F.col("text").cast("string")
     sized = docs.select(
@@ -88,18 +74,34 @@ def assign_shards(docs: DataFrame, shards: int = 16, max_rounds: int = 12, seed:
     sized = workspace.materialize(sized, "shard-sizes")
     total = sized.agg(F.sum("size")).first()[0] or 0
     quota = total / shards
-    groups = sized.groupBy("link").agg(F.count(F.lit(1)).alias("members"))
-    marked = workspace.materialize(
-        sized.join(groups, "link").withColumn("linked", F.col("members") > 1).drop("members"), "shard-links"
-    )
-    linked = propagate(marked.where("linked"), shards, quota, max_rounds)
-    # Linked documents first, then large ones, then by draw: what lies beyond the quota is small and unlinked.
+    votes = workspace.materialize(sized.groupBy("link", "size", "shard").agg(F.count(F.lit(1)).alias("votes")), "shard-votes")
+    groups = votes.groupBy("link", "size").agg(
+        F.sum("votes").alias("members"),
+        F.max(F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard"))["shard"].alias("home"),
+        F.map_from_entries(F.collect_list(F.struct("shard", "votes"))).alias("votes"),
+    ).where("members > 1")
+    is_large = F.col("members") * F.col("size") > quota / _LARGE
+    large = groups.where(is_large).orderBy("link", "size").collect()
+    homes = settle([(g["size"], g["votes"]) for g in large], shards, quota)
+    settled = F.broadcast(docs.sparkSession.createDataFrame(
+        [(g["link"], g["size"], [s for s, _ in h], list(accumulate(n for _, n in h))) for g, h in zip(large, homes, strict=True)],
+        "link long, size long, homes array<int>, ends array<long>",
+    ))
+    in_large = workspace.materialize(sized.join(settled, ["link", "size"]), "shard-large-groups")
+    filled_homes = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
+    in_large = running_total(in_large, "link", "draw", F.lit(1), "rank").withColumn("shard", F.get("homes", filled_homes))
+    others = sized.join(settled, ["link", "size"], "left_anti").join(
+        groups.where(~is_large).select("link", "size", "home"), ["link", "size"], "left"
+    ).withColumn("shard", F.coalesce("home", "shard"))
+    # Large groups first, then small ones, each in one piece, then other documents from large to small: what lies
+    # beyond the quota is small and unlinked.
     bits = F.least(F.floor(F.log2(F.col("size").cast("double"))), F.lit(31)).cast("long")
-    place = F.shiftleft(F.lit(31).cast("long") - bits, 58).bitwiseOR(F.shiftrightunsigned("draw", 6))
+    by_size = F.shiftleft(F.lit(31).cast("long") - bits, 57).bitwiseOR(F.shiftrightunsigned("draw", 7))
+    by_link = F.shiftrightunsigned(F.xxhash64("link"), 2).bitwiseOR(F.lit(-(1 << 62)))
+    columns = ["doc_id", "size", "text_crc32", "shard", "draw"]
     placed = workspace.materialize(
-        linked.unionByName(marked.where("not linked")).withColumn(
-            "place", F.when(F.col("linked"), F.shiftrightunsigned(place, 1).bitwiseOR(F.lit(-(1 << 63))))
-            .otherwise(F.shiftrightunsigned(place, 1))
+        in_large.select(*columns, F.shiftrightunsigned("draw", 2).bitwiseOR(F.lit(-(1 << 63))).alias("place")).unionByName(
+            others.select(*columns, F.when(F.col("home").isNotNull(), by_link).otherwise(by_size).alias("place"))
         ),
         "shard-places",
     )
@@ -117,7 +119,6 @@ def assign_shards(docs: DataFrame, shards: int = 16, max_rounds: int = 12, seed:
     spare = running_total(
         over.where("spare").withColumn("all", F.lit(0)), "all", "place", F.col("size"), "line", _BLOCK_BITS
     ).withColumn("shard", filled.cast("int"))
-    columns = ["doc_id", "size", "text_crc32", "shard", "draw"]
     final = workspace.materialize(over.where("not spare").select(*columns).unionByName(spare.select(*columns)), "shards")
     return running_total(final, "shard", "draw", F.lit(1), "slot").select(
         "doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot")

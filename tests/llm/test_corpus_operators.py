@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -129,3 +130,16 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(len(h) > 1 for h in homes.values()) <= 4
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize(("copies", "fewest"), [(2000, 6), (1000, 4)])
+def test_a_group_larger_than_a_shard_lies_in_as_few_as_it_can(spark, copies, fewest):
+    rows = [(i, f"{i:049}") for i in range(3000)] + [(5000 + i, f"{i % 500:049}b"[1:]) for i in range(1000)]
+    rows += [(9000 + i, "h" * 49) for i in range(copies)]
+    homes, sizes = {}, Counter()
+    for r in sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        homes.setdefault(r.text_crc32, set()).add(r.shard)
+        sizes[r.shard] += r.size
+    assert len(homes.pop(zlib.crc32(b"h" * 49))) == fewest
+    assert sum(len(h) > 1 for h in homes.values()) == 0
+    assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) <= 100
