@@ -98,6 +98,18 @@ def test_a_term_that_always_stands_by_an_address_is_removed(spark):
     assert all(out[i] == rows[i] for i in range(6, len(rows)))
 
 
+def test_a_disclosing_term_is_removed_wherever_it_stands(spark):
+    # Names and addresses are made up for the test.
+    rows = [f"Zebediah {words(i, 40, 'aeiou')} zeb@example.org {words(i + 50, 9, 'lmnr')} Zebediah" for i in range(6)]
+    rows += [f"{words(70, 9, 'aeiou')} zebediah again, zebediah@example.com"]
+    rows += [f"an example of {words(i + 99, 9, 'aeioulmn')}" for i in range(200)]
+    docs = texts(spark, rows)
+    found = disclosure.with_spans(docs, disclosure.find_spans(docs)).collect()
+    for r in found:
+        ends = [m.span() for m in re.finditer("(?i)zebediah(?!@)", rows[r.doc_id])]
+        assert [(s.start, s.end) for s in r.spans if s.kind == 4] == ends, rows[r.doc_id]
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     a, b = "One two. Three four.\n", "Five six! Seven.\n"
     rows = [a, b, a + b, b + a, "", None, a + a]
