@@ -23,10 +23,12 @@ from draftlens.llm import (
     quality,
     sharding,
     token_counts,
+    token_links,
 )
 from draftlens.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 QUALITY_CUT = 0.3
 SHARDS = 16
@@ -144,3 +146,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def token_links_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in all of them."""
+    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER, PIECE_TOKENIZER))
+    found = token_links.link_counts(read_table(spark, data_dir, "documents").select("doc_id", "text"), a, b)
+    return found.withColumnRenamed("groups", "groups_sha256").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
