@@ -197,7 +197,7 @@ def aligned(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_json, b_model)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 1 << 21):
                 found = aligner.align(part.column("text").to_pylist())
                 yield pa.record_batch([*map(part.column, kept), *found.columns], [*kept, *names])
 
@@ -229,16 +229,19 @@ def pair_counts(found: DataFrame, same: np.ndarray) -> DataFrame:
     return in_vector.unionByName(others).groupBy("pair").agg(F.sum("n").alias("n"), F.max("same").alias("same"))
 
 
-def _vector_sums(found: DataFrame, n: np.ndarray, best: np.ndarray) -> DataFrame:
-    """``_row, same_sum, same_best``: for each row, its links of same bytes, weighted with ``n`` and ``best`` of their A id."""
+def _with_vector_sums(found: DataFrame, n: np.ndarray, best: np.ndarray) -> DataFrame:
+    """``found`` without its links, and with ``same_sum, same_best``: each row's links of same bytes, weighted with ``n`` and ``best`` of their A id."""
+    kept = [c for c in found.columns if c not in ("same", "same_n", "pairs", "pairs_n")]
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, times = (batch.column(c).flatten().to_numpy() for c in ("same", "same_n"))
-            ends = np.cumsum(batch.column("same").value_lengths().to_numpy(), dtype=np.int64)
-            sums = [np.diff(np.concatenate([[0], np.cumsum(w[ids] * times)])[np.concatenate([[0], ends])]) for w in (n, best)]
-            yield pa.record_batch([batch.column("_row"), *map(pa.array, sums)], ["_row", "same_sum", "same_best"])
+            ends = np.cumsum([0, *batch.column("same").value_lengths().to_numpy()])
+            sums = [np.diff(np.concatenate([[0], np.cumsum(w[ids] * times)])[ends]) for w in (n, best)]
+            yield pa.record_batch([*map(batch.column, kept), *map(pa.array, sums)], [*kept, "same_sum", "same_best"])
 
-    return found.select("_row", "same", "same_n").mapInArrow(add, "_row long, same_sum long, same_best long")
+    schema = ", ".join([f"`{c}` {found.schema[c].dataType.simpleString()}" for c in kept] + ["same_sum long, same_best long"])
+    return found.select(*kept, "same", "same_n").mapInArrow(add, schema)
 
 
 def link_counts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -256,11 +259,12 @@ def link_counts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     n, best = np.zeros((2, len(same)), np.int64)
     for r in valued.where("same").toLocalIterator():  # at most one row for each id of A
         n[r.pair >> 32], best[r.pair >> 32] = r.n, r.best
+    # The pairs grow with the corpus, so both sides are dealt out by pair, whatever their size.
     others = found.select("_row", F.inline(F.arrays_zip("pairs", "pairs_n"))).toDF("_row", "pair", "times")
-    sums = others.join(valued, "pair").groupBy("_row").agg(
+    sums = others.join(valued.hint("merge"), "pair").groupBy("_row").agg(
         F.sum(F.expr("times * n")).alias("pair_sum"), F.sum(F.expr("if(best, times, 0)")).alias("pair_best")
     )
-    total = found.drop("same", "same_n", "pairs", "pairs_n").join(_vector_sums(found, n, best), "_row").join(sums, "_row", "left")
+    total = _with_vector_sums(found, n, best).join(sums, "_row", "left")
     return total.withColumns({
         "n_best": F.expr("same_best + coalesce(pair_best, 0)"), "count_sum": F.expr("same_sum + coalesce(pair_sum, 0)"),
     }).drop("_row", "same_sum", "same_best", "pair_sum", "pair_best")
