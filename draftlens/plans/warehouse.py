@@ -1,6 +1,6 @@
 """The match warehouse: counters that stay correct as batches of match files arrive.
 
-Tables (in one database, Parquet):
+Tables (views of one database):
 
 * ``config``      -- the ingest ledger, ``file_name, count``;
 * ``champions``   -- ``id, name, duo, pick, win, ban, class1, class2``;
@@ -10,85 +10,62 @@ Tables (in one database, Parquet):
 ``champions`` mixes two grains, picks per ``(id, name)`` and bans per ``id``,
 so it cannot be summed with itself batch after batch: an id with k names
 would have its bans counted k times, and an id only banned in one batch would
-split into a NULL-name row. Instead each batch (one corpus file) stores its
-counters at their own grains in one *delta* table partitioned by batch:
-``kind, id, name, itemId, flagged, rows`` where ``kind`` is ``pick`` (per id
-and name; flagged = DUO), ``ban`` (per id; flagged = won), ``item`` (per
-champion and item) or ``file`` (its lines; flagged = match lines). The last kind
-gives every file a row, so a file that lost its matches still replaces its old
-counters.
-
-``champions`` and ``items`` are then rebuilt from the sums of the deltas of the
-ledger's batches, so any split of the files into runs gives the one-run
-result. Rebuilding reads only the deltas (one row per champion, name and
-batch), never the matches, and never the table it overwrites.
-
-An ingest run, for the files the ledger does not name:
-
-1. parse them with the explicit schema, quarantining non-match lines;
-2. overwrite those batches' partitions of the delta table;
-3. overwrite ``champions`` and ``items`` from the deltas of the ledger's batches plus these;
-4. append the ledger rows last.
-
-A failure at any step leaves the ledger without the files, so a rerun redoes
-them; partition overwrite makes the rerun replace, not add. Readers may see
-``champions`` and ``items`` out of step with the ledger until step 4 ends.
-
-:meth:`Warehouse.repair` brings everything back in line with the files.
+split into a NULL-name row. Counters are therefore stored at their own grains,
+as rows ``kind, id, name, itemId, flagged, rows`` where ``kind`` is ``pick`` (per
+id and name; flagged = DUO), ``ban`` (per id; flagged = won), ``item`` (per
+champion and item) or ``file`` (lines; flagged = match lines).
+
+A run writes the counters of its batches, one corpus file each, as *deltas*, and
+adds them to the *totals* of all batches. If a batch had been counted before, the
+totals lose its old deltas. So a run reads its new files, the totals, and the old
+deltas of the files it replaces, however many files came before, and any split of
+the files into runs gives the one-run result.
+
+Nothing that was written is changed. Each run writes the tables it changes into a
+new folder, and ends by adding one row to ``published`` that names the folder of
+every table. Readers follow the last such row, so they see tables and ledger of
+the same run, and a run that fails at any step leaves everything as it was. One
+run at a time may write. Folders that no reader needs any more can be deleted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.operators import counters, menu, suggest
-from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, ITEM_NAMES, ITEMS, LEDGER
+from draftlens.schemas import BATCHES, CHAMPIONS, CLASSES, COUNTER_MATCH, COUNTERS, ITEM_NAMES, ITEMS, LEDGER
 from draftlens.sources import corpus
 from draftlens.workspace import read_if_present
 
 TABLES = {"config": LEDGER, "champions": CHAMPIONS, "items": ITEMS, "items_names": ITEM_NAMES}
-DELTA_SCHEMA = (
-    "file_name string, kind string, id bigint, name string, itemId bigint, flagged bigint, rows bigint, batch_id string"
-)
+STORED = TABLES | {"totals": COUNTERS, "batches": BATCHES, "classes": CLASSES}
+"""All published tables: those of the database, the totals, the run that last counted each batch, and champion classes."""
+
+DELTAS = "batch string, kind string, id bigint, name string, itemId bigint, flagged bigint, rows bigint, run string"
+QUARANTINE = "batch string, file_name string, line_no bigint, reason string, line string, run string"
+PUBLISHED = "run string, folders map<string, string>"
 
 
 class WarehouseExists(RuntimeError):
     """Raised when bootstrap finds any warehouse table already present."""
 
 
-def batch_id(file_name) -> F.Column:
-    """Partition value of a file's batch: the hex md5 of its name (safe for any characters)."""
-    return F.md5(file_name)
-
-
 def parsed_files(lines: DataFrame) -> DataFrame:
     """Every line once, parsed for the counters: ``file_name, line_no, m, ok, rejected``."""
     return corpus.each_once(corpus.parse_lines(lines, COUNTER_MATCH, include_sample=True))
 
 
-def tables_from_deltas(deltas: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The champion and item-count tables from delta rows: sum each kind at its own grain."""
-    rows = counters.sum_rows(deltas)
-    return counters.with_classes(counters.counters_from_rows(rows), classes), counters.items_from_rows(rows)
-
-
 class Warehouse:
-    """A warehouse database rooted at a folder; delta tables live beside the catalog tables."""
+    """A warehouse database whose data lies below the folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
 
-    def table(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
-
-    def delta_path(self, name: str) -> str:
-        return f"{self.root}/deltas/{name}"
-
     # -- bootstrap ---------------------------------------------------------
 
     def create(self, classes: DataFrame, item_names: DataFrame) -> None:
@@ -101,161 +78,144 @@ class Warehouse:
         present = [t for t in TABLES if self.spark.catalog.tableExists(f"{self.database}.{t}")]
         if present:
             raise WarehouseExists(f"tables already exist in {self.database}: {', '.join(present)}")
+        run, none = self._new_run(), {name: self.spark.createDataFrame([], STORED[name]) for name in ("config", "batches")}
+        self._publish(run, items_names=item_names, **none, **self._tables(run, self.spark.createDataFrame([], COUNTERS), classes))
+        folder = self.root.replace("`", "``")
         for name, schema in TABLES.items():
-            self.spark.catalog.createTable(f"{self.database}.{name}", schema=schema, source="parquet")
-        item_names.select("id", "name").write.insertInto(self.table("items_names"))
-        champions, _ = tables_from_deltas(self.spark.createDataFrame([], DELTA_SCHEMA), classes)
-        champions.write.insertInto(self.table("champions"))
+            self.spark.sql(
+                f"CREATE VIEW `{self.database}`.`{name}` AS SELECT {', '.join(schema.fieldNames())} FROM parquet.`{folder}/tables/{name}`"
+                f" WHERE run = (SELECT max_by(folders['{name}'], run) FROM parquet.`{folder}/published`)"
+            )
 
-    # -- reading -----------------------------------------------------------
+    # -- published tables --------------------------------------------------
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.table(name))
+    def _published(self) -> tuple[str, dict[str, str]]:
+        """The last run that was published, and the run that wrote each table."""
+        found = read_if_present(self.spark, f"{self.root}/published", schema=PUBLISHED)
+        last = None if found is None else found.orderBy(F.desc("run")).first()
+        return ("", {}) if last is None else (last.run, last.folders)
 
-    def deltas(self) -> DataFrame:
-        """The delta table; empty before the first batch."""
-        found = read_if_present(self.spark, f"{self.root}/deltas", schema=DELTA_SCHEMA)
-        return found if found is not None else self.spark.createDataFrame([], DELTA_SCHEMA)
+    def _new_run(self) -> str:
+        """A name for the next run, greater than those of all published ones."""
+        last = self._published()[0]
+        return f"run-{int(last.split('-')[1]) + 1 if last else 0:09d}-{uuid.uuid4().hex[:8]}"
 
-    # -- batches -----------------------------------------------------------
-
-    def _write_batches(self, rows: DataFrame, table: str) -> None:
-        """Overwrite the partitions of the batches present in ``rows``.
+    def read(self, name: str) -> DataFrame:
+        """A table as published now; later runs do not change it."""
+        return self._stored(name, self._published()[1][name])
+
+    def _stored(self, name: str, run: str) -> DataFrame:
+        return self.spark.read.schema(STORED[name]).parquet(f"{self.root}/tables/{name}/run={run}")
+
+    def _store(self, run: str, name: str, rows: DataFrame) -> None:
+        typed = rows.select([F.col(f.name).cast(f.dataType) for f in STORED[name]])
+        typed.write.parquet(f"{self.root}/tables/{name}/run={run}")
+
+    def _publish(self, run: str, **tables: DataFrame | None) -> None:
+        """Store the changed tables, except for those the run has stored already (None), and show them to readers in one step."""
+        for name, rows in tables.items():
+            if rows is not None:
+                self._store(run, name, rows)
+        folders = self._published()[1] | dict.fromkeys(tables, run)
+        self.spark.createDataFrame([(run, folders)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+
+    def _tables(self, run: str, totals: DataFrame, classes: DataFrame) -> dict[str, DataFrame | None]:
+        """The tables that follow from ``totals``, which are stored first and read back."""
+        self._store(run, "totals", totals)
+        stored = self._stored("totals", run)
+        champions = counters.with_classes(counters.counters_from_rows(stored), classes)
+        return {"totals": None, "champions": champions, "items": counters.items_from_rows(stored), "classes": classes}
 
-        Rebalancing gathers a small batch in one file and lets adaptive
-        execution cut a large one, so no task writes more than its share.
-        """
-        (
-            rows.hint("rebalance", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{self.root}/{table}")
-        )
+    # -- batches -----------------------------------------------------------
 
-    def write_deltas(self, parsed: DataFrame, batch: F.Column | None = None) -> None:
-        """Overwrite the deltas of every batch present in ``parsed`` (see :func:`parsed_files`).
+    def _write_deltas(self, run: str, parsed: DataFrame, batch: str | None) -> DataFrame:
+        """Write the counters and the rejected lines of the batches in ``parsed``; returns the counters.
 
-        A batch is a corpus file unless ``batch`` names another key, such as a
-        stream's micro-batch id; its files are then counted together.
+        A batch is a corpus file unless ``batch`` names all of ``parsed``, such as a stream's micro-batch.
         """
-        matches = parsed.withColumn("m", F.when(F.col("ok"), F.col("m")))
-        if batch is None:
-            rows = counters.counter_rows(matches, keys=("file_name",), lines=True)
-            batch = batch_id(F.col("file_name"))
-        else:
-            rows = counters.counter_rows(matches, lines=True).withColumn("file_name", F.lit(None).cast("string"))
-        self._write_batches(rows.withColumn("batch_id", batch), "deltas")
-
-    def clear_deltas(self, files: DataFrame) -> None:
-        """Replace the counters of ``files`` (``file_name``) by a row that counts nothing."""
-        none = F.lit(0).cast("bigint")
-        empty = files.select(
-            "file_name",
-            F.lit("file").alias("kind"),
-            F.lit(None).cast("bigint").alias("id"),
-            F.lit(None).cast("string").alias("name"),
-            F.lit(None).cast("bigint").alias("itemId"),
-            none.alias("flagged"),
-            none.alias("rows"),
-            batch_id(F.col("file_name")).alias("batch_id"),
-        )
-        self._write_batches(empty, "deltas")
+        named = parsed.withColumn("batch", F.col("file_name") if batch is None else F.lit(batch))
+        matches = named.withColumn("m", F.when(F.col("ok"), F.col("m")))
+        counters.counter_rows(matches, keys=("batch",), lines=True).write.parquet(f"{self.root}/deltas/run={run}")
+        rejected = corpus.rejected_rows(parsed).withColumn("batch", F.col("file_name") if batch is None else F.lit(batch))
+        rejected.write.parquet(f"{self.root}/quarantine/run={run}")
+        return self._deltas([run])
+
+    def _deltas(self, runs: list[str]) -> DataFrame:
+        return self.spark.read.schema(DELTAS).parquet(f"{self.root}/deltas").where(F.col("run").isin(runs))
+
+    def _add(self, run: str, deltas: DataFrame, classes: DataFrame | None = None) -> dict[str, DataFrame | None]:
+        """The tables after the totals took in ``deltas``, and lost what the same batches had added before."""
+        new, known = deltas.select("batch").distinct(), self.read("batches")
+        replaced = known.join(new, "batch", "left_semi")
+        added = [self.read("totals"), deltas.select(self.read("totals").columns)]
+        runs = [r.run for r in replaced.select("run").distinct().collect()]  # one value for each earlier run concerned
+        if runs:
+            old = self._deltas(runs).join(replaced, ["batch", "run"], "left_semi")
+            added.append(old.withColumns({"flagged": -F.col("flagged"), "rows": -F.col("rows")}).select(added[0].columns))
+        totals = added[0]
+        for rows in added[1:]:
+            totals = totals.unionByName(rows)
+        batches = known.join(new, "batch", "left_anti").unionByName(new.withColumn("run", F.lit(run)))
+        classes = self.read("classes") if classes is None else classes
+        return {"batches": batches, **self._tables(run, counters.sum_rows(totals).where("rows != 0"), classes)}
+
+    def merge_parsed(self, parsed: DataFrame, classes: DataFrame, batch: str | None = None) -> None:
+        """Merge parsed lines (see :func:`parsed_files`), each file a batch, or all of them the batch named ``batch``."""
+        run = self._new_run()
+        self._publish(run, **self._add(run, self._write_deltas(run, parsed, batch), classes))
 
-    def write_quarantine(self, rejected: DataFrame, batch: F.Column | None = None) -> None:
-        """Overwrite the quarantine partitions of the batches present in ``rejected``."""
-        key = batch_id(F.col("file_name")) if batch is None else batch
-        self._write_batches(rejected.withColumn("batch_id", key), "quarantine")
+    def merge(self, lines: DataFrame, classes: DataFrame) -> None:
+        """Merge every file of ``lines`` as a batch; a file merged before is replaced."""
+        self.merge_parsed(parsed_files(lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))), classes)
 
     def quarantine(self) -> DataFrame:
         """Rejected lines of all batches: ``file_name, line_no, reason, line``."""
-        schema = "file_name string, line_no bigint, reason string, line string, batch_id string"
-        found = read_if_present(self.spark, f"{self.root}/quarantine", schema=schema)
-        return (self.spark.createDataFrame([], schema) if found is None else found).drop("batch_id")
-
-    def rebuild(self, classes: DataFrame, files: DataFrame | None = None) -> None:
-        """Overwrite ``champions`` and ``items`` from the deltas of ``files`` (all batches when None)."""
-        deltas = self.deltas()
-        if files is not None:
-            keep = files.select(batch_id(F.col("file_name")).alias("batch_id")).distinct()
-            deltas = deltas.join(keep, "batch_id", "left_semi")
-        champions, items = tables_from_deltas(deltas, classes)
-        champions.write.insertInto(self.table("champions"), overwrite=True)
-        items.write.insertInto(self.table("items"), overwrite=True)
-
-    def merge(self, lines: DataFrame, classes: DataFrame) -> None:
-        """Merge every file of ``lines`` as a batch; replaying a batch replaces its deltas."""
-        self.write_deltas(parsed_files(lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))))
-        self.rebuild(classes)
+        found = read_if_present(self.spark, f"{self.root}/quarantine", schema=QUARANTINE)
+        rows = self.spark.createDataFrame([], QUARANTINE) if found is None else found
+        return rows.join(self.read("batches"), ["batch", "run"], "left_semi").drop("batch", "run")
 
     def _stage(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def ingest(self, lines: DataFrame, classes: DataFrame, run: str) -> DataFrame:
+    def ingest(self, lines: DataFrame, classes: DataFrame, work: str) -> DataFrame:
         """Ingest every file of ``lines`` that the ledger does not name.
 
         Returns ``file_name, count`` per new file, ``count`` being its distinct
-        match lines. ``run`` is a fresh folder for this run's parsed lines and
-        file list: the lines are parsed once, survive a lost executor, and
-        later steps do not re-derive them from a ledger they are about to change.
+        match lines. ``work`` is a fresh folder for this run's parsed lines and
+        file list: the lines are parsed once and survive a lost executor.
         """
-        ledger_names = self.read("config").select("file_name")
+        ledger, run = self.read("config"), self._new_run()
         candidates = lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
-        parsed = self._stage(
-            parsed_files(candidates.join(ledger_names, "file_name", "left_anti")), f"{run}/lines"
-        )
+        parsed = self._stage(parsed_files(candidates.join(ledger.select("file_name"), "file_name", "left_anti")), f"{work}/lines")
         counts = parsed.groupBy("file_name").agg(F.count_if("ok").cast("int").alias("count"))
-        new_files = self._stage(counts, f"{run}/new_files")
-        self.write_quarantine(corpus.rejected_rows(parsed))
-        self.write_deltas(parsed)
-        self.rebuild(classes, ledger_names.unionByName(new_files.select("file_name")))
-        new_files.select("file_name", "count").write.insertInto(self.table("config"))
+        new_files = self._stage(counts, f"{work}/new_files")
+        tables = self._add(run, self._write_deltas(run, parsed, None), classes)
+        self._publish(run, config=ledger.unionByName(new_files.select("file_name", "count")), **tables)
         return new_files
 
     def restore(self, lines: DataFrame, ledger: DataFrame) -> None:
-        """Recreate the deltas and ledger rows of files an earlier warehouse already ingested.
+        """Count the files an earlier warehouse already ingested, and take over its ledger.
 
         ``ledger`` rows (``file_name, count``) are copied as they are; the
-        deltas are computed from the files' current lines.
+        counters come from the files' current lines.
         """
         files = ledger.select("file_name").distinct()
         done = lines.join(files, "file_name", "left_semi").where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
-        self.write_deltas(parsed_files(done))
-        self.record(ledger)
+        run = self._new_run()
+        tables = self._add(run, self._write_deltas(run, parsed_files(done), None))
+        self._publish(run, config=self._with_ledger(ledger), **tables)
+
+    def _with_ledger(self, ledger: DataFrame) -> DataFrame:
+        return self.read("config").unionByName(ledger.select("file_name", F.col("count").cast("int")))
 
     def record(self, ledger: DataFrame) -> None:
         """Append ledger rows ``file_name, count`` as they are."""
-        ledger.select("file_name", F.col("count").cast("int")).write.insertInto(self.table("config"))
+        self._publish(self._new_run(), config=self._with_ledger(ledger))
 
     # -- repair ------------------------------------------------------------
 
-    def _open_repairs(self) -> DataFrame | None:
-        """What repairs that never finished had noted, or None when no repair was ever begun."""
-        noted = read_if_present(self.spark, f"{self.root}/repairs")
-        done = read_if_present(self.spark, f"{self.root}/repairs_done")
-        return noted if noted is None or done is None else noted.join(done, "repair", "left_anti")
-
-    def _recorded(self) -> DataFrame:
-        """``file_name, recorded, entries``: the ledger per file.
-
-        A repair that failed while it rewrote the ledger may have lost rows.
-        It had noted them, and its notes then count instead of the ledger.
-        """
-        ledger = self.read("config").groupBy("file_name").agg(
-            F.sum("count").alias("recorded"), F.count(F.lit(1)).alias("entries")
-        )
-        noted = self._open_repairs()
-        if noted is None:
-            return ledger
-        first = noted.groupBy("file_name").agg(F.min_by(F.struct("recorded", "entries"), "repair").alias("n"))
-        rows = first.select("file_name", "n.recorded", "n.entries", F.lit(0).alias("rank")).unionByName(
-            ledger.withColumn("rank", F.lit(1))
-        )
-        best = rows.groupBy("file_name").agg(F.min_by(F.struct("recorded", "entries"), "rank").alias("n"))
-        return best.select("file_name", "n.recorded", "n.entries")
-
-    def repair(self, lines: DataFrame, classes: DataFrame, run: str) -> DataFrame:
+    def repair(self, lines: DataFrame, classes: DataFrame, work: str) -> DataFrame:
         """Bring counters and ledger in line with the current ``lines`` of the ledger's files.
 
         Returns ``file_name, recorded, current, action`` per file of the
@@ -264,32 +224,27 @@ class Warehouse:
         ``recounted``. Afterwards the ledger holds one row per file that is not
         dropped, and ``champions`` and ``items`` cover exactly these files,
         whatever the tables held before. Files the ledger does not name stay out.
-
-        What was found is noted before anything is changed, so a rerun after a
-        failure at any step starts from the same ledger. ``run`` is a fresh folder.
+        ``work`` is a fresh folder.
         """
-        recorded = self._stage(self._recorded(), f"{run}/recorded")
-        named = lines.join(recorded.select("file_name"), "file_name", "left_semi")
-        parsed = self._stage(parsed_files(named), f"{run}/lines")
-        current = parsed.groupBy("file_name").agg(F.count_if("ok").alias("current"))
+        run = self._new_run()
+        recorded = self.read("config").groupBy("file_name").agg(F.sum("count").alias("recorded"), F.count(F.lit(1)).alias("entries"))
         is_sample = F.col("file_name") == F.lit(corpus.SAMPLE_FILE)
+        parsed = self._stage(parsed_files(lines.join(recorded.select("file_name"), "file_name", "left_semi")), f"{work}/lines")
+        current = parsed.groupBy("file_name").agg(F.count_if("ok").alias("current"))
         as_recorded = (F.col("entries") == 1) & (F.col("recorded") == F.col("current"))
         action = (
             F.when(F.col("current").isNull() | is_sample, F.lit("dropped"))
             .when(as_recorded, F.lit("kept"))
             .otherwise(F.lit("recounted"))
         )
-        found = self._stage(recorded.join(current, "file_name", "left").withColumn("action", action), f"{run}/found")
-        repair = F.lit(dt.datetime.now(dt.timezone.utc).isoformat())
-        found.withColumn("repair", repair).write.mode("append").parquet(f"{self.root}/repairs")
-
-        left = found.where(F.col("action") != "dropped")
-        self.write_quarantine(corpus.rejected_rows(parsed.where(~is_sample)))
-        self.write_deltas(parsed.where(~is_sample))
-        self.clear_deltas(found.where(F.col("action") == "dropped"))
-        self.rebuild(classes, left)
-        left.select("file_name", F.col("current").cast("int")).write.insertInto(self.table("config"), overwrite=True)
-        self._open_repairs().select("repair").distinct().write.mode("append").parquet(f"{self.root}/repairs_done")
+        found = self._stage(recorded.join(current, "file_name", "left").withColumn("action", action), f"{work}/found")
+        deltas = self._write_deltas(run, parsed.where(~is_sample), None)
+        self._publish(
+            run,
+            config=found.where("action != 'dropped'").select("file_name", F.col("current").alias("count")),
+            batches=deltas.select("batch", "run").distinct(),
+            **self._tables(run, counters.sum_rows(deltas), classes),
+        )
         return found.select("file_name", "recorded", F.coalesce("current", F.lit(0)).alias("current"), "action")
 
     # -- stored results ----------------------------------------------------

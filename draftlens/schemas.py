@@ -131,3 +131,15 @@ ITEMS = T.StructType(
 )
 ITEM_NAMES = T.StructType([T.StructField("id", _LONG), T.StructField("name", _STR)])
 LEDGER = T.StructType([T.StructField("file_name", _STR), T.StructField("count", T.IntegerType())])
+COUNTERS = T.StructType(
+    [
+        T.StructField("kind", _STR),
+        T.StructField("id", _LONG),
+        T.StructField("name", _STR),
+        T.StructField("itemId", _LONG),
+        T.StructField("flagged", _LONG),
+        T.StructField("rows", _LONG),
+    ]
+)
+BATCHES = T.StructType([T.StructField("batch", _STR), T.StructField("run", _STR)])
+CLASSES = T.StructType([T.StructField("id", _LONG), T.StructField("class1", _STR), T.StructField("class2", _STR)])

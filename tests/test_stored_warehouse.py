@@ -86,7 +86,7 @@ def test_replaced_files_lose_their_old_counters(spark):
     assert wh.read("items").agg(F.sum("pick")).first()[0] == 7
 
 
-@pytest.mark.parametrize("failing", [None, "write_deltas", "rebuild", "_open_repairs"])
+@pytest.mark.parametrize("failing", [None, "_write_deltas", "_tables", "_publish"])
 def test_repair(spark, monkeypatch, failing):
     wh, classes = new_warehouse(spark)
     wh.merge(spark.createDataFrame([("gone", 1, game(9)), ("grown", 1, game(1))], LINES_DDL), classes)
@@ -96,19 +96,15 @@ def test_repair(spark, monkeypatch, failing):
              ("twice", 1, game(4)), ("sample.json", 1, game(1)), ("new", 1, game(5))]
     lines = spark.createDataFrame(lines, LINES_DDL)
     if failing:
-        intact, calls = getattr(Warehouse, failing), []
-
-        def broken(self, *args):
-            calls.append(args)
-            if failing == "_open_repairs" and len(calls) == 1:
-                return intact(self)  # the call that reads the ledger; the next one ends the repair
-            self.spark.sql(f"TRUNCATE TABLE {self.table('config')}")  # the worst a failed overwrite can leave
+        def broken(*args, **kwargs):
             raise RuntimeError("simulated failure")
 
+        before = rows(wh.read("config")), rows(wh.read("items"))
         monkeypatch.setattr(Warehouse, failing, broken)
         with pytest.raises(RuntimeError):
             wh.repair(lines, classes, workspace.run_dir(spark, "test-repair"))
         monkeypatch.undo()
+        assert (rows(wh.read("config")), rows(wh.read("items"))) == before
     found = wh.repair(lines, classes, workspace.run_dir(spark, "test-repair"))
     assert rows(found) == [("gone", 1, 0, "dropped"), ("grown", 1, 2, "recounted"), ("same", 1, 1, "kept"),
                            ("sample.json", 1, 1, "dropped"), ("twice", 2, 1, "recounted")]

@@ -101,22 +101,47 @@ def test_ingest_skips_ledger_files_and_is_idempotent(spark, folder):
     assert rows(wh.read("config").groupBy("file_name").count().select("count").distinct()) == [(1,)]
 
 
-def test_rerun_after_failed_step_repairs(spark, folder, monkeypatch):
+@pytest.mark.parametrize("failing", ["_write_deltas", "_add", "_tables", "_store", "_publish"])
+def test_readers_see_the_old_state_during_and_after_a_failed_run(spark, folder, monkeypatch, failing):
     wh = new_warehouse(spark)
     wh.create(classes(spark, folder), jobs._item_names(spark, folder))
     lines = jobs._lines(spark, folder)
+    wh.restore(lines, jobs.read_table(spark, folder, "ingest_ledger"))
+    tables = ["config", "champions", "items", "items_names"]
+
+    def state():
+        return [rows(spark.table(f"`{wh.database}`.{t}")) for t in tables], [rows(wh.read(t)) for t in tables]
+
+    before, seen, intact = state(), [], getattr(Warehouse, failing)
 
-    def broken(*args, **kwargs):
-        raise RuntimeError("simulated failure before the ledger write")
+    def broken(self, *args, **kwargs):
+        seen.append(state())
+        if failing == "_store" and len(seen) < 3:
+            return intact(self, *args, **kwargs)  # fails when some tables are written
+        raise RuntimeError("simulated failure")
 
-    monkeypatch.setattr(Warehouse, "rebuild", broken)
+    monkeypatch.setattr(Warehouse, failing, broken)
     with pytest.raises(RuntimeError):
         wh.ingest(lines, classes(spark, folder), workspace.run_dir(spark, "test-ingest"))
     monkeypatch.undo()
-    assert wh.read("config").count() == 0
+    assert seen and all(s == before for s in [*seen, state()])
     wh.ingest(lines, classes(spark, folder), workspace.run_dir(spark, "test-ingest"))
     assert rows(wh.read("champions")) == rows(jobs.champion_stats(spark, folder))
     assert rows(wh.read("items")) == rows(jobs.item_counts(spark, folder))
+    assert state()[0] == state()[1]
+
+
+def test_a_merge_reads_no_counters_of_other_files(spark, folder, monkeypatch):
+    wh = new_warehouse(spark)
+    wh.create(classes(spark, folder), jobs._item_names(spark, folder))
+    lines = jobs._lines(spark, folder).where(F.col("file_name") != "sample.json")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    read, intact = [], Warehouse._deltas
+    monkeypatch.setattr(Warehouse, "_deltas", lambda self, runs: read.append(len(runs)) or intact(self, runs))
+    for file in [*files, files[1]]:
+        wh.merge(lines.where(F.col("file_name") == file), classes(spark, folder))
+    assert read == [1, 1, 1, 1, 1]  # each run's own, and for the last one those it replaces
+    assert rows(wh.read("champions")) == rows(jobs.champion_stats(spark, folder))
 
 
 def test_bootstrap_refuses_existing_tables(spark, folder):
