@@ -23,12 +23,15 @@ from draftlens.operators import (
     models,
     quality,
     ratings,
+    recommend,
     reports,
+    sessions,
     sketches,
+    strengths,
     suggest,
     winrates,
 )
-from draftlens.plans import crawl, crawl_runs, warehouse
+from draftlens.plans import combine, crawl, crawl_runs, warehouse
 from draftlens.schemas import CHAMPIONS, COUNTER_MATCH, ITEM_NAMES, ITEM_SLOTS, match_schema
 from draftlens.sources import catalogs, corpus, keys, match_files, responses, text_io
 from draftlens.sources.tables import (
@@ -322,6 +325,18 @@ def frequent_item_sets(spark: SparkSession, data_dir: str, min_support: float =
     )
 
 
+def play_sessions(spark: SparkSession, data_dir: str, gap: int = sessions.DEFAULT_GAP) -> DataFrame:
+    """Win rate by a game's place in its player's sitting; ``gap`` minutes without a game end a sitting."""
+    return sessions.play_sessions(sessions.plays(facts.distinct_matches(_lines(spark, data_dir), sessions.SITTING_MATCH)), gap)
+
+
+def win_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games and win rate per champion for every choice of patch, queue and position, written as a table."""
+    return workspace.materialize(
+        winrates.win_rate_cube(facts.distinct_matches(_lines(spark, data_dir), winrates.CUBE_MATCH)), "win_rate_cube"
+    )
+
+
 def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picks per raw role value and their share per champion."""
     return winrates.role_mix(flatten_participants(spark, data_dir))
@@ -486,6 +501,15 @@ def compact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.combine(crawl.accepted_envelopes(matches), combined)
 
 
+def combine_match_folder(spark: SparkSession, folder: str, combined: DataFrame) -> DataFrame:
+    """What became of each file of a folder of fetched matches (see :func:`combine.combine_folder`).
+
+    ``combined`` (``key``) lists the paths of files that are in the corpus already.
+    """
+    ws = crawl.CrawlWorkspace(spark, workspace.run_dir(spark, "crawl"))
+    return combine.combine_folder(ws, folder, combined)
+
+
 def crawl_to_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl, ladder to corpus, and the fate of every listed match id."""
     api, matches = _crawl_inputs(spark, data_dir)
@@ -602,14 +626,13 @@ def warehouse_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_matches_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid corpus lines written as JSON Lines, read back and proven equal to the source rows.
+    """Valid corpus lines written as JSON Lines, as read back from the files and proven equal to the source.
 
-    The distinct valid lines are stored once; the export, the check and the
-    returned rows all read that table, so the corpus is parsed and
-    deduplicated a single time.
+    The distinct valid lines are stored once; the export and the check read
+    that table, so the corpus is parsed and deduplicated a single time.
     """
     path = workspace.run_dir(spark, "jsonl_export")
-    lines = corpus.accepted_lines(_lines(spark, data_dir)).select("file_name", "line_no", "line")
+    lines = corpus.accepted_lines(_lines(spark, data_dir)).select("file_name", "line_no", text_io.one_line(F.col("line")).alias("line"))
     source = workspace.materialize(lines, "jsonl_source")
     text_io.write_json_lines(source, path)
     return text_io.check_round_trip(source, text_io.read_json_lines(spark, path))
@@ -617,9 +640,8 @@ def export_matches_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_sample(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
     """The first ``size`` valid match lines by file name and line number."""
-    lines = corpus.matches(_lines(spark, data_dir), match_schema())
-    ids = lines.select("file_name", "line_no", F.col("m.gameId").alias("game_id"))
-    return ids.orderBy("file_name", "line_no").limit(size)
+    found = corpus.first_matches(_lines(spark, data_dir), size)
+    return found.select("file_name", "line_no", F.col("m.gameId").alias("game_id"))
 
 
 # -- streams ------------------------------------------------------------------------
@@ -678,6 +700,24 @@ def player_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.player_match_history(facts.match_participants(_distinct(spark, data_dir)))
 
 
+def champion_strengths(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """What each champion adds to its team's chance to win."""
+    return strengths.champion_strengths(facts.distinct_matches(_lines(spark, data_dir), strengths.TEAM_MATCH), penalty)
+
+
+def player_champion_suggestions(spark: SparkSession, data_dir: str, seed: str = recommend.DEFAULT_SEED) -> DataFrame:
+    """Five champions for every player to try next; the model's hit rate is written beside that of the most played ones.
+
+    ``seed`` decides which plays are held out to measure the hit rate.
+    """
+    entries = catalogs.champion_catalog_entries(catalogs.latest(read_table(spark, data_dir, CHAMPION_CATALOG)))
+    champions = [r.id for r in entries.select("id").distinct().orderBy("id").collect()]  # the catalog lists some hundred
+    played = facts.match_participants(_distinct(spark, data_dir, "puuid", "championId")).where("puuid IS NOT NULL AND championId IS NOT NULL")
+    plays = workspace.materialize(played.select("puuid", "championId").distinct(), "plays")
+    recommend.hit_rates(plays, champions, seed).write.parquet(workspace.run_dir(spark, "suggestion_hit_rates"))
+    return recommend.player_champion_suggestions(plays, champions)
+
+
 def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team win probabilities from picks and bans, trained on held-in matches."""
     return models.draft_win_model(_distinct(spark, data_dir))

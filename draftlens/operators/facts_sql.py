@@ -159,3 +159,36 @@ per_player AS (
 SELECT g.queue_id, g.day, g.matches, g.avg_duration, coalesce(p.players, 0) AS players
 FROM per_game g LEFT JOIN per_player p ON g.queue_id IS NOT DISTINCT FROM p.queue_id AND g.day = p.day
 """
+
+PLAY_SESSIONS_SQL = f"""
+WITH {DISTINCT_CTES},
+places AS (
+  SELECT game_id, {json_int('j', '$.gameCreation')} AS start, coalesce(TRY_CAST({json_int('j', '$.gameDuration')} AS INTEGER), 0) AS seconds,
+         {json_array('j', '$.participants')} AS people, unnest(generate_series(1, len({json_array('j', '$.participants')}))) AS i
+  FROM dm),
+listed AS (
+  SELECT game_id, start, start + 1000 * seconds AS ended, i, {json_str('people[i]', '$.puuid')} AS puuid, {json_bool('people[i]', '$.win')} AS win
+  FROM places WHERE start IS NOT NULL),
+plays AS (
+  SELECT * FROM listed WHERE puuid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY game_id, puuid ORDER BY i) = 1),
+opened AS (
+  SELECT *, coalesce(start > 30 * 60000 + max(ended) OVER (PARTITION BY puuid ORDER BY start, game_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+  FROM plays),
+sittings AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY puuid ORDER BY start, game_id ROWS UNBOUNDED PRECEDING) AS sitting FROM opened),
+placed AS (SELECT win, CAST(row_number() OVER (PARTITION BY puuid, sitting ORDER BY start, game_id) AS INTEGER) AS game_no FROM sittings)
+SELECT game_no, count(*) AS games, count(*) FILTER (WHERE win) AS wins, CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate
+FROM placed GROUP BY game_no
+"""
+
+WIN_RATE_CUBE_SQL = f"""
+WITH {DISTINCT_CTES},
+plays AS (
+  SELECT p.championId, p.patch, TRY_CAST({json_int('d.j', '$.queueId')} AS INTEGER) AS queue_id, p.teamPosition AS position, p.win
+  FROM dparts p JOIN dm d USING (game_id) WHERE p.championId IS NOT NULL)
+SELECT concat_ws('+', CASE WHEN grouping(patch) = 0 THEN 'patch' END, CASE WHEN grouping(queue_id) = 0 THEN 'queue' END,
+                 CASE WHEN grouping(position) = 0 THEN 'position' END) AS chosen,
+       championId, patch, queue_id, position, count(*) AS games, count(*) FILTER (WHERE win) AS wins,
+       CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate
+FROM plays GROUP BY championId, CUBE (patch, queue_id, position)
+"""

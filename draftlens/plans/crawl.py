@@ -34,7 +34,7 @@ from draftlens.workspace import read_if_present
 DEFAULT_SEED = "42"
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
+def parsed_bodies(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body ``v`` and whether it is an object or an array."""
     with_v = with_parsed_json(responses, "body")
     return with_v.withColumn("is_obj", is_object(F.col("v"))).withColumn("is_arr", is_array(F.col("v")))
@@ -46,7 +46,7 @@ def _first_success(ok: DataFrame, key: str, value) -> DataFrame:
 
 def collect_ladder_names(api: DataFrame) -> DataFrame:
     """``summonerName, tier``: every entry of every successful ladder response, repeats kept."""
-    ladders = _parsed(api.where(F.col("stage") == "ladder"))
+    ladders = parsed_bodies(api.where(F.col("stage") == "ladder"))
     ok = ladders.where(
         F.col("is_obj") & ~has_top_level(F.col("v"), "status") & is_array(F.col("v"), "$.entries")
     )
@@ -62,7 +62,7 @@ def resolve_player_ids(api: DataFrame, names: DataFrame) -> DataFrame:
     Names with only errors, or never requested, give no row and stay pending.
     """
     wanted = names.select(F.col("summonerName").alias("request_key")).where(F.col("request_key").isNotNull()).distinct()
-    summoner = _parsed(api.where(F.col("stage") == "summoner").join(wanted, "request_key", "left_semi"))
+    summoner = parsed_bodies(api.where(F.col("stage") == "summoner").join(wanted, "request_key", "left_semi"))
     ok = summoner.where(
         F.col("is_obj") & ~has_top_level(F.col("v"), "status") & json_string(F.col("v"), "$.puuid").isNotNull()
     ).withColumn("puuid", json_string(F.col("v"), "$.puuid"))
@@ -76,7 +76,7 @@ def match_id_lists(api: DataFrame, players: DataFrame, max_attempt: int = 2) ->
     Only attempts 1..``max_attempt`` count; a body succeeds when it is a JSON array.
     """
     wanted = players.select(F.col("puuid").alias("request_key")).where(F.col("request_key").isNotNull()).distinct()
-    hist = _parsed(
+    hist = parsed_bodies(
         api.where((F.col("stage") == "match_ids") & F.col("attempt").between(1, max_attempt)).join(
             wanted, "request_key", "left_semi"
         )
@@ -97,7 +97,7 @@ def accepted_envelopes(matches: DataFrame) -> DataFrame:
 
     A success is a JSON object with an ``info`` object and no top-level status.
     """
-    parsed = _parsed(matches)
+    parsed = parsed_bodies(matches)
     ok = parsed.where(
         F.col("is_obj") & ~has_top_level(F.col("v"), "status") & is_object(F.col("v"), "$.info")
     ).withColumn("game_id", json_int(F.col("v"), "$.info.gameId"))
@@ -111,26 +111,6 @@ def accepted_envelopes(matches: DataFrame) -> DataFrame:
     )
 
 
-def envelope_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file, match_id, body``: one JSON envelope document per file of ``folder``.
-
-    Each file is read whole (one row per file); the match id is the file name
-    without ``.json``. Files are read in parallel, one file per row.
-    """
-    docs = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file"), F.col("value").alias("body")
-    )
-    return docs.select("file", F.regexp_replace("file", r"\.json$", "").alias("match_id"), "body")
-
-
-def pending_envelope_files(files: DataFrame, combined: DataFrame) -> DataFrame:
-    """Envelope files whose ledger path ``../match_data/<file>`` is not yet combined."""
-    done = combined.select(F.col("key").alias("_path")).distinct()
-    return files.withColumn("_path", F.concat(F.lit("../match_data/"), F.col("file"))).join(
-        done, "_path", "left_anti"
-    ).drop("_path")
-
-
 def envelope_path(match_id) -> F.Column:
     """Combine-ledger path of an envelope: ``../match_data/<match id>.json``."""
     return F.concat(F.lit("../match_data/"), match_id, F.lit(".json"))

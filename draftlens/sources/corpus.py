@@ -104,6 +104,23 @@ def matches(lines: DataFrame, schema: T.StructType, include_sample: bool = False
     return each_once(parsed.where("ok").select("file_name", "line_no", "m"))
 
 
+def first_matches(lines: DataFrame, size: int) -> DataFrame:
+    """The first ``size`` match lines in order of file name and line number, as :func:`matches` gives them.
+
+    Only line keys are read to find where enough lines end, and only the lines up to there are parsed. The search
+    goes on further when too many of them turn out not to be matches.
+    """
+    keys, taken = _without_sample(lines, False).select(*LINE_KEY), 2 * size
+    while True:
+        head = keys.orderBy(*LINE_KEY).limit(taken).agg(F.count(F.lit(1)).alias("n"), F.max(F.struct(*LINE_KEY)).alias("last")).first()
+        last = head["last"] or ("", 0)
+        until = (F.col("file_name") < last[0]) | ((F.col("file_name") == last[0]) & (F.col("line_no") <= last[1]))
+        found = matches(lines.where(until), match_schema()).orderBy(*LINE_KEY).limit(size)
+        if head["n"] < taken or found.count() == size:
+            return found
+        taken *= 4
+
+
 def each_once(parsed: DataFrame) -> DataFrame:
     """Parsed lines without further copies of a ``(file_name, line_no)``.
 

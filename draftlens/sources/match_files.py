@@ -24,23 +24,23 @@ def read_match_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark reads a large file in blocks by several tasks, none of which knows
     how many lines come before its block. The lines of each block are counted
     first; a line's number is then its place in its block plus the lines of the
-    file's earlier blocks. It does not depend on how the file was cut. The block
-    counts, one row per block, are kept as a table, whose size Spark knows when
-    it plans the join.
+    file's earlier blocks. It does not depend on how the file was cut. Spark may cut
+    a file anew each time it is read, so the lines are read once and stored.
     """
     text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
-    lines = text.select(
+    read = text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
+    lines = workspace.materialize(read, "match_file_lines")
     blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         "path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("offset")
     )
-    numbered = lines.join(workspace.materialize(offsets, "match_file_blocks"), ["path", "block"])
+    numbered = lines.join(offsets, ["path", "block"])
     return numbered.select(
         _name_below(folder, F.col("path")).alias("file_name"),
         (F.col("place") + F.col("offset")).alias("line_no"),

@@ -8,7 +8,7 @@ stay inside the JVM and write or read in parallel, one file per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,24 +67,25 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def one_line(json_text: Column) -> Column:
+    """JSON text without line feeds; valid JSON has them between its parts only."""
+    return F.translate(json_text, "\n", " ")
+
+
 def check_round_trip(source: DataFrame, read_back: DataFrame) -> DataFrame:
-    """``source`` (``file_name, line_no, line``) once the lines read back are proven equal to it.
+    """The lines read back, with the ``file_name`` and ``line_no`` of the ``source`` lines they are proven equal to.
 
     Lines are compared by SHA-256 digest and counted per ``(file_name,
-    digest)`` on both sides, so the check shuffles 32 bytes per line instead
-    of the text, and identical lines repeated many times in one file are
-    counted per task before the shuffle. Any difference raises
-    :class:`RoundTripMismatch`; only the number of differing keys reaches the
-    driver.
+    digest)`` on both sides; identical lines of a file are counted per task
+    before the shuffle. Any difference raises :class:`RoundTripMismatch`; only
+    the number of differing keys reaches the driver.
     """
     key = ["file_name", "digest"]
-    written = source.groupBy("file_name", F.sha2(F.col("line"), 256).alias("digest")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    back = read_back.groupBy("file_name", F.sha2(F.col("line"), 256).alias("digest")).agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    differing = written.join(back, key, "full").where(~F.col("n").eqNullSafe(F.col("m"))).count()
+    digest = F.sha2(F.col("line"), 256).alias("digest")
+    numbered = source.select("file_name", digest, "line_no")
+    written = numbered.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    back = read_back.select("file_name", digest, "line").groupBy(key).agg(F.count(F.lit(1)).alias("m"), F.min("line").alias("line"))
+    differing = written.join(back.drop("line"), key, "full").where(~F.col("n").eqNullSafe(F.col("m"))).count()
     if differing:
         raise RoundTripMismatch(f"{differing} (file, line) groups differ after the round trip")
-    return source.select("file_name", "line_no", "line")
+    return numbered.join(back, key).select("file_name", "line_no", "line")

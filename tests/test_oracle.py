@@ -20,6 +20,8 @@ CASES = {
     "ban_counts": counters_sql.BAN_COUNTS_SQL,
     "item_counts": counters_sql.ITEM_COUNTS_SQL,
     "champion_stats": counters_sql.CHAMPION_STATS_SQL,
+    "champion_wins": reports_sql.CHAMPION_WINS_SQL,
+    "champion_bans": reports_sql.CHAMPION_BANS_SQL,
     "champion_synergy": reports_sql.CHAMPION_SYNERGY_SQL,
     "item_wins": reports_sql.ITEM_WINS_SQL,
     "item_picks": reports_sql.ITEM_PICKS_SQL,
@@ -49,6 +51,8 @@ CASES = {
     "match_total": quality_sql.MATCH_TOTAL_SQL,
     "champion_item_win_rates": facts_sql.CHAMPION_ITEM_WIN_RATES_SQL,
     "queue_summary": facts_sql.QUEUE_SUMMARY_SQL,
+    "play_sessions": facts_sql.PLAY_SESSIONS_SQL,
+    "win_rate_cube": facts_sql.WIN_RATE_CUBE_SQL,
     "split_error_responses": crawl_sql.SPLIT_ERROR_RESPONSES_SQL,
     "retry_backlog": crawl_sql.RETRY_BACKLOG_SQL,
     "key_list_scan": crawl_sql.KEY_LIST_SCAN_SQL,
@@ -78,7 +82,7 @@ def test_matches_sql_sf001(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["scan_matches", "match_count_per_file", "champion_stats", "item_counts",
                                   "item_champion_synergy", "item_class_synergy", "suggested_items",
-                                  "match_facts", "champion_pair_win_rates", "uncatalogued_champions",
+                                  "match_facts", "champion_pair_win_rates", "play_sessions", "win_rate_cube", "bootstrap_sample", "uncatalogued_champions",
                                   "ledger_audit", "catalog_class_changes", "retry_backlog",
                                   "pending_keys", "crawl_to_corpus", "ingest_match_files"])
 def test_matches_sql_odd(spark, odd, name):
