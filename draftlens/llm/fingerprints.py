@@ -1,9 +1,9 @@
 """Document fingerprints that add up: a homomorphic multiset hash of a text's paragraphs.
 
-A paragraph here is a piece of text up to the end of a sentence or line, so the pieces of a text make up all of it. Each piece is hashed into a
-vector of 64 entries of +1 or -1 and one 64-bit number; a text's fingerprint is
-the sum over its pieces, entries modulo 2**16 and the number's halves modulo
-2**32. It follows that
+A paragraph here is a piece of text up to the end of a sentence or line, so the
+pieces of a text make up all of it. Each piece is hashed into a vector of
+``ENTRIES`` entries of +1 or -1 and one 64-bit number; a text's fingerprint is the
+sum over its pieces, entries and the number's halves modulo 2**32. It follows that
 
 * equal texts have equal fingerprints, whatever the order of their pieces;
 * a piece is inserted or deleted by adding or subtracting its fingerprint,
@@ -22,53 +22,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ENTRIES = 64
+ENTRIES = 256
+"""A multiple of 64. The likeness of unlike texts strays from 0 by about 1 / sqrt(ENTRIES)."""
 _PIECE_ENDS = r"(?<=[.!?\n])(?![.!?\n])"
 _PAIR = (1 << 32) | 1
-_BLOCKS = 256
+_WRAP = 1 << 32
+_LEAST_BLOCKS = 256
 
 
 def piece_sums(texts: DataFrame, text: str, keys: list[str]) -> DataFrame:
-    """``keys`` and ``print``, the fingerprint of each text as an array of 66 numbers. ``keys`` must tell rows apart."""
+    """``keys`` and ``print``, the fingerprint of each text as an array of ``ENTRIES`` + 2 numbers. ``keys`` must tell rows apart."""
     piece = F.col("_piece")
     pieces = texts.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), _PIECE_ENDS)).alias("_piece")).select(
         *keys,
-        F.when(piece != "", F.xxhash64(piece)).alias("_bits"),
+        *[F.when(piece != "", F.xxhash64(piece, F.lit(-i))).alias(f"_bits{i}") for i in range(ENTRIES // 64)],
         F.when(piece != "", F.xxhash64(piece, F.lit(1))).alias("_number"),
     )
-    # Bits k and k + 32 of the hashes are counted in the two halves of one sum.
+    # Bits k and k + 32 of a hash are counted in the two halves of one sum.
     half = ENTRIES // 2
-    sums = [F.sum(F.shiftright("_bits", k).bitwiseAND(F.lit(_PAIR))).alias(f"_s{k}") for k in range(half)]
+    sums = [F.sum(F.shiftright(f"_bits{k // 32}", k % 32).bitwiseAND(F.lit(_PAIR))).alias(f"_s{k}") for k in range(half)]
     ends = [F.sum(F.col("_number").bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned("_number", 32))]
     summed = pieces.groupBy(*keys).agg(
-        F.count("_bits").alias("_n"), *sums, *[x.alias(f"_e{i}") for i, x in enumerate(ends)]
+        F.count("_number").alias("_n"), *sums, *[x.alias(f"_e{i}") for i, x in enumerate(ends)]
     )
     ones = [F.coalesce(F.col(f"_s{k}").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(0)) for k in range(half)]
     ones += [F.coalesce(F.shiftrightunsigned(f"_s{k}", 32), F.lit(0)) for k in range(half)]
-    entries = [F.pmod(2 * x - F.col("_n"), F.lit(1 << 16)) for x in ones]
-    numbers = [F.pmod(F.coalesce(F.col(f"_e{i}"), F.lit(0)), F.lit(1 << 32)) for i in range(2)]
+    entries = [F.pmod(2 * x - F.col("_n"), F.lit(_WRAP)) for x in ones]
+    numbers = [F.pmod(F.coalesce(F.col(f"_e{i}"), F.lit(0)), F.lit(_WRAP)) for i in range(2)]
     return summed.select(*keys, F.array(*entries, *numbers).alias("print"))
 
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:
     """The fingerprint of all pieces of both texts, or with sign -1 of the first without those of the second."""
-    entries = F.zip_with(F.slice(a, 1, ENTRIES), F.slice(b, 1, ENTRIES), lambda x, y: F.pmod(x + sign * y, F.lit(1 << 16)))
-    numbers = F.zip_with(
-        F.slice(a, ENTRIES + 1, 2), F.slice(b, ENTRIES + 1, 2), lambda x, y: F.pmod(x + sign * y, F.lit(1 << 32))
-    )
-    return F.concat(entries, numbers)
+    return F.zip_with(a, b, lambda x, y: F.pmod(x + sign * y, F.lit(_WRAP)))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Fixed-width hexadecimal digits: 4 for each entry, 8 for each half of the number."""
-    digits = F.transform(fingerprint, lambda x, i: F.lpad(F.lower(F.hex(x)), F.when(i < ENTRIES, 4).otherwise(8), F.lit("0")))
-    return F.array_join(digits, "")
+    """Eight hexadecimal digits for each number."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """0 to 1: 1 for equal fingerprints, else the cosine of the vectors where it is positive."""
     def signed(x: Column) -> Column:
-        return F.when(x >= 1 << 15, x - (1 << 16)).otherwise(x).cast("double")
+        return F.when(x >= _WRAP // 2, x - _WRAP).otherwise(x).cast("double")
 
     def dot(x: Column, y: Column) -> Column:
         products = F.zip_with(F.slice(x, 1, ENTRIES), F.slice(y, 1, ENTRIES), lambda p, q: signed(p) * signed(q))
@@ -83,12 +80,14 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """``block, place, doc_id, text, next_text``: each text with that of the next lower doc_id, the last with the first.
 
     ``block`` and ``place`` tell rows apart. Ids are cut into blocks at estimated quantiles. Each block is ordered on
-    its own, with the first row of the following block added at its end, so no task sees all rows. Rows of equal ids
-    are ordered by a hash of the text; a NULL id comes last.
+    its own, with the first row of the following block added at its end, so no task sees all rows. There are two blocks
+    for each shuffle partition, which the session sets to suit its data. Rows of equal ids are ordered by a hash of the
+    text; a NULL id comes last.
     """
+    blocks = max(_LEAST_BLOCKS, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     cuts = rows.agg(
-        F.percentile_approx("doc_id", [i / _BLOCKS for i in range(1, _BLOCKS)], 10_000)
+        F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks)], max(10_000, 10 * blocks))
     ).first()[0] or []
     cuts = sorted(set(cuts))
     below = F.size(F.filter(F.array(*[F.lit(x) for x in cuts]).cast("array<long>"), lambda x: x > F.col("doc_id")))

@@ -121,6 +121,12 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert (whole, part) == (prints[2].print, prints[0].print)
 
 
+def test_long_repetitive_texts_are_alike(spark):
+    rows = ["again and again.\n" * n for n in (30_000, 40_000, 70_000)]
+    got = {r.doc_id: r.near_next for r in fingerprints.edited_fingerprints(texts(spark, rows)).collect()}
+    assert min(got.values()) > 0.999
+
+
 def test_edited_texts_take_the_next_text(spark):
     rows = [*ODD[:5], *(words(i, i % 30 + 1, "aeé") for i in range(700))]
     got = {r.doc_id: r for r in fingerprints.edited_fingerprints(texts(spark, rows)).collect()}
