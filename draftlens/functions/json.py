@@ -25,11 +25,11 @@ def looks_like_object(text: Column) -> Column:
     """True when the text starts with ``{`` and ends with ``}``, surrounding white space aside.
 
     Spark's JSON reader accepts an object followed by junk and may unwrap a
-    top-level array; this check rejects both. It trims and compares single
-    characters rather than running a regular expression over the whole line.
+    top-level array; this check rejects both. Only a text with something else at
+    an edge is trimmed, which copies it.
     """
     core = F.btrim(text, F.lit(_EDGE_SPACE))
-    return core.startswith("{") & core.endswith("}")
+    return F.when(text.startswith("{") & text.endswith("}"), F.lit(True)).otherwise(core.startswith("{") & core.endswith("}"))
 
 
 def json_kind(value: Column) -> Column:

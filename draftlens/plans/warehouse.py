@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from draftlens.operators import counters, menu, suggest
 from draftlens.schemas import BATCHES, CHAMPIONS, CLASSES, COUNTER_MATCH, COUNTERS, ITEM_NAMES, ITEMS, LEDGER
 from draftlens.sources import corpus
-from draftlens.workspace import read_if_present
+from draftlens.workspace import materialize, read_if_present
 
 TABLES = {"config": LEDGER, "champions": CHAMPIONS, "items": ITEMS, "items_names": ITEM_NAMES}
 STORED = TABLES | {"totals": COUNTERS, "batches": BATCHES, "classes": CLASSES}
@@ -166,7 +166,8 @@ class Warehouse:
 
     def merge(self, lines: DataFrame, classes: DataFrame) -> None:
         """Merge every file of ``lines`` as a batch; a file merged before is replaced."""
-        self.merge_parsed(parsed_files(lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))), classes)
+        files = lines.where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
+        self.merge_parsed(materialize(parsed_files(files), "parsed_files"), classes)
 
     def quarantine(self) -> DataFrame:
         """Rejected lines of all batches: ``file_name, line_no, reason, line``."""
@@ -203,7 +204,7 @@ class Warehouse:
         files = ledger.select("file_name").distinct()
         done = lines.join(files, "file_name", "left_semi").where(F.col("file_name") != F.lit(corpus.SAMPLE_FILE))
         run = self._new_run()
-        tables = self._add(run, self._write_deltas(run, parsed_files(done), None))
+        tables = self._add(run, self._write_deltas(run, materialize(parsed_files(done), "parsed_files"), None))
         self._publish(run, config=self._with_ledger(ledger), **tables)
 
     def _with_ledger(self, ledger: DataFrame) -> DataFrame:
