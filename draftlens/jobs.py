@@ -26,6 +26,7 @@ from draftlens.operators import (
     recommend,
     reports,
     sessions,
+    shifts,
     sketches,
     strengths,
     suggest,
@@ -337,6 +338,11 @@ def win_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def patch_shifts(spark: SparkSession, data_dir: str, penalty: float = shifts.DEFAULT_PENALTY) -> DataFrame:
+    """Periods between the days on which a champion's popularity shifted; a greater ``penalty`` finds fewer."""
+    return shifts.patch_shifts(facts.distinct_matches(_lines(spark, data_dir), shifts.DAILY_MATCH), penalty)
+
+
 def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picks per raw role value and their share per champion."""
     return winrates.role_mix(flatten_participants(spark, data_dir))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import random
 
+import numpy as np
 import pytest
 
 from draftlens import jobs
-from draftlens.operators import recommend, strengths
+from draftlens.operators import recommend, shifts, strengths
 from draftlens.sources import corpus, text_io
 from tests.builders import LINES_DDL, match, write_folder
 
@@ -84,3 +86,30 @@ def test_the_first_matches_are_found_behind_other_lines(spark):
     found = corpus.first_matches(spark.createDataFrame(lines, LINES_DDL), 4)
     assert sorted(r.line_no for r in found.collect()) == [0, 1, 2, 3]
     assert corpus.first_matches(spark.createDataFrame([], LINES_DDL), 4).count() == 0
+
+
+def test_splits_are_the_cheapest_of_all():
+    draw = np.random.default_rng(3)
+
+    def cost(n, k):
+        return 3 - 2 * sum(x * math.log(x / n) for x in (k, n - k) if x)
+
+    for _ in range(30):
+        matches = draw.integers(1, 60, 8)
+        picks = draw.binomial(matches, np.repeat(draw.random(2), 4))
+        splits = [(0, *s) for r in range(8) for s in itertools.combinations(range(1, 8), r)]
+        best = min(splits, key=lambda s: (round(sum(cost(sum(matches[a:b]), sum(picks[a:b])) for a, b in zip(s, [*s[1:], 8], strict=True)), 8), len(s), s))
+        assert tuple(shifts.split_days(matches, picks, 3)) == best
+
+
+def test_a_planted_shift_is_found_and_few_others(spark):
+    draw, lines = random.Random(5), []
+    for game in range(4000):
+        day = game // 100
+        picked = [c for c in range(20) if draw.random() < (0.5 if c == 0 and day >= 25 else 0.2)]
+        lines.append(("a", game, json.dumps(match(game, [{"championId": c} for c in [*picked, None]], [], gameCreation=86_400_000 * day + game))))
+    found = jobs.patch_shifts(spark, write_folder(spark, {"match_lines": (lines, LINES_DDL)})).collect()
+    shifted = sorted((r.first_day.toordinal() - 719163, r.picks / r.matches) for r in found if r.championId == 0)
+    assert [d for d, _ in shifted] == [0, 25] and shifted[1][1] > 0.4 > 0.3 > shifted[0][1]
+    assert len(found) <= 21 + 2  # one period for each other champion, but for rare false alarms
+    assert {sum(r.matches for r in found if r.championId == c) for c in range(20)} == {4000}
