@@ -3,7 +3,9 @@
 Files are listed first. Those that a combine ledger names are never opened, so a
 run costs what was added since the last one. The others are opened in steps of
 ``FILES_PER_STEP`` files; each step appends its matches to the corpus and then
-records its files in the ledger, so a run that fails goes on from its last step.
+records its files in the ledger. A run after a failed one goes on from the step that
+failed, whose matches may then be in the corpus twice; jobs over distinct matches
+count them once.
 """
 
 from __future__ import annotations
