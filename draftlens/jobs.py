@@ -27,6 +27,7 @@ from draftlens.operators import (
     reports,
     sessions,
     shifts,
+    similarity,
     sketches,
     strengths,
     suggest,
@@ -45,7 +46,7 @@ from draftlens.sources.tables import (
     MATCH_RESPONSES,
     read_table,
 )
-from draftlens.streaming import streams
+from draftlens.streaming import streaks, streams
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,6 +314,11 @@ def player_champion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_players(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` players whose choice of champions is most like each player's."""
+    return similarity.similar_players(player_champion_stats(spark, data_dir), k)
+
+
 def team_composition_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate per mix of champion classes, by the catalog in force at each match."""
     distinct = facts.distinct_matches(_lines(spark, data_dir), compositions.TEAM_MATCH)
@@ -683,6 +689,17 @@ def stream_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/backlog")
 
 
+def stream_losing_streaks(spark: SparkSession, data_dir: str, length: int = 3) -> DataFrame:
+    """Runs of at least ``length`` lost games per player, kept by streams over the corpus lines."""
+    root = workspace.run_dir(spark, "stream_losing_streaks")
+    lines = streams.table_stream(spark, data_dir, MATCH_LINES, streams.LINES_SCHEMA)
+    rejected = streams.quarantine_stream(lines, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
+    streaks.results_stream(lines, f"{root}/results", f"{root}/checkpoint-results").awaitTermination()
+    streaks.streaks_stream(spark, f"{root}/results", f"{root}/streaks", f"{root}/checkpoint-streaks", length).awaitTermination()
+    rejected.awaitTermination()
+    return streaks.losing_streaks(spark, f"{root}/streaks")
+
+
 def stream_ingest_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion counters kept current by a stream over the corpus lines."""
     wh = _new_warehouse(spark)

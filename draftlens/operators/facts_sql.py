@@ -160,8 +160,7 @@ SELECT g.queue_id, g.day, g.matches, g.avg_duration, coalesce(p.players, 0) AS p
 FROM per_game g LEFT JOIN per_player p ON g.queue_id IS NOT DISTINCT FROM p.queue_id AND g.day = p.day
 """
 
-PLAY_SESSIONS_SQL = f"""
-WITH {DISTINCT_CTES},
+_PLAYS_CTES = f"""{DISTINCT_CTES},
 places AS (
   SELECT game_id, {json_int('j', '$.gameCreation')} AS start, coalesce(TRY_CAST({json_int('j', '$.gameDuration')} AS INTEGER), 0) AS seconds,
          {json_array('j', '$.participants')} AS people, unnest(generate_series(1, len({json_array('j', '$.participants')}))) AS i
@@ -170,7 +169,10 @@ listed AS (
   SELECT game_id, start, start + 1000 * seconds AS ended, i, {json_str('people[i]', '$.puuid')} AS puuid, {json_bool('people[i]', '$.win')} AS win
   FROM places WHERE start IS NOT NULL),
 plays AS (
-  SELECT * FROM listed WHERE puuid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY game_id, puuid ORDER BY i) = 1),
+  SELECT * FROM listed WHERE puuid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY game_id, puuid ORDER BY i) = 1)"""
+
+PLAY_SESSIONS_SQL = f"""
+WITH {_PLAYS_CTES},
 opened AS (
   SELECT *, coalesce(start > 30 * 60000 + max(ended) OVER (PARTITION BY puuid ORDER BY start, game_id
                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
@@ -192,3 +194,14 @@ SELECT concat_ws('+', CASE WHEN grouping(patch) = 0 THEN 'patch' END, CASE WHEN
        CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate
 FROM plays GROUP BY championId, CUBE (patch, queue_id, position)
 """
+
+STREAM_LOSING_STREAKS_SQL = f"""
+WITH {_PLAYS_CTES},
+decided AS (
+  SELECT *, count(*) FILTER (WHERE win) OVER (PARTITION BY puuid ORDER BY start, game_id ROWS UNBOUNDED PRECEDING) AS won,
+         last_value(game_id) OVER (PARTITION BY puuid ORDER BY start, game_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_game
+  FROM plays WHERE win IS NOT NULL)
+SELECT puuid, arg_min(game_id, (start, game_id)) AS first_game_id, make_timestamp_ms(min(start)) AS started, make_timestamp_ms(max(start)) AS last_lost,
+       count(*) AS losses, NOT bool_or(game_id = last_game) AS over
+FROM decided WHERE NOT win GROUP BY puuid, won HAVING count(*) >= 3
+"""
