@@ -1,20 +1,18 @@
 """Spread documents over shards of equal bytes and keep linked documents together: balanced label propagation.
 
 Documents of equal text are linked. Every document starts in a shard drawn from
-its id, and each link group then gathers in the shard that holds most of it. As
-every document of a group is linked with all others, one vote settles a group.
+its id. Then rounds of joins move linked documents towards their neighbours: each
+link group asks for the shard that holds most of it among those with room for all of
+it, or, if there is none, for as much of the emptiest shards as it takes. A shard
+grants what it has room for, the largest requests first, and groups turned down ask
+again with the room that is left. The rounds end when nothing moves. As all documents
+of a group are linked with each other and start apart by chance, rounds work on the
+number of its documents in each shard, one row a group.
 
-A shard takes no more than its quota, its equal part of all bytes. So groups
-that are large beside a quota take turns, the largest first: a group goes to the
-shard with most of it among those that have room for all of it. If none has, it
-fills the emptiest shard and goes on with the rest, and so lies in as few shards
-as it can. There are at most 256 such groups a shard, whatever the corpus, so
-their turns are taken on counts alone.
-
-The other documents even out the rest: what a shard holds beyond its quota,
-unlinked and small documents first, fills the gaps of the others. Shard sizes
-then differ by about the size of the small documents at the cuts. Small groups
-move as a whole, except for one at each cut that falls among them.
+A shard's room is its quota, its equal part of all bytes. Other documents even out
+the rest: what a shard holds beyond its quota, small documents first, fills the gaps
+of the others. Shard sizes then differ by about the size of the small documents at
+the cuts. Members of a group that no shard had room for are placed with them.
 
 Defined results: a NULL text has size 1 and is linked with other NULL texts,
 not with empty ones. Repeated rows are placed one by one. Fewer documents than
@@ -23,7 +21,7 @@ shards leave shards empty, and no documents give no rows.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +30,6 @@ from draftlens import workspace
 from draftlens.llm.running import running_total
 
 _BLOCK_BITS = 13
-_LARGE = 256
-"""A group with more than this part of a quota is large."""
 
 
 def _loads(rows: DataFrame, shards: int) -> list[int]:
@@ -41,24 +37,42 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def settle(groups: list[tuple[int, dict[int, int]]], shards: int, quota: float) -> list[list[tuple[int, int]]]:
-    """How many documents of each group go to which shards; a group is its documents' size and their number by shard."""
-    room = [quota] * shards
-    homes: list[list[tuple[int, int]]] = [[] for _ in groups]
-    for g in sorted(range(len(groups)), key=lambda g: -groups[g][0] * sum(groups[g][1].values())):
-        size, votes = groups[g]
-        left = sum(votes.values())
-        while left:
-            fits = [s for s in range(shards) if left * size <= room[s]]
-            if fits:
-                shard, taken = max(fits, key=lambda s: (votes.get(s, 0), room[s])), left
-            else:
-                shard = max(range(shards), key=lambda s: (room[s], votes.get(s, 0)))
-                taken = min(left, max(1, int(room[shard] // size)))
-            homes[g].append((shard, taken))
-            room[shard] -= taken * size
-            left -= taken
-    return homes
+def _requests(groups: DataFrame, room: list[float]) -> DataFrame:
+    """``link, size, left, votes, shard, taken``: how many documents each group would move to which shards."""
+    wanted = F.transform(F.lit(room), lambda r, s: F.struct(
+        (r >= F.col("left") * F.col("size")).alias("fits"),
+        F.when(r >= F.col("left") * F.col("size"), F.coalesce(F.get(F.col("votes"), s), F.lit(0)).cast("double")).otherwise(r).alias("pull"),
+        F.xxhash64("link", s).alias("tie"),
+        s.cast("int").alias("shard"),
+        F.floor(r / F.col("size")).cast("long").alias("most"),
+    ))
+    ranked = groups.withColumn("wanted", F.reverse(F.array_sort(wanted)))
+    parts = F.transform("wanted", lambda w, i: F.struct(w["shard"].alias("shard"), F.least(
+        w["most"], F.col("left") - F.aggregate(F.slice("wanted", F.lit(1), i), F.lit(0).cast("long"), lambda n, x: n + x["most"])
+    ).alias("taken")))
+    return ranked.select("link", "size", "left", "votes", F.inline(F.filter(parts, lambda p: p["taken"] > 0)))
+
+
+def _settle(groups: DataFrame, shards: int, quota: float) -> DataFrame:
+    """``link, size, homes, ends``: the shards that each group moves to, and how many of its documents lie up to each."""
+    room, rounds = [quota] * shards, []
+    while True:
+        asked = F.col("taken") * F.col("size")
+        largest_first = F.shiftleft(63 - F.floor(F.log2(asked.cast("double"))).cast("long"), 57)
+        asking = _requests(groups, room).withColumn("order", largest_first.bitwiseOR(F.shiftrightunsigned(F.xxhash64("link", "shard"), 7)))
+        answered = running_total(asking, "shard", "order", asked, "before", _BLOCK_BITS)
+        granted = F.col("before") + asked <= F.get(F.lit(room), F.col("shard"))
+        answered = workspace.materialize(answered.withColumn("granted", granted).drop("order", "before"), "shard-round")
+        moved = {r["shard"]: r["bytes"] for r in answered.where("granted").groupBy("shard").agg(F.sum(asked).alias("bytes")).collect()}
+        rounds.append(answered.where("granted").select("link", "size", F.struct(F.lit(len(rounds)).alias("round"), "shard", "taken").alias("part")))
+        if not moved:
+            break
+        room = [r - moved.get(s, 0) for s, r in enumerate(room)]
+        left = F.first("left") - F.sum(F.when(F.col("granted"), F.col("taken")).otherwise(0))
+        groups = answered.groupBy("link", "size").agg(left.alias("left"), F.first("votes").alias("votes")).where("left > 0")
+    parts = reduce(DataFrame.unionByName, rounds).groupBy("link", "size").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    taken = F.transform("parts", lambda p, i: F.aggregate(F.slice("parts", F.lit(1), i + 1), F.lit(0).cast("long"), lambda n, x: n + x["taken"]))
+    return parts.select("link", "size", F.col("parts.shard").alias("homes"), taken.alias("ends"))
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
@@ -75,35 +89,23 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
     total = sized.agg(F.sum("size")).first()[0] or 0
     quota = total / shards
     votes = workspace.materialize(sized.groupBy("link", "size", "shard").agg(F.count(F.lit(1)).alias("votes")), "shard-votes")
+    by_shard = F.map_from_entries(F.collect_list(F.struct("shard", "votes")))
     groups = votes.groupBy("link", "size").agg(
-        F.sum("votes").alias("members"),
-        F.max(F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard"))["shard"].alias("home"),
-        F.map_from_entries(F.collect_list(F.struct("shard", "votes"))).alias("votes"),
-    ).where("members > 1")
-    is_large = F.col("members") * F.col("size") > quota / _LARGE
-    large = groups.where(is_large).orderBy("link", "size").collect()
-    homes = settle([(g["size"], g["votes"]) for g in large], shards, quota)
-    settled = F.broadcast(docs.sparkSession.createDataFrame(
-        [(g["link"], g["size"], [s for s, _ in h], list(accumulate(n for _, n in h))) for g, h in zip(large, homes, strict=True)],
-        "link long, size long, homes array<int>, ends array<long>",
-    ))
-    in_large = workspace.materialize(sized.join(settled, ["link", "size"]), "shard-large-groups")
-    filled_homes = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
-    in_large = running_total(in_large, "link", "draw", F.lit(1), "rank").withColumn("shard", F.get("homes", filled_homes))
-    others = sized.join(settled, ["link", "size"], "left_anti").join(
-        groups.where(~is_large).select("link", "size", "home"), ["link", "size"], "left"
-    ).withColumn("shard", F.coalesce("home", "shard"))
-    # Large groups first, then small ones, each in one piece, then other documents from large to small: what lies
-    # beyond the quota is small and unlinked.
+        F.sum("votes").alias("left"), F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.element_at(by_shard, s)).alias("votes")
+    ).where("left > 1")
+    homes = votes.select("link", "size", "shard").join(_settle(groups, shards, quota), ["link", "size"])
+    housed = workspace.materialize(sized.join(homes, ["link", "size", "shard"], "left"), "shard-homes")
+    several = F.coalesce(F.size("homes") > 1, F.lit(False))
+    divided = running_total(housed.where(several), "link", "draw", F.lit(1), "rank")
+    home = F.get("homes", F.size(F.filter("ends", lambda end: end <= F.col("rank"))))
+    housed = divided.withColumn("home", home).drop("rank").unionByName(housed.where(~several).withColumn("home", F.get("homes", F.lit(0))))
+    # Moved groups first, within the quota, then other documents from large to small: what lies beyond it is small.
     bits = F.least(F.floor(F.log2(F.col("size").cast("double"))), F.lit(31)).cast("long")
     by_size = F.shiftleft(F.lit(31).cast("long") - bits, 57).bitwiseOR(F.shiftrightunsigned("draw", 7))
-    by_link = F.shiftrightunsigned(F.xxhash64("link"), 2).bitwiseOR(F.lit(-(1 << 62)))
+    place = F.when(F.col("home").isNotNull(), F.shiftrightunsigned("draw", 1).bitwiseOR(F.lit(-(1 << 63)))).otherwise(by_size)
     columns = ["doc_id", "size", "text_crc32", "shard", "draw"]
     placed = workspace.materialize(
-        in_large.select(*columns, F.shiftrightunsigned("draw", 2).bitwiseOR(F.lit(-(1 << 63))).alias("place")).unionByName(
-            others.select(*columns, F.when(F.col("home").isNotNull(), by_link).otherwise(by_size).alias("place"))
-        ),
-        "shard-places",
+        housed.withColumn("place", place).withColumn("shard", F.coalesce("home", "shard")).select(*columns, "place"), "shard-places"
     )
     over = workspace.materialize(
         running_total(placed, "shard", "place", F.col("size"), "before", _BLOCK_BITS)
