@@ -1,21 +1,27 @@
-"""Score texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Score texts with an interpolated modified Kneser-Ney model of word triples.
 
-Training counts the corpus's words and neighbouring word pairs in Spark. Every
-batch of texts sends its distinct words or pairs, sorted, with their counts, to
-the part that owns them by hash, so even the most frequent pair is one number
-per batch; pairs of a context so frequent that it would fill its part are
-spread by their second word. Each part merges what it gets and writes sorted
-arrays into the shared folder. Workers map these files into memory and look
-words and pairs up by binary search, so a worker holds no model of its own.
+Training counts the corpus's words, then its word triples, in Spark. Every batch
+of texts sends its distinct words or triples, with their counts, to the part that
+owns them, so even the most frequent triple is one number per batch. A part merges
+what it gets and writes sorted arrays into the shared folder. Workers map these
+files into memory and search them, so a worker holds no model of its own.
 
-With c for counts and D for the discount of a count (1, 2, or 3 and more):
+A triple u v w belongs to the part of its middle word. There all triples that
+begin with u v, and all that end with v w, are together, so one shuffle gives the
+counts of triples, of their contexts u v and of the pairs v w. The triples of a
+middle word so frequent that it would fill its part go to two parts instead: one
+by u v and one by v w.
 
-    P(w | v) = (max(c(v w) - D, 0) + gamma(v) P(w)) / c(v)
+With c for counts, D for the discount of a count (1, 2, or 3 and more), and n(v w)
+for the number of different words seen before v w:
+
+    P(w | u v) = (max(c(u v w) - D, 0) + gamma(u v) P(w | v)) / c(u v)
+    P(w | v)   = (max(n(v w) - D, 0) + gamma(v) P(w)) / n(v *)
 
 P(w) is estimated in the same way from the number of different words that w
 follows, and ends in an equal share for every known word and one unknown word.
-A text is its lower-cased words and one end mark; the end mark is also the
-context of the first word.
+A context never seen leaves the estimate to the next shorter one. A text is its
+lower-cased words and one end mark; two end marks stand before its first word.
 
 The shared folder (``spark.checkpoint.dir``) must be mounted on all executors.
 
@@ -34,27 +40,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm import mapped_arrays, words
+from draftlens.llm import count_tables, mapped_arrays, words
 
 END = np.uint64(0x0E9D0E9D0E9D0E9D)
 _TABLE = words.byte_table(words.SPACES)
+_WHOLE, _BY_CONTEXT, _BY_PAIR = range(3)
+"""What a part does with triples it is sent: count both their contexts and pairs, or one of them."""
 
 
 class Model(NamedTuple):
-    """Where a model's arrays are, and its totals. A word's id is its rank in hash order."""
+    """Where a model's arrays are, and its totals. Discounts are those of triples, pairs and single words."""
 
     folder: str
     parts: int
-    firsts: tuple[int, ...]
     tokens: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    vocabulary: int
+    discounts: tuple[tuple[float, ...], ...]
     followed: int
     spare: float
 
-    @property
-    def vocabulary(self) -> int:
-        return self.firsts[-1]
+
+class Tokens(NamedTuple):
+    """A batch's tokens, each with the two before it, as places among the batch's distinct words."""
+
+    begins: np.ndarray
+    before: np.ndarray
+    context: np.ndarray
+    word: np.ndarray
+    ids: np.ndarray
+    counts: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,50 +77,45 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, firsts[1:], END), firsts + np.arange(len(firsts))
 
 
-def _sum_sorted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return keys, counts
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts, first)
-
-
-def _merged(group: pd.DataFrame, key_type: type) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(b, key_type) for b in group["keys"]])
-    return _sum_sorted(keys, np.concatenate([np.frombuffer(b, np.uint32) for b in group["counts"]]).astype(np.int64))
-
-
-def _pair_part(context: np.ndarray, word: np.ndarray, context_count: np.ndarray, tokens: int, parts: int) -> np.ndarray:
-    """A context's pairs are in one part, those of a very frequent one in all."""
-    spread = context_count > tokens / (8 * parts)
-    return (words.mix(np.where(spread, context + word * 31, context)) % np.uint64(parts)).astype(np.int64)
-
-
-def _look_up(model_folder: str, parts: int, firsts: tuple[int, ...], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids (-1 if unknown) and counts of words given by sorted hashes."""
+def _look_up_words(folder: str, parts: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids (-1 if unknown) and counts of words given by sorted hashes. Frequent words have small ids."""
     ids, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
     bounds = np.searchsorted(mapped_arrays.hash_part(hashes, parts), np.arange(parts + 1))
     for part in np.flatnonzero(np.diff(bounds)):
         own = slice(bounds[part], bounds[part + 1])
-        known = mapped_arrays.load(model_folder, "words", int(part))
+        known = mapped_arrays.load(folder, "words", int(part))
         if not len(known):
             continue
         at = np.minimum(np.searchsorted(known, hashes[own]), len(known) - 1)
         hit = known[at] == hashes[own]
-        ids[own] = np.where(hit, at + firsts[part], -1)
-        counts[own] = np.where(hit, mapped_arrays.load(model_folder, "counts", int(part))[at], 0)
+        ids[own] = np.where(hit, mapped_arrays.load(folder, "ranks", int(part))[at].astype(np.int64) * parts + part, -1)
+        counts[own] = np.where(hit, mapped_arrays.load(folder, "counts", int(part))[at], 0)
     return ids, counts
 
 
-def _pairs(texts: pa.Array, folder: str, parts: int, firsts: tuple[int, ...]):
-    """Per token of the texts: its and its context's place among the batch's words, with these words' ids and counts."""
+def _triples(texts: pa.Array, folder: str, parts: int) -> Tokens:
     hashes, begins = _tokens(texts)
     distinct, word = np.unique(hashes, return_inverse=True)
-    ids, counts = _look_up(folder, parts, firsts, distinct)
-    end = np.searchsorted(distinct, END)
+    ids, counts = _look_up_words(folder, parts, distinct)
+    order = np.argsort(ids, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    end = place[np.searchsorted(distinct, END)]
+    word = place[word]
     context = np.append(end, word[:-1])
-    return begins, word, context, ids, counts
+    before = np.append(end, context[:-1])
+    before[begins[:-1]] = end
+    return Tokens(begins, before, context, word, ids[order], counts[order])
+
+
+def _part(middle: np.ndarray, other: np.ndarray, spread: np.ndarray, parts: int) -> np.ndarray:
+    """The part of a middle word, or of it and a neighbour where it is spread."""
+    key = count_tables.key_of(middle, np.where(spread, other + 1, 0), middle)
+    return (key % np.uint64(parts)).astype(np.int64)
+
+
+def _is_spread(counts: np.ndarray, tokens: int, parts: int) -> np.ndarray:
+    return counts > tokens / (8 * parts)
 
 
 def _discounts(seen: np.ndarray) -> tuple[float, ...]:
@@ -119,131 +128,159 @@ def _discounts(seen: np.ndarray) -> tuple[float, ...]:
     return 0.0, *(min(max(x, 0.1), k + 0.9) for k, x in enumerate(raw))
 
 
+def _seen(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3, 4 and more."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:]
+
+
+def _with_kinds(counts: np.ndarray) -> np.ndarray:
+    """Each count, and whether it is 1, 2 or more; sums of these rows describe a context."""
+    return np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
+
+
+def _distinct_triples(texts: pa.Array, folder: str, parts: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Ids of middle, first and last words of the distinct triples, in order, with how often each and its middle word occur."""
+    t = _triples(texts, folder, parts)
+    n = len(t.ids)
+    if n < 1 << 21:
+        keys, seen = np.unique((t.context * n + t.before) * n + t.word, return_counts=True)
+        places = [keys // (n * n), keys // n % n, keys % n]
+    else:  # one enormous text; three of its places do not fit one number
+        rows, seen = np.unique(np.stack([t.context, t.before, t.word], axis=1), axis=0, return_counts=True)
+        places = list(rows.T)
+    return [t.ids[p] for p in places], seen, t.counts[places[0]]
+
+
 def train(docs: DataFrame) -> Model:
     """Count all texts of ``docs`` and store the model in the shared folder."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = mapped_arrays.new_folder(spark, "kneser-ney")
     texts = docs.select(F.col("text").cast("string").alias("text"))
+    every_part = spark.range(parts).select(
+        F.col("id").cast("int").alias("part"), F.lit(0).alias("role"), F.lit(0).alias("size"), F.lit(b"").alias("data")
+    )
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in words.text_slices(batch, "text"):
                 keys, counts = np.unique(_tokens(some.column("text"))[0], return_counts=True)
-                yield mapped_arrays.to_parts(mapped_arrays.hash_part(keys, parts), keys, counts.astype(np.uint32), parts)
+                yield count_tables.send(mapped_arrays.hash_part(keys, parts), [keys, counts], parts)
 
     def store_words(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _merged(group, np.uint64)
-        mapped_arrays.save(folder, "words", key[0], keys)
-        mapped_arrays.save(folder, "counts", key[0], counts)
-        return pd.DataFrame({"part": [key[0]], "words": [len(keys)], "tokens": [counts.sum()]})
-
-    every_part = mapped_arrays.every_part(spark, parts)
-    counted = texts.mapInArrow(count_words, mapped_arrays.BLOBS).unionByName(every_part)
-    sizes = counted.groupBy("part").applyInPandas(store_words, "part int, words long, tokens long").toPandas().sort_values("part")
-    firsts = (0, *np.cumsum(sizes["words"]).tolist())
-    tokens, vocabulary = int(sizes["tokens"].sum()), firsts[-1]
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = count_tables.received(group, 2)
+        hashes, _, counts = count_tables.summed(hashes, counts.astype(np.int64))
+        ranks = np.empty(len(counts), np.int64)
+        ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+        mapped_arrays.save(folder, "words", key[0], hashes)
+        mapped_arrays.save(folder, "ranks", key[0], ranks.astype(np.min_scalar_type(len(ranks))))
+        mapped_arrays.save(folder, "counts", key[0], counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
+        return pd.DataFrame({"words": [len(hashes)], "tokens": [counts.sum()]})
+
+    counted = texts.mapInArrow(count_words, count_tables.SENT).unionByName(every_part)
+    sizes = counted.groupBy("part").applyInPandas(store_words, "words long, tokens long")
+    vocabulary, tokens = sizes.agg(F.sum("words"), F.sum("tokens")).first()
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in words.text_slices(batch, "text"):
-                _, word, context, ids, counts = _pairs(some.column("text"), folder, parts, firsts)
-                keys, seen = np.unique(ids[context] * vocabulary + ids[word], return_counts=True)
-                v, w = np.divmod(keys, vocabulary)
-                v_count = counts[np.searchsorted(ids, v)]  # all words are known here, in hash order as their ids
-                yield mapped_arrays.to_parts(_pair_part(v, w, v_count, tokens, parts), keys, seen.astype(np.uint32), parts)
-
-    def id_part(ids: np.ndarray) -> np.ndarray:
-        return np.searchsorted(firsts, ids, "right") - 1
-
-    def store_pairs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _merged(group, np.int64)
-        mapped_arrays.save(folder, "pairs", key[0], keys)
-        mapped_arrays.save(folder, "pair_counts", key[0], counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
-        v, w = np.divmod(keys, max(vocabulary, 1))
-        kind = np.minimum(counts, 3)
-        after, followed = np.unique(w, return_counts=True)
-        facts = [(after, np.zeros(len(after), np.int64), followed)]
-        for k in (1, 2, 3):
-            contexts, held = np.unique(v[kind == k], return_counts=True)
-            facts.append((contexts, np.full(len(contexts), k), held))
-        ids, what, number = (np.concatenate(x) for x in zip(*facts, strict=True))
-        out = mapped_arrays.to_parts(id_part(ids), ids * 4 + what, number.astype(np.uint32), parts).to_pandas()
-        seen = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.uint32)
-        return pd.concat([out, pd.DataFrame({"part": [-1], "keys": [np.arange(4).tobytes()], "counts": [seen.tobytes()]})])
+                (v, u, w), seen, v_count = _distinct_triples(some.column("text"), folder, parts)
+                spread = _is_spread(v_count, tokens, parts)
+                for role, own, other in ((_WHOLE, ~spread, u), (_BY_CONTEXT, spread, u), (_BY_PAIR, spread, w)):
+                    part = _part(v[own], other[own], spread[own], parts)
+                    yield count_tables.send(part, [v[own], u[own], w[own], seen[own]], parts, role)
+
+    def store_triples(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        def merged(roles: list[int]) -> tuple[np.ndarray, ...]:
+            v, u, w, seen = count_tables.received(group[group["role"].isin(roles)], 4)
+            keys, at, counts = count_tables.summed(count_tables.key_of(v, u, w), seen.astype(np.int64))
+            return keys, v[at], u[at], w[at], counts
+
+        whole, by_context, by_pair = merged([_WHOLE]), merged([_BY_CONTEXT]), merged([_BY_PAIR])
+        keys, v, u, _, counts = (np.concatenate(x) for x in zip(whole, by_context, strict=True))
+        count_tables.save_table(folder, "triples", key[0], keys, counts[:, None])
+        contexts, _, facts = count_tables.summed(count_tables.key_of(v, u), _with_kinds(counts))
+        count_tables.save_table(folder, "contexts", key[0], contexts, facts)
+        triple_seen = _seen(counts)
+
+        _, v, _, w, _ = (np.concatenate(x) for x in zip(whole, by_pair, strict=True))
+        pairs, at, preceded = count_tables.summed(count_tables.key_of(v, w), np.ones(len(v), np.int64))
+        count_tables.save_table(folder, "pairs", key[0], pairs, preceded[:, None])
+        v, w = v[at].astype(np.int64), w[at].astype(np.int64)
+        context, _, after = count_tables.summed(v, _with_kinds(preceded))
+        word, _, followed = count_tables.summed(w, np.ones(len(w), np.int64))
+        ids = np.concatenate([context, word])
+        facts = np.zeros((len(ids), 5), np.int64)
+        facts[:len(context), :4], facts[len(context):, 4] = after, followed
+        ids, _, facts = count_tables.summed(ids, facts)
+        sent = count_tables.send(ids % parts, [ids, *facts.T], parts).to_pandas()
+        totals = count_tables.send(np.zeros(5, np.int64), [np.arange(5), triple_seen, _seen(preceded)], 1).to_pandas()
+        return pd.concat([sent, totals.assign(part=-1)])
 
     def store_facts(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _merged(group, np.int64)
         if key[0] < 0:
-            return pd.DataFrame({"part": [-1], "seen": [counts.tolist()], "followed": [0]})
-        table = np.zeros((firsts[key[0] + 1] - firsts[key[0]], 4), np.int64)
-        table[keys // 4 - firsts[key[0]], keys % 4] = counts
-        mapped_arrays.save(folder, "facts", key[0], table.astype(np.min_scalar_type(int(table.max(initial=0)))))
-        seen = np.bincount(np.minimum(table[:, 0], 5), minlength=6)[1:]
-        return pd.DataFrame({"part": [key[0]], "seen": [seen.tolist()], "followed": [table[:, 0].sum()]})
-
-    facts = (
-        texts.mapInArrow(count_pairs, mapped_arrays.BLOBS).unionByName(every_part).groupBy("part").applyInPandas(store_pairs, mapped_arrays.BLOBS)
-        .unionByName(every_part).groupBy("part").applyInPandas(store_facts, "part int, seen array<long>, followed long")
-        .toPandas()
+            place, *seen = count_tables.received(group, 3).astype(np.int64)
+            return pd.DataFrame({"level": [0, 1], "seen": [np.bincount(place, s, 5).astype(np.int64).tolist() for s in seen], "followed": [0, 0]})
+        ids, *facts = count_tables.received(group, 6).astype(np.int64)
+        ids, _, facts = count_tables.summed(ids, np.stack(facts, axis=1))
+        count_tables.save_values(folder, "facts", key[0], facts)  # every word of the part has facts, so a row is its rank
+        return pd.DataFrame({"level": [2], "seen": [_seen(facts[:, 4]).tolist()], "followed": [facts[:, 4].sum()]})
+
+    stored = (
+        texts.mapInArrow(count_triples, count_tables.SENT).unionByName(every_part).groupBy("part").applyInPandas(store_triples, count_tables.SENT)
+        .unionByName(every_part).groupBy("part").applyInPandas(store_facts, "level int, seen array<long>, followed long")
     )
-    pair_seen = facts[facts["part"] < 0]["seen"].iloc[0]
-    word_seen = np.sum(facts[facts["part"] >= 0]["seen"].tolist(), axis=0)
-    d = _discounts(word_seen[:4])
-    spare = d[1] * word_seen[0] + d[2] * word_seen[1] + d[3] * word_seen[2:].sum()
-    return Model(folder, parts, firsts, tokens, _discounts(pair_seen), d, int(facts["followed"].sum()), float(spare))
-
-
-def _pair_counts(model: Model, v: np.ndarray, w: np.ndarray, v_count: np.ndarray) -> np.ndarray:
-    """Counts of pairs of known words."""
-    out = np.zeros(len(v), np.int64)
-    keys = v * model.vocabulary + w
-    part = _pair_part(v, w, v_count, model.tokens, model.parts)
-    order = np.lexsort((keys, part))
-    bounds = np.searchsorted(part[order], np.arange(model.parts + 1))
-    for p in np.flatnonzero(np.diff(bounds)):
-        own = order[bounds[p]:bounds[p + 1]]
-        known = mapped_arrays.load(model.folder, "pairs", int(p))
-        if len(known):
-            at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-            out[own] = np.where(known[at] == keys[own], mapped_arrays.load(model.folder, "pair_counts", int(p))[at], 0)
-    return out
+    levels = stored.groupBy("level").agg(F.sum("followed").alias("followed"), *[F.sum(F.col("seen")[k]).alias(f"n{k}") for k in range(5)])
+    levels = {r["level"]: r for r in levels.collect()}
+    seen = [[levels[level][f"n{k}"] for k in range(5)] for level in range(3)]
+    discounts = tuple(_discounts(s[:4]) for s in seen)
+    d, n = discounts[2], seen[2]
+    spare = d[1] * n[0] + d[2] * n[1] + d[3] * sum(n[2:])
+    return Model(folder, parts, int(tokens), int(vocabulary), discounts, int(levels[2]["followed"]), float(spare))
 
 
 def _facts(model: Model, ids: np.ndarray) -> np.ndarray:
-    """For each word id in hash order: words it follows, and pairs it begins that were seen once, twice and more."""
-    out = np.zeros((len(ids), 4), np.int64)
+    """For each word: its pairs' total n(v *), how many of these are 1, 2 and more, and the number of words it follows."""
+    out = np.zeros((len(ids), 5), np.int64)
     known = np.flatnonzero(ids >= 0)
-    bounds = np.searchsorted(ids[known], model.firsts)
-    for p in np.flatnonzero(np.diff(bounds)):
-        own = known[bounds[p]:bounds[p + 1]]
-        out[own] = mapped_arrays.load(model.folder, "facts", int(p))[ids[own] - model.firsts[p]]
+    part = ids[known] % model.parts
+    for p in np.unique(part):
+        own = known[part == p]
+        out[own] = count_tables.values_at(model.folder, "facts", int(p), ids[own] // model.parts)
     return out
 
 
+def _interpolated(counts: np.ndarray, discounts: tuple[float, ...], context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Discounted share of what was counted after a context, the rest shared out as the shorter context has it."""
+    kept = counts - np.array(discounts)[np.minimum(counts, 3)]
+    spare = context[:, 1:4] @ np.array(discounts[1:])
+    return np.where(context[:, 0] > 0, (kept + spare * shorter) / np.maximum(context[:, 0], 1), shorter)
+
+
+def _probabilities(model: Model, t: Tokens) -> np.ndarray:
+    facts = _facts(model, t.ids)
+    of_triples, of_pairs, of_words = model.discounts
+    alone = (facts[:, 4] - np.array(of_words)[np.minimum(facts[:, 4], 3)] + model.spare / (model.vocabulary + 1)) / model.followed
+    u, v, w = t.ids[t.before], t.ids[t.context], t.ids[t.word]
+    spread = _is_spread(t.counts, model.tokens, model.parts)[t.context]
+    by_context, by_pair = _part(v, u, spread, model.parts), _part(v, w, spread, model.parts)
+    pairs = count_tables.look_up(model.folder, "pairs", by_pair, count_tables.key_of(v, w), 1)[:, 0]
+    contexts = count_tables.look_up(model.folder, "contexts", by_context, count_tables.key_of(v, u), 4)
+    triples = count_tables.look_up(model.folder, "triples", by_context, count_tables.key_of(v, u, w), 1)[:, 0]
+    after_one = _interpolated(pairs, of_pairs, facts[t.context], alone[t.word])
+    return _interpolated(triples, of_triples, contexts, after_one)
+
+
 def score_texts(model: Model, texts: pa.Array) -> dict[str, np.ndarray]:
     """``n_tokens, n_known, base_score, score`` of each text; scores are log10 probabilities of the whole text."""
-    begins, word, context, ids, counts = _pairs(texts, model.folder, model.parts, model.firsts)
-    base = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
-    probability = np.ones(len(word))
-    if model.tokens:
-        facts = _facts(model, ids)
-        discount = np.array(model.word_discounts)[np.minimum(facts[:, 0], 3)]
-        alone = (facts[:, 0] - discount + model.spare / (model.vocabulary + 1)) / model.followed
-        spare = facts[:, 1:] @ np.array(model.pair_discounts[1:])
-        both = np.flatnonzero((ids[context] >= 0) & (ids[word] >= 0))
-        together = np.zeros(len(word), np.int64)
-        pairs, which = np.unique(context[both] * len(ids) + word[both], return_inverse=True)
-        v, w = np.divmod(pairs, len(ids))
-        together[both] = _pair_counts(model, ids[v], ids[w], counts[v])[which]
-        kept = together - np.array(model.pair_discounts)[np.minimum(together, 3)]
-        seen = counts[context]
-        probability = np.where(seen > 0, (kept + spare[context] * alone[word]) / np.maximum(seen, 1), alone[word])
+    t = _triples(texts, model.folder, model.parts)
+    base = np.log10((t.counts + 1) / (model.tokens + model.vocabulary + 1))
+    probability = _probabilities(model, t) if model.tokens else np.ones(len(t.word))
     return {
-        "n_tokens": np.diff(begins),
-        "n_known": np.add.reduceat((counts > 0)[word].astype(np.int64), begins[:-1]),
-        "base_score": np.add.reduceat(base[word], begins[:-1]),
-        "score": np.add.reduceat(np.log10(probability), begins[:-1]),
+        "n_tokens": np.diff(t.begins),
+        "n_known": np.add.reduceat((t.counts > 0)[t.word].astype(np.int64), t.begins[:-1]),
+        "base_score": np.add.reduceat(base[t.word], t.begins[:-1]),
+        "score": np.add.reduceat(np.log10(probability), t.begins[:-1]),
     }
 
 

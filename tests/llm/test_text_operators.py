@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from draftlens.llm import disclosure, fingerprints, kneser_ney, language, quality, token_counts
+from draftlens.llm import count_tables, disclosure, fingerprints, kneser_ney, language, quality, token_counts
 
 ODD = [None, "", " \n\t", "a", "É é\0x", "x" * 50_000, "<|endoftext|>a<|endoftext|>", "one  two  three 's don't\n\n\n x", "你好 😀😀", "a" * 3 + "\r\n\r\n b"]
 
@@ -141,35 +141,52 @@ def test_edited_texts_take_the_next_text(spark):
 
 def test_language_model_is_a_distribution_and_equals_its_formula(spark):
     train = [" ".join(random.Random(i).choices("a b c d e f g".split(), [9, 7, 5, 3, 2, 1, 1], k=12)) for i in range(40)]
+    train += ["h i a h", "i a j"]  # too few to be spread over parts
     model = kneser_ney.train(texts(spark, [*train, None]))
-    tokens = [[None, *t.split(), None] for t in train] + [[None, None]]
-    pairs = Counter(p for t in tokens for p in zip(t, t[1:], strict=False))
-    context, follows = Counter(), Counter(w for _, w in pairs)
-    for (v, _), n in pairs.items():
-        context[v] += n
-    known = sorted(follows, key=str)
+
+    def triples_of(text):
+        line = [None, None, *(text or "").lower().split(), None]
+        return list(zip(line, line[1:], line[2:], strict=False))
+
+    triples = Counter(t for text in [*train, None] for t in triples_of(text))
+    pairs = Counter((v, w) for _, v, w in triples)
+    follows = Counter(w for _, w in pairs)
 
     def cut(counts):
-        n = [sum(c == k for c in counts.values()) for k in range(1, 5)]
-        return kneser_ney._discounts(np.array(n))
+        return kneser_ney._discounts(np.array([sum(c == k for c in counts.values()) for k in range(1, 5)]))
 
     def alone(w):
         d = cut(follows)
         spare = sum(d[min(c, 3)] for c in follows.values())
-        return (follows[w] - d[min(follows[w], 3)] + spare / (len(known) + 1)) / len(pairs)
+        return (follows[w] - d[min(follows[w], 3)] + spare / (len(follows) + 1)) / len(pairs)
+
+    def after(counts, context, w, shorter):
+        d, n = cut(counts), counts[*context, w]
+        seen = [c for key, c in counts.items() if key[:-1] == context]
+        return (n - d[min(n, 3)] + sum(d[min(c, 3)] for c in seen) * shorter) / sum(seen) if seen else shorter
 
-    def probability(v, w):
-        d = cut(pairs)
-        spare = sum(d[min(n, 3)] for (x, _), n in pairs.items() if x == v)
-        n = pairs[v, w]
-        return (n - d[min(n, 3)] + spare * alone(w)) / context[v] if context[v] else alone(w)
+    def probability(u, v, w):
+        return after(triples, (u, v), w, after(pairs, (v,), w, alone(w)))
 
-    assert sum(probability("a", w) for w in known) + probability("a", "unknown") == pytest.approx(1)
-    asked = ["a b c", "g zz a", "", None, "A  b"]
+    for context in [("a", "b"), ("g", "g"), (None, "a"), ("unknown", "a")]:
+        assert sum(probability(*context, w) for w in [*follows, "unknown"]) == pytest.approx(1)
+    asked = ["a b c", "g zz a", "h i a j", "i a h i", "", None, "A  b", train[0], "zz zz b a b a c"]
     got = {r.doc_id: r for r in kneser_ney.score(texts(spark, asked).withColumn("extra", F.lit(1)), model).collect()}
     for i, text in enumerate(asked):
-        line = [None, *(text or "").lower().split(), None]
-        assert got[i].n_tokens == len(line) - 1 and got[i].extra == 1
-        assert got[i].score == pytest.approx(sum(math.log10(probability(v, w)) for v, w in zip(line, line[1:], strict=False)))
+        assert got[i].n_tokens == len(triples_of(text)) and got[i].extra == 1
+        assert got[i].score == pytest.approx(sum(math.log10(probability(*t)) for t in triples_of(text)))
     empty = kneser_ney.train(texts(spark, ["a"]).limit(0))
     assert [r.score for r in kneser_ney.score(texts(spark, ["a b", None]), empty).collect()] == [0.0, 0.0]
+
+
+def test_count_tables_return_what_was_stored(tmp_path):
+    draw = np.random.default_rng(3)
+    keys = np.unique(draw.integers(0, 2**64, 50_000, dtype=np.uint64))
+    values = np.stack([np.minimum(draw.zipf(1.3, len(keys)), 10**9), draw.integers(0, 3, len(keys))], axis=1)
+    count_tables.save_table(str(tmp_path), "some", 0, keys, values)
+    asked = np.concatenate([keys[::-1], draw.integers(0, 2**64, 1000, dtype=np.uint64)])
+    found = count_tables.look_up(str(tmp_path), "some", np.zeros(len(asked), np.int64), asked, 2)
+    assert (found[:len(keys)] == values[::-1]).all() and not found[len(keys):].any()
+    sent = count_tables.send(np.arange(len(keys)) % 3, [keys, values[:, 0]], 3).to_pandas()
+    back = count_tables.received(sent, 2)
+    assert (back[:, np.argsort(back[0])] == np.stack([keys, values[:, 0].astype(np.uint64)])).all()
