@@ -18,8 +18,8 @@ import pyarrow as pa
 
 from draftlens.llm import mapped_arrays, words
 
-SENT = "part int, role int, size int, data binary"
-"""Columns of ``size`` numbers, compressed, for one part."""
+SENT = "part int, role int, size int, width int, data binary"
+"""Columns of ``size`` numbers of ``width`` bytes, compressed, for one part."""
 
 _BUCKET = 32
 _RARE = 255
@@ -33,31 +33,43 @@ def key_of(*columns: np.ndarray) -> np.ndarray:
     return key
 
 
+def _load(folder: str, name: str, part: int) -> np.ndarray:
+    return np.asarray(mapped_arrays.load(folder, name, part))
+
+
+def _by_part(part: np.ndarray) -> np.ndarray:
+    """The order that groups rows by part; small numbers sort fastest."""
+    return np.argsort(part.astype(np.min_scalar_type(int(part.max(initial=0)))), kind="stable")
+
+
 def send(part: np.ndarray, columns: list[np.ndarray], parts: int, role: int = 0) -> pa.RecordBatch:
     """One row of ``SENT`` per part with its share of the columns; the first column ascends."""
-    order = np.argsort(part, kind="stable")
+    order = _by_part(part)
     ends = np.searchsorted(part[order], np.arange(parts + 1))
     full = np.flatnonzero(np.diff(ends))
-    table = np.stack([c.astype(np.uint64) for c in columns])[:, order]
+    number = np.uint32 if all(int(c.max(initial=0)) < 1 << 32 for c in columns) else np.uint64
+    width = number().itemsize
+    table = np.stack([c.astype(number)[order] for c in columns])
     data = []
     for p in full:
         own = table[:, ends[p]:ends[p + 1]].copy()
         own[0, 1:] -= own[0, :-1].copy()
-        by_place = own.view(np.uint8).reshape(*own.shape, 8).transpose(0, 2, 1)
+        by_place = own.view(np.uint8).reshape(*own.shape, width).transpose(0, 2, 1)
         data.append(pa.compress(by_place.tobytes(), "zstd", asbytes=True))
     return pa.record_batch(
-        [pa.array(full, pa.int32()), pa.array(np.full(len(full), role), pa.int32()), pa.array(np.diff(ends)[full], pa.int32()), pa.array(data, pa.binary())],
-        ["part", "role", "size", "data"],
+        [*(pa.array(np.broadcast_to(x, len(full)), pa.int32()) for x in (full, role, np.diff(ends)[full], width)), pa.array(data, pa.binary())],
+        ["part", "role", "size", "width", "data"],
     )
 
 
 def received(rows: pd.DataFrame, columns: int) -> np.ndarray:
     """The columns of all ``rows`` of ``SENT``, on end."""
     tables = [np.zeros((columns, 0), np.uint64)]
-    for size, data in zip(rows["size"], rows["data"], strict=True):
+    for size, width, data in zip(rows["size"], rows["width"], rows["data"], strict=True):
         if size:
-            by_place = pa.decompress(data, size * columns * 8, "zstd", asbytes=True)
-            table = np.frombuffer(by_place, np.uint8).reshape(columns, 8, size).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+            by_place = pa.decompress(data, size * columns * width, "zstd", asbytes=True)
+            table = np.frombuffer(by_place, np.uint8).reshape(columns, width, size).transpose(0, 2, 1).copy()
+            table = table.view(f"u{width}")[:, :, 0].astype(np.uint64)
             table[0] = np.cumsum(table[0], dtype=np.uint64)
             tables.append(table)
     return np.concatenate(tables, axis=1)
@@ -87,12 +99,12 @@ def save_values(folder: str, name: str, part: int, values: np.ndarray) -> None:
 
 def values_at(folder: str, name: str, part: int, rows: np.ndarray) -> np.ndarray:
     """The counts stored at positions ``rows``."""
-    rank = mapped_arrays.load(folder, f"{name}-ranks", part)[rows].astype(np.int64)
+    rank = _load(folder, f"{name}-ranks", part)[rows].astype(np.int64)
     rare = np.flatnonzero(rank == _RARE)
     if len(rare):
-        place = np.searchsorted(mapped_arrays.load(folder, f"{name}-rare", part), rows[rare])
-        rank[rare] = mapped_arrays.load(folder, f"{name}-rare-ranks", part)[place]
-    return mapped_arrays.load(folder, f"{name}-kinds", part)[rank]
+        place = np.searchsorted(_load(folder, f"{name}-rare", part), rows[rare])
+        rank[rare] = _load(folder, f"{name}-rare-ranks", part)[place]
+    return _load(folder, f"{name}-kinds", part)[rank]
 
 
 def _places(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,25 +125,23 @@ def save_table(folder: str, name: str, part: int, keys: np.ndarray, values: np.n
 
 def _found(folder: str, name: str, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys the part holds, and the positions of these: a binary search in all buckets at once."""
-    known = mapped_arrays.load(folder, f"{name}-keys", part)
+    known = _load(folder, f"{name}-keys", part)
     if not len(known):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    begins = mapped_arrays.load(folder, f"{name}-begins", part)
+    begins = _load(folder, f"{name}-begins", part)
     bucket, low = _places(keys, len(begins) - 1)
     at, end = begins[bucket].astype(np.int64), begins[bucket + 1].astype(np.int64)
-    after, last = end, len(known) - 1
-    for _ in range(int((end - at).max(initial=0)).bit_length()):
-        middle = (at + after) >> 1
-        beyond = (at < after) & (known[np.minimum(middle, last)] < low)
-        at, after = np.where(beyond, middle + 1, at), np.where(beyond, after, middle)
-    hit = np.flatnonzero((at < end) & (known[np.minimum(at, last)] == low))
+    for power in reversed(range(int((end - at).max(initial=0)).bit_length())):
+        step = at + (1 << power)  # skip this many keys if all are smaller
+        at += ((step <= end) & (known.take(step - 1, mode="clip") < low)).astype(np.int64) << power
+    hit = np.flatnonzero((at < end) & (known.take(at, mode="clip") == low))
     return hit, at[hit]
 
 
 def look_up(folder: str, name: str, parts: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
     """The ``width`` counts of each key, which the part beside it would hold; zeros for unknown keys."""
     out = np.zeros((len(keys), width), np.int64)
-    order = np.argsort(parts, kind="stable")
+    order = _by_part(parts)
     owners, begins = np.unique(parts[order], return_index=True)
     for part, own in zip(owners, np.split(order, begins[1:]), strict=True) if len(keys) else ():
         hit, at = _found(folder, name, int(part), keys[own])

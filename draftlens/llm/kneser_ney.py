@@ -158,7 +158,7 @@ def train(docs: DataFrame) -> Model:
     folder = mapped_arrays.new_folder(spark, "kneser-ney")
     texts = docs.select(F.col("text").cast("string").alias("text"))
     every_part = spark.range(parts).select(
-        F.col("id").cast("int").alias("part"), F.lit(0).alias("role"), F.lit(0).alias("size"), F.lit(b"").alias("data")
+        F.col("id").cast("int").alias("part"), F.lit(0).alias("role"), F.lit(0).alias("size"), F.lit(8).alias("width"), F.lit(b"").alias("data")
     )
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
