@@ -46,6 +46,8 @@ END = np.uint64(0x0E9D0E9D0E9D0E9D)
 _TABLE = words.byte_table(words.SPACES)
 _WHOLE, _BY_CONTEXT, _BY_PAIR = range(3)
 """What a part does with triples it is sent: count both their contexts and pairs, or one of them."""
+_PACKED = 1 << 21
+"""Below this many distinct words, the places of three fit one number."""
 
 
 class Model(NamedTuple):
@@ -142,10 +144,10 @@ def _distinct_triples(texts: pa.Array, folder: str, parts: int) -> tuple[list[np
     """Ids of middle, first and last words of the distinct triples, in order, with how often each and its middle word occur."""
     t = _triples(texts, folder, parts)
     n = len(t.ids)
-    if n < 1 << 21:
+    if n < _PACKED:
         keys, seen = np.unique((t.context * n + t.before) * n + t.word, return_counts=True)
         places = [keys // (n * n), keys // n % n, keys % n]
-    else:  # one enormous text; three of its places do not fit one number
+    else:  # one enormous text
         rows, seen = np.unique(np.stack([t.context, t.before, t.word], axis=1), axis=0, return_counts=True)
         places = list(rows.T)
     return [t.ids[p] for p in places], seen, t.counts[places[0]]

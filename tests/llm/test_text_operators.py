@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -139,7 +140,7 @@ def test_edited_texts_take_the_next_text(spark):
     assert fingerprints.edited_fingerprints(texts(spark, rows).limit(0)).count() == 0
 
 
-def test_language_model_is_a_distribution_and_equals_its_formula(spark):
+def test_language_model_is_a_distribution_and_equals_its_formula(spark, monkeypatch):
     train = [" ".join(random.Random(i).choices("a b c d e f g".split(), [9, 7, 5, 3, 2, 1, 1], k=12)) for i in range(40)]
     train += ["h i a h", "i a j"]  # too few to be spread over parts
     model = kneser_ney.train(texts(spark, [*train, None]))
@@ -175,6 +176,10 @@ def test_language_model_is_a_distribution_and_equals_its_formula(spark):
     for i, text in enumerate(asked):
         assert got[i].n_tokens == len(triples_of(text)) and got[i].extra == 1
         assert got[i].score == pytest.approx(sum(math.log10(probability(*t)) for t in triples_of(text)))
+    packed = kneser_ney._distinct_triples(pa.array(train), model.folder, model.parts)
+    monkeypatch.setattr(kneser_ney, "_PACKED", 0)  # as for a text of millions of different words
+    unpacked = kneser_ney._distinct_triples(pa.array(train), model.folder, model.parts)
+    assert all(np.array_equal(a, b) for a, b in zip([*packed[0], *packed[1:]], [*unpacked[0], *unpacked[1:]], strict=True))
     empty = kneser_ney.train(texts(spark, ["a"]).limit(0))
     assert [r.score for r in kneser_ney.score(texts(spark, ["a b", None]), empty).collect()] == [0.0, 0.0]
 
