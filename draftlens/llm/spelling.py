@@ -18,6 +18,9 @@ to ``STRIDE`` letters, so a word of n letters takes about n/8 levels.
 A word of more than ``LONG`` letters would have too many states. Such words are
 compared with the long words that share a half with them.
 
+All joins are merge joins. Tables of words and edges take many times their stored
+size in memory, so one that looks small enough to send to every machine may not fit.
+
 Defined results: a NULL or empty text has no words. Every row counts, repeated
 ones too, and other columns do not matter. Without words the result is empty.
 """
@@ -66,7 +69,7 @@ def _edges(places: DataFrame) -> DataFrame:
 
 def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
     """States ``word, rest, node`` one level on; ``near`` is the word that ends there."""
-    return states.withColumn("span", F.expr(f"left(rest, {STRIDE})")).join(edges, ["node", "span"]).selectExpr(
+    return states.withColumn("span", F.expr(f"left(rest, {STRIDE})")).join(edges.hint("merge"), ["node", "span"]).selectExpr(
         "word", f"substring(rest, {STRIDE + 1}) AS rest", "child AS node", "near"
     )
 
@@ -74,7 +77,7 @@ def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
 def _replaced(states: DataFrame, edges: DataFrame) -> DataFrame:
     """States one level on after their next letter, ``letter``, gave way to a greater one."""
     return states.withColumn("behind", F.expr(f"left(rest, {STRIDE - 1})")).join(
-        edges.withColumn("behind", F.expr("substring(span, 2)")), ["node", "behind"]
+        edges.withColumn("behind", F.expr("substring(span, 2)")).hint("merge"), ["node", "behind"]
     ).where("left(span, 1) > letter AND span != '$'").selectExpr(
         "word", f"substring(rest, {STRIDE}) AS rest", "child AS node", "near"
     )
@@ -89,7 +92,7 @@ def _near_long_words(words: DataFrame) -> DataFrame:
         " struct(true AS back, xxhash64(right(word, (longer - 1) div 2)) AS half))) AS part"
     )
     other = halves.withColumnRenamed("word", "near")
-    return halves.join(other, ["longer", "part"]).where("word < near AND levenshtein(word, near, 1) = 1").select("word", "near")
+    return halves.join(other.hint("merge"), ["longer", "part"]).where("word < near AND levenshtein(word, near, 1) = 1").select("word", "near")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -110,16 +113,16 @@ def near_words(words: DataFrame) -> DataFrame:
 def variants(counts: DataFrame) -> DataFrame:
     """``word, form, root, n, n_near, form_n`` of all words long and frequent enough (``word, n``, each word once)."""
     words = workspace.materialize(counts.where(f"length(word) >= {LEAST_LETTERS} AND n >= {LEAST_COUNT}").select("word", "n"), "words")
-    best = near_words(words).join(words.selectExpr("word AS near", "n AS near_n"), "near").groupBy("word").agg(
+    best = near_words(words).join(words.selectExpr("word AS near", "n AS near_n").hint("merge"), "near").groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best")
     )
     is_form = f"-best.order >= {RATIO} * n"
-    formed = workspace.materialize(words.join(best, "word", "left").selectExpr(
+    formed = workspace.materialize(words.join(best.hint("merge"), "word", "left").selectExpr(
         "word", f"if({is_form}, best.near, NULL) AS form", "n", "coalesce(n_near, 0L) AS n_near", f"if({is_form}, -best.order, NULL) AS form_n"
     ), "forms")
     # Counts rise RATIO-fold with each form, which bounds a chain; each join doubles how far it has been followed.
     roots = formed.selectExpr("word", "coalesce(form, word) AS root")
     for _ in range(math.ceil(math.log2(math.log(2**63, RATIO)))):
         further = roots.where("word != root").selectExpr("word AS root", "root AS further")
-        roots = roots.join(further, "root", "left").selectExpr("word", "coalesce(further, root) AS root")
-    return formed.join(roots, "word").select("word", "form", "root", "n", "n_near", "form_n")
+        roots = roots.join(further.hint("merge"), "root", "left").selectExpr("word", "coalesce(further, root) AS root")
+    return formed.join(roots.hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 from tokenizers import Tokenizer
 
+from draftlens import workspace
 from draftlens.llm import chat_trees, spelling, token_links
 
 A = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
@@ -123,3 +124,18 @@ def test_variants_follow_their_forms(spark):
         "librerys": ("librery", "library", 6, 1, 30), "libary": (None, "libary", 45, 1, None), "oddword": (None, "oddword", 9, 0, None),
     }
     assert spelling.variants(spelling.word_counts(docs.limit(0))).count() == 0
+
+
+def test_no_table_of_words_is_sent_whole_to_every_machine(spark, monkeypatch):
+    plans = []
+    store = workspace.materialize
+
+    def recorded(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, purpose)
+
+    monkeypatch.setattr(workspace, "materialize", recorded)
+    counts = spark.createDataFrame([("library", 200), ("librery", 30), ("libary", 45)], "word string, n long")
+    found = spelling.variants(counts)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
