@@ -60,3 +60,15 @@ def test_index_finds_most_neighbours(spark, monkeypatch):
 def test_players_of_the_corpus(spark, tiny):
     rows = [tuple(r) for r in jobs.player_champion_stats(spark, tiny).select("puuid", "championId", "games").collect()]
     assert recall(rows, jobs.similar_players(spark, tiny).collect(), 10) == 1
+
+
+def test_every_pair_of_a_cell_meets_once_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 8)
+    cells = {f"t{i:03}": [i % 3, (i + 1) % 3] for i in range(120)}
+    placed = spark.createDataFrame([(t, [0], [1], c) for t, c in cells.items()], "taste string, places array<int>, games array<long>, cells array<int>")
+    groups = {}
+    for r in similarity._pairs_of_blocks(placed).collect():
+        groups.setdefault((r.cell, r.block, r.other_block), ([], []))[r.known].append(r.taste)
+    met = [(a, b) for asked, known in groups.values() for a in asked for b in known]
+    assert sorted(met) == sorted((a, b) for a in cells for b in cells if cells[b][0] in cells[a])
+    assert max(len(asked) + len(known) for asked, known in groups.values()) <= 5 * similarity.BLOCK
