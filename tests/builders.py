@@ -9,6 +9,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from draftlens import workspace
+
 T0 = dt.datetime(2026, 1, 1)
 
 
@@ -55,3 +57,19 @@ LEDGER_DDL = "file_name string, count int, ingested_at timestamp"
 RESPONSES_DDL = "request_key string, attempt int, fetched_at timestamp, body string"
 API_DDL = "stage string, request_key string, attempt int, fetched_at timestamp, body string"
 KEYS_DDL = "file_name string, line_no bigint, line string"
+
+
+def recorded_steps(monkeypatch) -> list[tuple[str, object]]:
+    """A list that gets the purpose and the DataFrame of each table that jobs store from now on."""
+    steps, store = [], workspace.materialize
+
+    def recorded(df, purpose):
+        steps.append((purpose, df))
+        return store(df, purpose)
+
+    monkeypatch.setattr(workspace, "materialize", recorded)
+    return steps
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -11,8 +11,8 @@ from collections import Counter, defaultdict
 
 from tokenizers import Tokenizer
 
-from draftlens import workspace
 from draftlens.llm import chat_trees, spelling, token_links
+from tests.builders import physical_plan, recorded_steps
 
 A = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 B = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
@@ -127,15 +127,8 @@ def test_variants_follow_their_forms(spark):
 
 
 def test_no_table_of_words_is_sent_whole_to_every_machine(spark, monkeypatch):
-    plans = []
-    store = workspace.materialize
-
-    def recorded(df, purpose):
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return store(df, purpose)
-
-    monkeypatch.setattr(workspace, "materialize", recorded)
+    steps = recorded_steps(monkeypatch)
     counts = spark.createDataFrame([("library", 200), ("librery", 30), ("libary", 45)], "word string, n long")
     found = spelling.variants(counts)
-    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    plans = [physical_plan(df) for df in [found, *(df for _, df in steps)]]
     assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
