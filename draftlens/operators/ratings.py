@@ -21,7 +21,8 @@ result, and times of play outside 2000 to 2099 are skipped.
 
 Each period reads only its own slice of a participant table partitioned by
 period, and the rating table is written to the shared folder after each
-period, so lineage stays one period long.
+period, so lineage stays one period long. Ratings are joined by merging: a
+broadcast in each period would send every player through the driver again.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def period_deltas(players: DataFrame, ratings: DataFrame, k: float = K_FACTOR) -
     rating is the mean over its players, and the sum of both teams' means is
     the sum over the match of each player's rating divided by its team size.
     """
-    rated = players.join(ratings.select("puuid", "rating"), "puuid", "left").withColumn(
+    rated = players.join(ratings.select("puuid", "rating").hint("merge"), "puuid", "left").withColumn(
         "rating", F.coalesce(F.col("rating"), F.lit(START))
     )
     team = Window.partitionBy("game_id", "teamId")
@@ -122,7 +123,7 @@ def _replay(participants: DataFrame, period_days: int, k: float, root: str, keep
             deltas = workspace.materialize(deltas, "rating-deltas")
         ratings = workspace.materialize(apply_deltas(ratings, deltas), "ratings")
         if keep_history:
-            ratings.join(deltas.select("puuid"), "puuid", "left_semi").select(
+            ratings.join(deltas.select("puuid").hint("merge"), "puuid", "left_semi").select(
                 F.lit(period).cast("bigint").alias("period"), "puuid", "rating"
             ).write.mode("append").parquet(f"{root}/history")
     return ratings
@@ -157,7 +158,7 @@ def player_match_history(participants: DataFrame, period_days: int = PERIOD_DAYS
         "win",
         F.floor(F.col("game_creation_ms") / F.lit(period_days * _DAY_MS)).cast("bigint").alias("period"),
     )
-    return games.join(history, ["puuid", "period"], "left").select(
+    return games.join(history.hint("merge"), ["puuid", "period"], "left").select(
         "puuid",
         "game_id",
         "game_creation",

@@ -26,3 +26,14 @@ def test_builds_without_a_frequent_set_of_three_are_left_out_of_the_trees(spark,
     trimmed = dict(steps)["trimmed_builds"]
     assert Counter(tuple(r.build) for r in trimmed.collect()) == {(1, 2, 3, 4): 6, (1, 2, 3): 4}
     assert item_sets.frequent_item_sets(jobs.facts.distinct_matches(jobs._lines(spark, folder).limit(0), item_sets.BUILD_MATCH)).count() == 0
+
+
+def test_ratings_are_not_sent_whole_to_every_machine(spark, monkeypatch):
+    steps = recorded_steps(monkeypatch)
+    rows = [(g, 1_700_000_000_000 + g * 86_400_000 * 20, t, f"p{t}{g % 2}", 1, "TOP", t == 1) for g in range(4) for t in (1, 2)]
+    played = spark.createDataFrame(
+        rows, "game_id long, game_creation_ms long, teamId long, puuid string, championId int, teamPosition string, win boolean"
+    )
+    history = ratings.player_match_history(played)
+    assert history.where("rating_after IS NOT NULL").count() == len(rows)
+    assert steps and not any("Broadcast" in physical_plan(df) for df in [history, *(df for _, df in steps)])
