@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from draftlens import workspace
+
 FIELD_SEP = "\x01"
 
 
@@ -82,7 +84,7 @@ def check_round_trip(source: DataFrame, read_back: DataFrame) -> DataFrame:
     """
     key = ["file_name", "digest"]
     digest = F.sha2(F.col("line"), 256).alias("digest")
-    numbered = source.select("file_name", digest, "line_no")
+    numbered = workspace.materialize(source.select("file_name", digest, "line_no"), "line-digests")
     written = numbered.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     back = read_back.select("file_name", digest, "line").groupBy(key).agg(F.count(F.lit(1)).alias("m"), F.min("line").alias("line"))
     differing = written.join(back.drop("line"), key, "full").where(~F.col("n").eqNullSafe(F.col("m"))).count()

@@ -37,3 +37,13 @@ def test_ratings_are_not_sent_whole_to_every_machine(spark, monkeypatch):
     history = ratings.player_match_history(played)
     assert history.where("rating_after IS NOT NULL").count() == len(rows)
     assert steps and not any("Broadcast" in physical_plan(df) for df in [history, *(df for _, df in steps)])
+
+
+def test_export_shuffles_and_stores_no_text_but_that_of_copies(spark, monkeypatch):
+    steps = recorded_steps(monkeypatch)
+    lines = [("a.json", n, json.dumps(match(n, [], []))) for n in range(5)]
+    folder = write_folder(spark, {"match_lines": ([*lines, lines[2], lines[2], ("a.json", 9, "no match")], LINES_DDL)})
+    assert sorted(tuple(r) for r in jobs.export_matches_jsonl(spark, folder).collect()) == lines
+    assert steps and not any("line" in df.columns for _, df in steps)
+    monkeypatch.setattr(jobs.corpus.few_copies_removed, "__defaults__", (0,))
+    assert sorted(tuple(r) for r in jobs.export_matches_jsonl(spark, folder).collect()) == lines
