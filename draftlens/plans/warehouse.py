@@ -143,9 +143,14 @@ class Warehouse:
     def _deltas(self, runs: list[str]) -> DataFrame:
         return self.spark.read.schema(DELTAS).parquet(f"{self.root}/deltas").where(F.col("run").isin(runs))
 
-    def _add(self, run: str, deltas: DataFrame, classes: DataFrame | None = None) -> dict[str, DataFrame | None]:
-        """The tables after the totals took in ``deltas``, and lost what the same batches had added before."""
-        new, known = deltas.select("batch").distinct(), self.read("batches")
+    def _add(
+        self, run: str, deltas: DataFrame, classes: DataFrame | None = None, new: DataFrame | None = None
+    ) -> dict[str, DataFrame | None]:
+        """The tables after the totals took in ``deltas``, and lost what the same batches had added before.
+
+        ``new`` lists each ``batch`` of the deltas once; without it, the deltas are read again to find them.
+        """
+        new, known = deltas.select("batch").distinct() if new is None else new, self.read("batches")
         replaced = known.join(new, "batch", "left_semi")
         added = [self.read("totals"), deltas.select(self.read("totals").columns)]
         runs = [r.run for r in replaced.select("run").distinct().collect()]  # one value for each earlier run concerned
@@ -191,7 +196,8 @@ class Warehouse:
         parsed = self._stage(parsed_files(candidates.join(ledger.select("file_name"), "file_name", "left_anti")), f"{work}/lines")
         counts = parsed.groupBy("file_name").agg(F.count_if("ok").cast("int").alias("count"))
         new_files = self._stage(counts, f"{work}/new_files")
-        tables = self._add(run, self._write_deltas(run, parsed, None), classes)
+        batches = new_files.select(F.col("file_name").alias("batch"))
+        tables = self._add(run, self._write_deltas(run, parsed, None), classes, batches)
         self._publish(run, config=ledger.unionByName(new_files.select("file_name", "count")), **tables)
         return new_files
 

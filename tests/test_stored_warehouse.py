@@ -86,6 +86,23 @@ def test_replaced_files_lose_their_old_counters(spark):
     assert wh.read("items").agg(F.sum("pick")).first()[0] == 7
 
 
+def test_ingest_reads_new_counters_once(spark, monkeypatch):
+    wh, classes = new_warehouse(spark)
+    sources, store = {}, Warehouse._store
+
+    def recorded(self, run, name, table):
+        sources[name] = table.inputFiles()
+        store(self, run, name, table)
+
+    monkeypatch.setattr(Warehouse, "_store", recorded)
+    lines = [("a", 1, game(1)), ("a", 1, game(1)), ("b", 1, "no match"), ("b", 2, None), (None, 1, game(2)), ("sample.json", 1, game(1))]
+    wh.ingest(spark.createDataFrame(lines, LINES_DDL), classes, workspace.run_dir(spark, "test-ingest"))
+    assert {name for name, files in sources.items() if any("/deltas/" in f for f in files)} == {"totals"}
+    assert sorted(r.batch for r in wh.read("batches").collect()) == ["a", "b"]
+    assert rows(wh.read("config")) == [("a", 1), ("b", 0)]
+    assert wh.read("items").agg(F.sum("pick")).first()[0] == 7
+
+
 @pytest.mark.parametrize("failing", [None, "_write_deltas", "_tables", "_publish"])
 def test_repair(spark, monkeypatch, failing):
     wh, classes = new_warehouse(spark)
