@@ -26,6 +26,9 @@ def read_match_folder(spark: SparkSession, folder: str) -> DataFrame:
     first; a line's number is then its place in its block plus the lines of the
     file's earlier blocks. It does not depend on how the file was cut. Spark may cut
     a file anew each time it is read, so the lines are read once and stored.
+
+    The numbers before each block are stored too: Spark then knows their size
+    before it joins, and shuffles the text of all lines only if they are many.
     """
     text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
     read = text.select(
@@ -40,7 +43,7 @@ def read_match_folder(spark: SparkSession, folder: str) -> DataFrame:
     offsets = blocks.select(
         "path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("offset")
     )
-    numbered = lines.join(offsets, ["path", "block"])
+    numbered = lines.join(workspace.materialize(offsets, "match_file_offsets"), ["path", "block"])
     return numbered.select(
         _name_below(folder, F.col("path")).alias("file_name"),
         (F.col("place") + F.col("offset")).alias("line_no"),

@@ -27,6 +27,7 @@ from tests.builders import (
     item_catalog_body,
     match,
     participant,
+    physical_plan,
     team,
 )
 
@@ -63,6 +64,13 @@ def test_line_numbers_do_not_depend_on_how_files_are_cut(spark):
         assert sorted(map(tuple, got)) == expected
 
 
+def test_text_is_not_shuffled_to_number_lines(spark):
+    folder = tempfile.mkdtemp(prefix="draftlens-files-")
+    with open(f"{folder}/a.jsonl", "w", encoding="utf-8") as f:
+        f.write("x\ny\n")
+    assert "Exchange hashpartitioning" not in physical_plan(match_files.read_match_folder(spark, folder))
+
+
 def test_from_files_on_disk_to_item_counts(spark):
     folder = tempfile.mkdtemp(prefix="draftlens-load-")
     os.mkdir(f"{folder}/matches")
