export_matches_jsonl: replace line feeds in match text without going through every character

Symptom: Exporting matches used far more CPU than parsing and writing them needs.
Evidence: Each line's text went through translate() twice, once for the files and once for the check. It looks up every character, though match text rarely holds a line feed.
Fix: Use replace(), which searches for the line feed and returns the text as it is when there is none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 805 s, shuffle 2.45 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 12.86 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 4920 -> 3377 s, shuffle 14.71 -> 14.65 GB, spill 0.00 -> 0.00 GB, read 83.59 -> 77.16 GB, longest task 40 -> 47 s, peak JVM execution memory of a task 475 -> 475 MB; with hot keys, at 1 GB of input CPU 1094 -> 912 s, shuffle 2.45 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 12.86 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -71,7 +71,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def one_line(json_text: Column) -> Column:
     """JSON text without line feeds; valid JSON has them between its parts only."""
-    return F.translate(json_text, "\n", " ")
+    return F.replace(json_text, F.lit("\n"), F.lit(" "))
 
 
 def check_round_trip(source: DataFrame, read_back: DataFrame) -> DataFrame:
