export_matches_jsonl: look for the text of repeated lines once

Symptom: Exporting matches read all match lines five times.
Evidence: The export and its check each read the lines twice: once for the lines without copies, and once more for the few that have some.
Fix: Store the kept text of repeated lines, so the export and the check each read the lines once. No other text is stored or shuffled for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 805 s, shuffle 2.45 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 12.86 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 4920 -> 3377 s, shuffle 14.71 -> 14.65 GB, spill 0.00 -> 0.00 GB, read 83.59 -> 77.16 GB, longest task 40 -> 47 s, peak JVM execution memory of a task 475 -> 475 MB; with hot keys, at 1 GB of input CPU 1094 -> 912 s, shuffle 2.45 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 12.86 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -148,7 +148,8 @@ def accepted_lines(lines: DataFrame, include_sample: bool = False, copies: bool
 def few_copies_removed(lines: DataFrame, most: int = MOST_REPEATED) -> DataFrame | None:
     """The lines without further copies of a ``(file_name, line_no)``, or None if more than ``most`` keys have copies.
 
-    Only copies are shuffled; the text of all other lines stays where it is read.
+    Only copies are shuffled, and stored; the text of all other lines stays where it is read. So each use of the result
+    reads ``lines`` once.
     """
     counted = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = workspace.materialize(counted.select(*(F.col(c).alias(f"repeated_{c}") for c in LINE_KEY)), "repeated-lines")
@@ -157,8 +158,9 @@ def few_copies_removed(lines: DataFrame, most: int = MOST_REPEATED) -> DataFrame
     same = F.lit(True)
     for c in LINE_KEY:
         same &= F.col(c).eqNullSafe(F.col(f"repeated_{c}"))
-    copies = lines.join(F.broadcast(repeated), same, "left_semi").groupBy(*LINE_KEY).agg(F.min("line").alias("line"))
-    return lines.join(F.broadcast(repeated), same, "left_anti").select(*LINE_KEY, "line").unionByName(copies)
+    copies = lines.join(F.broadcast(repeated), same).groupBy(repeated.columns).agg(F.min("line").alias("repeated_line"))
+    kept = workspace.materialize(copies, "repeated-texts").toDF(*LINE_KEY, "line")
+    return lines.join(F.broadcast(repeated), same, "left_anti").select(*LINE_KEY, "line").unionByName(kept)
 
 
 def scan_fields(distinct: DataFrame, *extra: str) -> DataFrame:

@@ -45,5 +45,16 @@ def test_export_shuffles_and_stores_no_text_but_that_of_copies(spark, monkeypatc
     folder = write_folder(spark, {"match_lines": ([*lines, lines[2], lines[2], ("a.json", 9, "no match")], LINES_DDL)})
     assert sorted(tuple(r) for r in jobs.export_matches_jsonl(spark, folder).collect()) == lines
     assert steps and not any("line" in df.columns for _, df in steps)
+    assert physical_plan(dict(steps)["line-digests"]).count("ReadSchema: struct<file_name:") == 1
     monkeypatch.setattr(jobs.corpus.few_copies_removed, "__defaults__", (0,))
     assert sorted(tuple(r) for r in jobs.export_matches_jsonl(spark, folder).collect()) == lines
+
+
+def test_export_keeps_the_least_text_of_unlike_copies(spark):
+    """The lines are made up; unlike copies, NULL texts and line feeds are odd on purpose."""
+    one, two = (json.dumps(match(n, [], [])) for n in (1, 2))
+    lines = [("a", 1, two), ("a", 1, one), ("a", 1, None), ("a", 2, None), ("a", 2, None), ("a", None, two), ("a", None, two),
+             ("b", 1, one), ("b", 2, one), ("b", 3, one.replace("{", "{\n\n", 1)), ("b", 4, "!"), ("b", 4, two)]
+    folder = write_folder(spark, {"match_lines": (lines, LINES_DDL)})
+    got = {(r.file_name, r.line_no): r.line for r in jobs.export_matches_jsonl(spark, folder).collect()}
+    assert got == {("a", 1): one, ("a", None): two, ("b", 1): one, ("b", 2): one, ("b", 3): one.replace("{", "{  ", 1)}
