op2_token_counts: send unknown English words straight to the merges

Symptom: Counting tokens spends nearly all its CPU time in Python, far more than splitting the texts takes.
Evidence: About half of the time went into words that are not tokens themselves. Each was encoded as a whole text, about 15 microseconds, while the merges alone take 5. A text with such a word was also looked up twice.
Fix: Words of ASCII letters, which no tokenizer cuts before it merges, go through the tokenizer's merges only. Others are encoded as before. Unknown words are counted as they are met, in one pass over the text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 772 -> 532 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 60 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5314 -> 3513 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 130 -> 80 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 349 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -31,6 +31,8 @@ SPLIT_PATTERN = (
 """The split pattern of byte-level BPE vocabularies."""
 
 _REMEMBERED = 300_000
+_SPACE = "\u0120"
+"""The character that stands for a space in byte-level vocabularies."""
 
 
 def single_tokens(tokenizer_json: str) -> frozenset[str]:
@@ -42,14 +44,29 @@ def single_tokens(tokenizer_json: str) -> frozenset[str]:
     return frozenset(s for s, i, e in zip(strings, ids, encoded, strict=True) if e.ids == [i])
 
 
+class _Known(dict):
+    """Token counts of pre-tokens: 1 for the proven ones; others go through the merges when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, singles: Iterable[str]) -> None:
+        super().__init__(dict.fromkeys(singles, 1))
+        self.encode, self.merged = tokenizer.encode, tokenizer.model.tokenize
+
+    def __missing__(self, pre_token: str) -> int:
+        if pre_token.isascii() and pre_token.lstrip(" ").isalpha():  # a word that no tokenizer cuts before it merges
+            self[pre_token] = n = len(self.merged(pre_token.replace(" ", _SPACE)))
+        else:
+            self[pre_token] = n = len(self.encode(pre_token, add_special_tokens=False))
+        return n
+
+
 class _Counter:
-    """Token counts of pre-tokens: 1 for the proven ones, merges for the rest."""
+    """Token counts of texts, with the counts of their pre-tokens remembered."""
 
     def __init__(self, tokenizer_json: str, singles: Iterable[str]) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.singles = dict.fromkeys(singles, 1)
-        self.known = dict(self.singles)
+        self.singles = frozenset(singles)
+        self.known = _Known(self.tokenizer, self.singles)
         self.find = regex.compile(SPLIT_PATTERN).findall
         special = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
@@ -58,21 +75,11 @@ class _Counter:
         parts = self.special.split(text) if self.special else [text]
         total = len(parts) - 1
         for part in parts:
-            found = self.find(part)
-            try:
-                total += sum(map(self.known.__getitem__, found))
-            except KeyError:
-                self.learn(set(found).difference(self.known))
-                total += sum(map(self.known.__getitem__, found))
+            total += sum(map(self.known.__getitem__, self.find(part)))
         if len(self.known) > len(self.singles) + _REMEMBERED:
-            self.known = dict(self.singles)
+            self.known = _Known(self.tokenizer, self.singles)
         return total
 
-    def learn(self, pre_tokens: set[str]) -> None:
-        new = list(pre_tokens)
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, map(len, encoded), strict=True))
-
 
 @lru_cache(maxsize=2)
 def _counter(tokenizer_json: str, singles: frozenset[str]) -> _Counter:

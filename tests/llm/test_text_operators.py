@@ -40,6 +40,18 @@ def test_token_counts_equal_the_tokenizer(spark):
     assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(rows)}
 
 
+def test_unknown_words_only_go_through_the_merges(monkeypatch):
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    monkeypatch.setattr(token_counts, "_REMEMBERED", 5)
+    counter, library = token_counts._Counter(tokenizer_json, token_counts.single_tokens(tokenizer_json)), Tokenizer.from_str(tokenizer_json)
+    encoded, encode = [], counter.known.encode
+    counter.known.encode = lambda text, **how: encoded.append(text) or encode(text, **how)
+    for text in ["Qzxvk qzxvk  qzxvk\nqzxvk the", "qzxvké 98765432109 Qzxvk", " \x7f\x7f\x7f zzqqj's", *filter(None, ODD), "Qzxvk again"]:
+        assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids)
+    assert encoded[:2] == ["qzxvké", " 98765432109"]
+
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "aeioulmn", "bb": "aeioustr", "cc": "éàuçpqd"}
     rows = [(k, words(i * 7 + j, 40, a), k_) for i, (k_, a) in enumerate(alphabets.items()) for j, k in enumerate(range(i * 100, i * 100 + 30))]
