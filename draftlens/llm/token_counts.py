op2_token_counts: split ASCII texts with the standard library's patterns

Symptom: Cutting texts into words took about a third of the time for counting tokens.
Evidence: The split pattern needs Unicode classes, which only the slower regex module knows. On the measured documents, more than half of the texts are plain ASCII.
Fix: ASCII texts are split by the same pattern written with ASCII ranges, for the standard library. A test compares both patterns on random ASCII texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 772 -> 532 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 60 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5314 -> 3513 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 130 -> 80 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 349 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -30,6 +31,12 @@ SPLIT_PATTERN = (
 )
 """The split pattern of byte-level BPE vocabularies."""
 
+ASCII_SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+"
+    r"| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
+"""The same pattern for ASCII texts, in terms that the faster standard library knows."""
+
 _REMEMBERED = 300_000
 _SPACE = "\u0120"
 """The character that stands for a space in byte-level vocabularies."""
@@ -67,7 +74,7 @@ class _Counter:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.singles = frozenset(singles)
         self.known = _Known(self.tokenizer, self.singles)
-        self.find = regex.compile(SPLIT_PATTERN).findall
+        self.find, self.find_ascii = regex.compile(SPLIT_PATTERN).findall, re.compile(ASCII_SPLIT_PATTERN).findall
         special = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
 
@@ -75,7 +82,8 @@ class _Counter:
         parts = self.special.split(text) if self.special else [text]
         total = len(parts) - 1
         for part in parts:
-            total += sum(map(self.known.__getitem__, self.find(part)))
+            find = self.find_ascii if part.isascii() else self.find
+            total += sum(map(self.known.__getitem__, find(part)))
         if len(self.known) > len(self.singles) + _REMEMBERED:
             self.known = _Known(self.tokenizer, self.singles)
         return total

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,6 +41,14 @@ def test_token_counts_equal_the_tokenizer(spark):
     assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(rows)}
 
 
+def test_ascii_texts_are_split_alike_by_both_patterns():
+    draw = random.Random(6)
+    odd = ["".join(map(chr, draw.choices(range(128), k=60))) for _ in range(500)]
+    spaced = ["".join(draw.choices("a1'st.vel \t\n\r\x0b\x0c\x1c\x1f_", k=60)) for _ in range(2000)]
+    for text in odd + spaced:
+        assert re.findall(token_counts.ASCII_SPLIT_PATTERN, text) == regex.findall(token_counts.SPLIT_PATTERN, text)
+
+
 def test_unknown_words_only_go_through_the_merges(monkeypatch):
     with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
         tokenizer_json = file.read()
